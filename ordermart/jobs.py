@@ -7,9 +7,11 @@ itself lives in ``operators``, ``plans``, ``sources`` and ``streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.operators import kpis
-from ordermart.plans.models import Models
+from ordermart.operators import kpis, quality
+from ordermart.plans.models import ALL_MODELS, Models
+from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import configure
 from ordermart.sources.raw import read_raw
 
@@ -98,3 +100,75 @@ def top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFra
 
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.delivery_by_state(models(spark, source_dir).mart_delivery_performance)
+
+
+# Data-quality checks
+
+
+def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines without a price."""
+    return quality.dq_not_null(models(spark, source_dir).stg_order_items, "item_price")
+
+
+def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids carried by more than one staged order row."""
+    return quality.dq_unique(models(spark, source_dir).stg_orders, "order_id")
+
+
+def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses outside the eight the source system may emit."""
+    return quality.dq_accepted_values(models(spark, source_dir).stg_orders, "order_status", ORDER_STATUSES)
+
+
+def dq_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a negative price or freight."""
+    return quality.dq_non_negative(models(spark, source_dir).stg_order_items, ["item_price", "freight_value"])
+
+
+def dq_required_when(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders without a customer delivery timestamp (a warning, not an error)."""
+    return quality.dq_required_when(
+        models(spark, source_dir).stg_orders,
+        F.col("order_status") == F.lit(DELIVERED),
+        "order_delivered_customer_ts",
+    )
+
+
+def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines naming a product that the product catalog lacks."""
+    m = models(spark, source_dir)
+    return quality.dq_orphans(m.stg_order_items, m.raw.products, "product_id")
+
+
+def dq_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mart revenue against revenue recomputed from the fact."""
+    m = models(spark, source_dir)
+    return quality.dq_reconcile(m.mart_monthly_revenue, m.fct_order_items)
+
+
+def dq_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mart rows outside their declared bounds."""
+    return quality.dq_range(models(spark, source_dir).mart_monthly_revenue, quality.MONTHLY_REVENUE_BOUNDS)
+
+
+def dq_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key checks on the customer dimension and the category mart."""
+    m = models(spark, source_dir)
+    return quality.dq_key_cardinality(
+        [
+            ("dim_customers", m.dim_customers, "customer_unique_id"),
+            ("mart_category_performance", m.mart_category_performance, "category"),
+        ]
+    )
+
+
+def dq_table_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw extract must exist and exceed its row floor."""
+    configure(spark)
+    return quality.dq_table_volume(spark, quality.folder_locator(spark, source_dir))
+
+
+def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 34 declared checks over staging and marts."""
+    m = models(spark, source_dir)
+    return quality.run_checks({name: m.get(name) for name in ALL_MODELS})
