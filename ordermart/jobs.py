@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import kpis, quality
+from ordermart.operators import analytics, kpis, quality
 from ordermart.plans.models import ALL_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import configure
@@ -172,3 +172,113 @@ def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 34 declared checks over staging and marts."""
     m = models(spark, source_dir)
     return quality.run_checks({name: m.get(name) for name in ALL_MODELS})
+
+
+# Further analyses
+
+
+def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_order_history(models(spark, source_dir).fct_order_items)
+
+
+def repeat_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_customer_cohorts(models(spark, source_dir).fct_order_items)
+
+
+def customer_location_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_location_changes(models(spark, source_dir).stg_customers)
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_type_mix(models(spark, source_dir).raw.payments)
+
+
+def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.installment_profile(models(spark, source_dir).stg_payments)
+
+
+def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.payment_item_mismatch(m.stg_order_items, m.stg_payments)
+
+
+def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_status_by_month(models(spark, source_dir).raw.orders)
+
+
+def delivery_days_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.delivery_days_histogram(models(spark, source_dir).fct_order_items)
+
+
+def estimate_error_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.estimate_error_by_state(models(spark, source_dir).fct_order_items)
+
+
+def seller_late_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.seller_late_dispatch(m.stg_order_items, m.stg_orders)
+
+
+def approval_latency_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approval_latency_by_month(models(spark, source_dir).raw.orders)
+
+
+def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.orders_without_items(m.raw.orders, m.raw.order_items)
+
+
+def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.duplicate_raw_rows(models(spark, source_dir).raw.by_table_name())
+
+
+def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_state_month(models(spark, source_dir).fct_order_items)
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.seller_performance(models(spark, source_dir).fct_order_items)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.top_products_per_category(m.fct_order_items, m.dim_products, k)
+
+
+def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.category_monthly_revenue(m.fct_order_items, m.dim_products)
+
+
+def rolling_revenue_3m(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rolling_revenue_3m(models(spark, source_dir).mart_monthly_revenue)
+
+
+def daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.daily_order_volume(m.dim_date, m.raw.orders, m.fct_order_items)
+
+
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weekday_revenue(models(spark, source_dir).fct_order_items)
+
+
+def product_size_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return analytics.product_size_freight(m.fct_order_items, m.dim_products)
+
+
+def freight_ratio_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.freight_ratio_by_state(models(spark, source_dir).fct_order_items)
+
+
+def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_unique_customers_by_month(models(spark, source_dir).fct_order_items)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_delivery_days_quantiles(models(spark, source_dir).fct_order_items)
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_sellers(models(spark, source_dir).raw.order_items)
