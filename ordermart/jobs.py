@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import analytics, kpis, quality
+from ordermart.plans import build
 from ordermart.plans.models import ALL_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
-from ordermart.session import configure
+from ordermart.session import checkpoint_root, configure, scratch_path
 from ordermart.sources.raw import read_raw
 
 
@@ -282,3 +283,46 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_top_sellers(models(spark, source_dir).raw.order_items)
+
+
+# Build, publish, export and serve
+
+
+def warehouse_layout(spark: SparkSession) -> build.WarehouseLayout:
+    """The warehouse of this application: schemas raw, staging and marts under the shared checkpoint root."""
+    app = spark.sparkContext.applicationId
+    return build.WarehouseLayout(location=f"{checkpoint_root(spark)}/ordermart-warehouse/{app}")
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild from the raw extracts, gated by the staging checks."""
+    configure(spark)
+    return build.warehouse_build(spark, read_raw(spark, source_dir), warehouse_layout(spark))
+
+
+def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all models (views in staging, tables in marts) and report the catalog."""
+    configure(spark)
+    return build.warehouse_publish(spark, read_raw(spark, source_dir), warehouse_layout(spark))
+
+
+def metrics_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the headline KPI record as JSON to a fresh folder and read it back."""
+    m = models(spark, source_dir)
+    path = f"{scratch_path(spark, 'metrics')}/headline_metrics.json"
+    return build.metrics_json_export(spark, m.headline_metrics, path)
+
+
+def metrics_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the warehouse, then export the headline KPIs computed from its marts."""
+    configure(spark)
+    path = f"{scratch_path(spark, 'metrics')}/headline_metrics.json"
+    return build.metrics_export(spark, read_raw(spark, source_dir), warehouse_layout(spark), path)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse, then serve the dashboard's four panels from the published marts."""
+    configure(spark)
+    layout = warehouse_layout(spark)
+    build.publish_models(spark, read_raw(spark, source_dir), layout, check_staging=False, check_marts=False)
+    return build.dashboard_refresh(spark, layout)

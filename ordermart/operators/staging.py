@@ -140,3 +140,51 @@ def stg_payments(raw_payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payment_row_count"),
         primary.alias("primary_payment_type"),
     )
+
+
+def _checked_cents(column: str) -> str:
+    cast = f"try_cast({column} AS DECIMAL(10,2))"
+    return (
+        f"CASE WHEN {column} IS NOT NULL AND {cast} IS NULL "
+        f"THEN raise_error('value does not fit DECIMAL(10,2)') ELSE {cast} END"
+    )
+
+
+# Spark SQL of the staging models as catalog views over the raw tables in schema
+# ``{raw}``; the same definitions as the DataFrame functions above.
+STAGING_VIEW_SQL = {
+    "stg_orders": """
+SELECT order_id, customer_id, order_status,
+       CAST(order_purchase_timestamp AS TIMESTAMP_NTZ) AS order_purchase_ts,
+       CAST(order_approved_at AS TIMESTAMP_NTZ) AS order_approved_ts,
+       CAST(order_delivered_carrier_date AS TIMESTAMP_NTZ) AS order_delivered_carrier_ts,
+       CAST(order_delivered_customer_date AS TIMESTAMP_NTZ) AS order_delivered_customer_ts,
+       CAST(order_estimated_delivery_date AS TIMESTAMP_NTZ) AS order_estimated_delivery_ts
+FROM {raw}.raw_orders""",
+    "stg_order_items": f"""
+SELECT order_id, CAST(order_item_id AS BIGINT) AS order_item_id, product_id, seller_id,
+       CAST(shipping_limit_date AS TIMESTAMP_NTZ) AS shipping_limit_ts,
+       {_checked_cents("price")} AS item_price,
+       {_checked_cents("freight_value")} AS freight_value
+FROM {{raw}}.raw_order_items""",
+    "stg_customers": """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
+       upper(customer_state) AS customer_state
+FROM {raw}.raw_customers""",
+    "stg_products": """
+SELECT p.product_id, p.product_category_name,
+       coalesce(t.product_category_name_english, p.product_category_name, 'unknown') AS category_english,
+       p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
+FROM {raw}.raw_products p
+LEFT JOIN {raw}.raw_category_translation t ON p.product_category_name = t.product_category_name""",
+    "stg_payments": f"""
+SELECT order_id,
+       CAST(sum({_checked_cents("payment_value")}) AS DECIMAL(20,2)) AS total_payment_value,
+       CAST(max(payment_installments) AS BIGINT) AS max_installments,
+       count(1) AS payment_row_count,
+       min(CASE WHEN payment_type IS NOT NULL AND payment_value IS NOT NULL
+                THEN named_struct('k0', -{_checked_cents("payment_value")}, 'k1', payment_type, 'v', payment_type)
+           END).v AS primary_payment_type
+FROM {{raw}}.raw_payments
+GROUP BY order_id""",
+}
