@@ -15,6 +15,9 @@ from ordermart.plans.models import ALL_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import checkpoint_root, configure, scratch_path
 from ordermart.sources.raw import read_raw
+from ordermart.streaming import marts as stream_marts
+from ordermart.streaming import orders as stream_orders
+from ordermart.streaming import sources as stream_sources
 
 
 def models(spark: SparkSession, source_dir: str) -> Models:
@@ -326,3 +329,42 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = warehouse_layout(spark)
     build.publish_models(spark, read_raw(spark, source_dir), layout, check_staging=False, check_marts=False)
     return build.dashboard_refresh(spark, layout)
+
+
+# Streaming
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from ordermart.streaming.sources import use_rocksdb_state
+
+    configure(spark)
+    use_rocksdb_state(spark)
+    return scratch_path(spark, name)
+
+
+def streaming_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders as a stream, each order id passed on once."""
+    root = _stream_root(spark, "stream-dedup")
+    stream = stream_sources.raw_stream(spark, source_dir, "raw_orders", single_file_layout=True)
+    return stream_orders.dedup_orders(spark, stream, f"{root}/out", f"{root}/checkpoint")
+
+
+def streaming_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running distinct-order counts per stored status over the raw order stream."""
+    root = _stream_root(spark, "stream-status")
+    stream = stream_sources.raw_stream(spark, source_dir, "raw_orders", single_file_layout=True)
+    return stream_orders.status_counts(spark, stream, f"{root}/out", f"{root}/checkpoint")
+
+
+def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivered revenue kept current over the four raw streams."""
+    root = _stream_root(spark, "stream-monthly")
+    streams = stream_marts.raw_streams(spark, source_dir, single_file_layout=True)
+    return stream_marts.monthly_revenue_mart(spark, root).run(streams, f"{root}/checkpoint")
+
+
+def streaming_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery performance per state kept current over the raw streams."""
+    root = _stream_root(spark, "stream-delivery")
+    streams = stream_marts.raw_streams(spark, source_dir, single_file_layout=True)
+    return stream_marts.delivery_performance_mart(spark, root).run(streams, f"{root}/checkpoint")
