@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import analytics, kpis, quality
+from ordermart.operators import analytics, kpis, learning, quality
 from ordermart.plans import build
 from ordermart.plans.models import ALL_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
@@ -368,3 +368,22 @@ def streaming_delivery_performance(spark: SparkSession, source_dir: str) -> Data
     root = _stream_root(spark, "stream-delivery")
     streams = stream_marts.raw_streams(spark, source_dir, single_file_layout=True)
     return stream_marts.delivery_performance_mart(spark, root).run(streams, f"{root}/checkpoint")
+
+
+# Learned models
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery risk of open orders from a classifier trained on delivered orders."""
+    return learning.late_delivery_scores(models(spark, source_dir).fct_order_items)
+
+
+def customer_segments_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People clustered by recency, frequency and monetary value."""
+    return learning.customer_segments_rfm(models(spark, source_dir).fct_order_items)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's delivered revenue per category."""
+    m = models(spark, source_dir)
+    return learning.category_demand_forecast(m.fct_order_items, m.dim_products)
