@@ -15,6 +15,7 @@ Order of a build (a rebuild repeats all of it and replaces every object):
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -75,6 +76,13 @@ def gate(results: DataFrame, layer: str) -> list[dict]:
     return rows
 
 
+def _in_parallel(tasks) -> None:
+    """Run independent Spark writes concurrently; Spark schedules their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def publish_models(
     spark: SparkSession,
     raw: RawTables,
@@ -84,7 +92,9 @@ def publish_models(
 ) -> Models:
     """Build and publish the warehouse; returns the model graph read from the published objects."""
     layout.create(spark)
-    catalog.publish_raw(spark, raw.by_table_name(), layout.raw)
+    _in_parallel(
+        [lambda t=t, df=df: catalog.publish_table(df, f"{layout.raw}.{t}") for t, df in raw.by_table_name().items()]
+    )
     catalog.publish_staging_views(spark, layout.raw, layout.staging)
     staged = Models(
         raw_from_catalog(spark, layout.raw),
@@ -94,14 +104,11 @@ def publish_models(
         gate(quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}), "staging")
 
     published = staged
-    for name in ["dim_customers", "dim_products", "dim_date", "fct_order_items"]:
-        table = f"{layout.marts}.{name}"
-        catalog.publish_table(published.get(name), table)
-        published = published.replace(name, spark.table(table))
-    for name in ["mart_monthly_revenue", "mart_category_performance", "mart_delivery_performance"]:
-        table = f"{layout.marts}.{name}"
-        catalog.publish_table(published.get(name), table)
-        published = published.replace(name, spark.table(table))
+    # Dimensions and the fact do not depend on each other; the marts read the written fact.
+    for wave in (["dim_customers", "dim_products", "dim_date", "fct_order_items"], MART_MODELS[4:]):
+        _in_parallel([lambda n=n, m=published: catalog.publish_table(m.get(n), f"{layout.marts}.{n}") for n in wave])
+        for name in wave:
+            published = published.replace(name, spark.table(f"{layout.marts}.{name}"))
     if check_marts:
         gate(quality.run_checks({n: published.get(n) for n in MART_MODELS}), "marts")
     return published

@@ -6,8 +6,6 @@ the columns a job uses and into which it pushes the job's filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,33 +18,60 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet`` with the declared column types."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
+    """Read ``<folder>/<table>.parquet`` with the declared column types.
+
+    The declared schema is handed to the reader, so no file footer is opened to
+    infer one; columns an extract lacks read as NULL.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return conform(spark.read.schema(raw_schema(table)).parquet(path), table)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The six raw extracts of one load."""
+    """The six raw extracts of one load.
+
+    Each table is a DataFrame or a zero-argument function returning one; a
+    function is called on first use, so a job that reads two tables never
+    touches the other four.
+    """
+
+    NAMES = ("orders", "order_items", "customers", "products", "payments", "category_translation")
+
+    def __init__(self, orders, order_items, customers, products, payments, category_translation):
+        self._tables = dict(zip(self.NAMES, (orders, order_items, customers, products, payments, category_translation)))
 
-    orders: DataFrame
-    order_items: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    payments: DataFrame
-    category_translation: DataFrame
+    def _get(self, name: str) -> DataFrame:
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._tables[name] = value
+        return value
+
+    orders = property(lambda self: self._get("orders"))
+    order_items = property(lambda self: self._get("order_items"))
+    customers = property(lambda self: self._get("customers"))
+    products = property(lambda self: self._get("products"))
+    payments = property(lambda self: self._get("payments"))
+    category_translation = property(lambda self: self._get("category_translation"))
 
     def by_table_name(self) -> dict[str, DataFrame]:
         return {table: getattr(self, logical) for logical, table in RAW_TABLES.items()}
 
 
 def read_raw(spark: SparkSession, folder: str) -> RawTables:
-    """Read all six raw tables from a folder of ``raw_<name>.parquet`` files."""
-    return RawTables(**{logical: read_raw_table(spark, folder, table) for logical, table in RAW_TABLES.items()})
+    """The six raw tables of a folder of ``raw_<name>.parquet`` files, each read on first use."""
+
+    def reader(table: str):
+        return lambda: read_raw_table(spark, folder, table)
+
+    return RawTables(**{logical: reader(table) for logical, table in RAW_TABLES.items()})
 
 
 def raw_from_catalog(spark: SparkSession, database: str | None = None) -> RawTables:
     """Read the six raw tables from the session catalog (as written by ``raw_layer_load``)."""
     prefix = f"{database}." if database else ""
-    return RawTables(
-        **{logical: conform(spark.table(prefix + table), table) for logical, table in RAW_TABLES.items()}
-    )
+
+    def reader(table: str):
+        return lambda: conform(spark.table(prefix + table), table)
+
+    return RawTables(**{logical: reader(table) for logical, table in RAW_TABLES.items()})
