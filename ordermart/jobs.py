@@ -387,3 +387,14 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's delivered revenue per category."""
     m = models(spark, source_dir)
     return learning.category_demand_forecast(m.fct_order_items, m.dim_products)
+
+
+def late_delivery_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the late-delivery classifier (trained on earlier, tested on later orders)."""
+    return learning.late_delivery_evaluation(models(spark, source_dir).fct_order_items)
+
+
+def category_demand_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's last month forecast from the months before it, with the absolute error."""
+    m = models(spark, source_dir)
+    return learning.forecast_backtest(m.fct_order_items, m.dim_products)

@@ -235,3 +235,28 @@ def forecast_backtest(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
     return fc.join(actual, "category").select(
         "category", "forecast_revenue", "actual", F.abs(F.col("forecast_revenue") - F.col("actual")).alias("abs_error")
     )
+
+
+def late_delivery_evaluation(fct: DataFrame) -> DataFrame:
+    """Held-out quality of the late-delivery model: orders in each split, late share, ROC AUC on the later orders."""
+    features = order_features(fct)
+    train, test = time_split(features)
+    model = late_delivery_pipeline().fit(train)
+    scored = model.transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
+    counts = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(
+        scored.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg("label").alias("test_late_share"),
+            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("test_accuracy"),
+        )
+    )
+    return counts.select(
+        F.col("n_train").cast("long"),
+        F.col("n_test").cast("long"),
+        "test_late_share",
+        "test_accuracy",
+        F.lit(auc).alias("test_auc_roc"),
+        F.lit(pr).alias("test_auc_pr"),
+    )
