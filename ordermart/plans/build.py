@@ -48,6 +48,8 @@ class WarehouseLayout:
     raw: str = "raw"
     staging: str = "staging"
     marts: str = "marts"
+    # Buckets of the published fact on order_id; None means spark.sql.shuffle.partitions.
+    fact_buckets: int | None = None
 
     def create(self, spark: SparkSession) -> None:
         for name in (self.raw, self.staging, self.marts):
@@ -104,9 +106,18 @@ def publish_models(
         gate(quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}), "staging")
 
     published = staged
+    buckets = layout.fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(name: str, models: Models) -> None:
+        table = f"{layout.marts}.{name}"
+        if name == "fct_order_items":
+            catalog.publish_bucketed_table(models.get(name), table, "order_id", buckets)
+        else:
+            catalog.publish_table(models.get(name), table)
+
     # Dimensions and the fact do not depend on each other; the marts read the written fact.
     for wave in (["dim_customers", "dim_products", "dim_date", "fct_order_items"], MART_MODELS[4:]):
-        _in_parallel([lambda n=n, m=published: catalog.publish_table(m.get(n), f"{layout.marts}.{n}") for n in wave])
+        _in_parallel([lambda n=n, m=published: write(n, m) for n in wave])
         for name in wave:
             published = published.replace(name, spark.table(f"{layout.marts}.{name}"))
     if check_marts:

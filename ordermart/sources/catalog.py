@@ -37,6 +37,17 @@ def publish_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(name)
 
 
+def publish_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Fully replace table ``name`` with ``df`` bucketed on ``key``.
+
+    Readers that group or join on ``key`` then skip the shuffle of this table.
+    The rows are hash-partitioned on ``key`` into as many partitions as there are
+    buckets first (free when ``df`` is already partitioned that way, as a join on
+    ``key`` leaves it), so each task writes exactly one bucket file.
+    """
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).saveAsTable(name)
+
+
 def catalog_report(spark: SparkSession, objects: list[tuple[str, str, str]]) -> DataFrame:
     """Read published objects back: ``(schema_name, object_name, kind, n_rows)`` per ``(schema, name, kind)``."""
     parts = [

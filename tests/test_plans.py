@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from ordermart import jobs
 from ordermart.plans.models import Models
@@ -53,3 +54,17 @@ def test_monthly_revenue_equals_category_revenue_plus_freight(spark, sf001):
     category = m.mart_category_performance.agg({"total_revenue": "sum"}).first()[0]
     freight = m.fct_order_items.where("order_status = 'delivered'").agg({"freight_value": "sum"}).first()[0]
     assert monthly == category + freight
+
+
+def test_marts_over_the_published_fact_skip_the_order_shuffle(spark, sf001, scratch):
+    from ordermart.operators import marts
+    from ordermart.plans import build
+
+    layout = build.WarehouseLayout(location=scratch, raw="raw_p", staging="staging_p", marts="marts_p", fact_buckets=4)
+    build.publish_models(spark, read_raw(spark, sf001), layout, check_staging=False, check_marts=False)
+    fact = spark.table("marts_p.fct_order_items")
+    for df in (marts.mart_monthly_revenue(fact), marts.mart_delivery_performance(fact)):
+        text = plan(df)
+        # One exchange only: the small final shuffle on the month or state.
+        assert len(re.findall(r"[+:]- Exchange", text)) == 1, text
+        assert "Bucketed: true" in text
