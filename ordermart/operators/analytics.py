@@ -260,48 +260,56 @@ def duplicate_raw_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def revenue_by_state_month(fct: DataFrame) -> DataFrame:
-    """Delivered orders and revenue (price plus freight) per customer state and purchase month."""
-    return delivered(fct).groupBy("customer_state", "order_month").agg(
-        F.countDistinct("order_id").cast("long").alias("n_orders"),
-        _money_sum("item_total_value").alias("revenue"),
+    """Delivered orders and revenue (price plus freight) per customer state and purchase month.
+
+    Lines are summed per (state, month, order) first, so the order count is a
+    plain count in the second grouping.
+    """
+    per_order = delivered(fct).groupBy("customer_state", "order_month", "order_id").agg(
+        F.sum("item_total_value").alias("_v")
+    )
+    return per_order.groupBy("customer_state", "order_month").agg(
+        F.count(F.lit(1)).cast("long").alias("n_orders"),
+        _money_sum("_v").alias("revenue"),
     )
 
 
 def seller_performance(fct: DataFrame) -> DataFrame:
     """Per seller, delivered lines: orders, item revenue, freight, mean delivery days and late share.
 
-    Line totals are one grouped aggregate; the timing figures come from the
-    seller's distinct timed orders, a second grouped aggregate.  Both are keyed
-    by seller, so the closing join reuses their partitioning.
+    One two-step aggregation: lines are first combined per (seller, order) --
+    the delivery figures are order-level, so each order contributes its days and
+    late flag once -- then per seller.  The seller holding a tenth of all lines
+    is spread over many tasks in the first step and pre-aggregated in the second.
     """
-    rows = delivered(fct)
-    lines = rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_items"),
-        F.countDistinct("order_id").cast("long").alias("n_orders"),
-        _money_sum("item_price").alias("item_revenue"),
-        _money_sum("freight_value").alias("freight_total"),
+    per_order = delivered(fct).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("item_price").alias("_price"),
+        F.sum("freight_value").alias("_freight"),
+        F.max("delivery_days").alias("_days"),
+        F.max("is_late_delivery").alias("_late"),
     )
-    timed = (
-        rows.where(F.col("delivery_days").isNotNull())
-        .select("seller_id", "order_id", "delivery_days", "is_late_delivery")
-        .distinct()
-        .groupBy("seller_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("delivery_days").alias("_days"),
-            F.count_if(F.col("is_late_delivery")).alias("_late"),
-        )
+    timed = F.col("_days").isNotNull()
+    agg = per_order.groupBy("seller_id").agg(
+        F.sum("_n").cast("long").alias("n_items"),
+        F.count(F.lit(1)).cast("long").alias("n_orders"),
+        _money_sum("_price").alias("item_revenue"),
+        _money_sum("_freight").alias("freight_total"),
+        F.count_if(timed).cast("long").alias("n_timed_orders"),
+        F.sum(F.when(timed, F.col("_days"))).alias("_sum_days"),
+        F.count_if(timed & F.coalesce(F.col("_late"), F.lit(False))).alias("_n_late"),
     )
-    n_timed = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    return lines.join(timed, "seller_id", "left").select(
+    return agg.select(
         "seller_id",
         "n_items",
         "n_orders",
         "item_revenue",
         "freight_total",
-        n_timed.alias("n_timed_orders"),
-        round_half_up(exact_mean(F.col("_days"), F.col("_n")), 1).alias("avg_delivery_days"),
-        round_half_up(safe_ratio(F.col("_late").cast("double") * F.lit(100.0), F.col("_n")), 2).alias("pct_late"),
+        "n_timed_orders",
+        round_half_up(exact_mean(F.col("_sum_days"), F.col("n_timed_orders")), 1).alias("avg_delivery_days"),
+        round_half_up(
+            safe_ratio(F.col("_n_late").cast("double") * F.lit(100.0), F.col("n_timed_orders")), 2
+        ).alias("pct_late"),
     )
 
 

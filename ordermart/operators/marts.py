@@ -99,13 +99,23 @@ def with_category(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def mart_category_performance(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Per English category, delivered items: items, distinct orders, revenue without freight, mean price."""
+    """Per English category, delivered items: items, distinct orders, revenue without freight, mean price.
+
+    Two grouping steps instead of a distinct aggregate: lines are first summed
+    per (category, order) with partial aggregation, so the distinct order count
+    becomes a plain count of those rows and no input row is duplicated.
+    """
     rows = with_category(delivered(fct).select("order_id", "product_id", "item_price"), dim_products)
-    agg = rows.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_items_sold"),
-        F.countDistinct("order_id").alias("n_orders"),
-        F.sum("item_price").alias("_revenue"),
-        F.count("item_price").alias("_n_prices"),
+    per_order = rows.groupBy("category", "order_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("item_price").alias("_s"),
+        F.count("item_price").alias("_c"),
+    )
+    agg = per_order.groupBy("category").agg(
+        F.sum("_n").alias("n_items_sold"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("_s").alias("_revenue"),
+        F.sum("_c").alias("_n_prices"),
     )
     return agg.select(
         "category",

@@ -130,15 +130,15 @@ class IncrementalMart:
                 ),
             ],
         ).distinct()
-        fact_after = self.fact(after)
-        fact_before = self.fact(before)
+        touched = checkpoint(self.spark, touched)
         affected = (
-            fact_after.join(touched, "order_id", "left_semi")
+            self.fact(restrict(after, touched))
             .select(*self.keys)
-            .union(fact_before.join(touched, "order_id", "left_semi").select(*self.keys))
+            .union(self.fact(restrict(before, touched)).select(*self.keys))
             .distinct()
         )
         affected = checkpoint(self.spark, affected)
+        fact_after = self.fact(after)
         fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
         old = self.stored()
         if old is None:
@@ -169,6 +169,17 @@ class IncrementalMart:
         return current
 
 
+def restrict(raw: dict[str, DataFrame], order_ids: DataFrame) -> dict[str, DataFrame]:
+    """The raw rows that belong to ``order_ids``: their orders, lines, payments and customer records."""
+    orders = raw["orders"].join(order_ids, "order_id", "left_semi")
+    return {
+        "orders": orders,
+        "order_items": raw["order_items"].join(order_ids, "order_id", "left_semi"),
+        "payments": raw["payments"].join(order_ids, "order_id", "left_semi"),
+        "customers": raw["customers"].join(orders.select("customer_id"), "customer_id", "left_semi"),
+    }
+
+
 def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(spark)
