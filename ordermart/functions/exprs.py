@@ -27,7 +27,8 @@ def checked_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Col
     """
     c = _col(c)
     cast = c.try_cast(DecimalType(precision, scale))
-    return F.when(c.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"value does not fit DECIMAL({precision},{scale})"))).otherwise(cast)
+    overflow = F.raise_error(F.lit(f"value does not fit DECIMAL({precision},{scale})"))
+    return F.when(c.isNotNull() & cast.isNull(), overflow).otherwise(cast)
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

@@ -90,7 +90,9 @@ def late_delivery_pipeline() -> Pipeline:
     """Index and one-hot the categorical features, assemble, scale, then logistic regression."""
     state = StringIndexer(inputCol="customer_state", outputCol="state_idx", handleInvalid="keep")
     pay = StringIndexer(inputCol="primary_payment_type", outputCol="pay_idx", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["state_idx", "pay_idx"], outputCols=["state_vec", "pay_vec"], handleInvalid="keep")
+    onehot = OneHotEncoder(
+        inputCols=["state_idx", "pay_idx"], outputCols=["state_vec", "pay_vec"], handleInvalid="keep"
+    )
     assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["state_vec", "pay_vec"], outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
@@ -163,9 +165,8 @@ def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: i
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m"),
     )
     assembled = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(rfm)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(
-        assembled
-    )
+    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
+    scaled = scaler.fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="_cluster").fit(
         scaled
     )

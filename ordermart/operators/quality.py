@@ -377,11 +377,6 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     return result.select([F.col(f.name) for f in SUITE_SCHEMA.fields])
 
 
-def failed_errors(results: DataFrame) -> DataFrame:
-    """The results whose status is ``error``; a build stops publishing when this is non-empty."""
-    return results.where(F.col("status") == F.lit("error"))
-
-
 def _suite_sql(checks: list[Check]) -> str:
     parts = []
     for c in checks:

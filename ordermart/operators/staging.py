@@ -45,7 +45,8 @@ LEFT JOIN raw_category_translation t ON p.product_category_name = t.product_cate
 """
 
 STG_PAYMENTS_SQL = """
-SELECT s.order_id, s.total_payment_value, s.max_installments, s.payment_row_count, r.payment_type AS primary_payment_type
+SELECT s.order_id, s.total_payment_value, s.max_installments, s.payment_row_count,
+       r.payment_type AS primary_payment_type
 FROM (SELECT order_id,
              CAST(SUM(CAST(payment_value AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_payment_value,
              MAX(payment_installments) AS max_installments,

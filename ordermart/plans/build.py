@@ -56,16 +56,6 @@ class WarehouseLayout:
             catalog.ensure_database(spark, name, self.location)
 
 
-BUILD_SCHEMA = T.StructType(
-    [
-        T.StructField("object_name", T.StringType(), False),
-        T.StructField("layer", T.StringType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("n_rows", T.LongType(), False),
-    ]
-)
-
-
 def gate(results: DataFrame, layer: str) -> list[dict]:
     """Collect a layer's check results (one small row per check); raise on any ``error``."""
     rows = [r.asDict() for r in results.collect()]
@@ -227,3 +217,12 @@ def dashboard_refresh(spark: SparkSession, layout: WarehouseLayout, n_categories
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# Reference SQL (DuckDB) for the catalog a publish leaves: each object's row count is its model's.
+WAREHOUSE_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{schema}' AS schema_name, '{name}' AS object_name, '{kind}' AS kind, "
+    f"CAST(COUNT(*) AS BIGINT) AS n_rows FROM {name}"
+    for schema, kind, names in (("staging", "view", STAGING_MODELS), ("marts", "table", MART_MODELS))
+    for name in names
+)

@@ -20,12 +20,6 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
 
 
-def publish_raw(spark: SparkSession, raw_tables: dict[str, DataFrame], database: str = "raw") -> None:
-    """Replace ``<database>.<raw table>`` with each raw DataFrame."""
-    for table, df in raw_tables.items():
-        df.write.mode("overwrite").saveAsTable(f"{database}.{table}")
-
-
 def publish_staging_views(spark: SparkSession, raw_database: str = "raw", database: str = "staging") -> None:
     """Create or replace the five staging views over the raw tables."""
     for name, sql in STAGING_VIEW_SQL.items():

@@ -5,6 +5,7 @@ import pytest
 from oracle import diff, duckdb_rows, normalized
 from ordermart import jobs
 from ordermart.operators import analytics, kpis, quality
+from ordermart.plans import build
 from ordermart.plans.models import MODEL_SQL, standalone_sql
 from ordermart.streaming import orders as stream_orders
 
@@ -28,6 +29,7 @@ ORACLE.update(
         "dq_table_volume": quality.DQ_TABLE_VOLUME_SQL,
         "dq_suite": standalone_sql(quality.DQ_SUITE_SQL),
         "metrics_json_export": standalone_sql(kpis.HEADLINE_METRICS_SQL),
+        "warehouse_publish": standalone_sql(build.WAREHOUSE_PUBLISH_SQL),
         "streaming_order_dedup": stream_orders.STREAMING_ORDER_DEDUP_SQL,
         "streaming_status_counts": stream_orders.STREAMING_STATUS_COUNTS_SQL,
         "streaming_monthly_revenue": standalone_sql(MODEL_SQL["mart_monthly_revenue"]),
