@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import analytics, kpis, learning, quality
 from ordermart.plans import build
-from ordermart.plans.models import ALL_MODELS, Models
+from ordermart.plans.models import Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import checkpoint_root, configure, scratch_path
 from ordermart.sources.raw import read_raw
@@ -26,61 +26,77 @@ def models(spark: SparkSession, source_dir: str) -> Models:
     return Models(read_raw(spark, source_dir))
 
 
-# Staging views
+# Staging views (published in schema staging) and models (written as tables in schema marts)
+
+
+def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    staged = build.stage(spark, read_raw(spark, source_dir), warehouse_layout(spark), [name])
+    return staged.get(name)
+
+
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return build.publish_model(spark, models(spark, source_dir), name, warehouse_layout(spark))
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).stg_orders
+    """Typed orders, published as view staging.stg_orders."""
+    return _view(spark, source_dir, "stg_orders")
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).stg_order_items
+    """Typed order lines, published as view staging.stg_order_items."""
+    return _view(spark, source_dir, "stg_order_items")
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).stg_customers
+    """Customer records with upper-cased state, published as view staging.stg_customers."""
+    return _view(spark, source_dir, "stg_customers")
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).stg_products
+    """Products with an English category, published as view staging.stg_products."""
+    return _view(spark, source_dir, "stg_products")
 
 
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).stg_payments
-
-
-# Dimensions and fact
+    """Per-order payment summary, published as view staging.stg_payments."""
+    return _view(spark, source_dir, "stg_payments")
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).dim_customers
+    """Customer dimension, written as table marts.dim_customers."""
+    return _table(spark, source_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).dim_products
+    """Product dimension, written as table marts.dim_products."""
+    return _table(spark, source_dir, "dim_products")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).dim_date
+    """Calendar dimension, written as table marts.dim_date."""
+    return _table(spark, source_dir, "dim_date")
 
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).fct_order_items
-
-
-# Marts
+    """Item fact, written as table marts.fct_order_items (bucketed on order_id)."""
+    return _table(spark, source_dir, "fct_order_items")
 
 
 def mart_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).mart_monthly_revenue
+    """Monthly delivered revenue, written as table marts.mart_monthly_revenue."""
+    return _table(spark, source_dir, "mart_monthly_revenue")
 
 
 def mart_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).mart_category_performance
+    """Category performance, written as table marts.mart_category_performance."""
+    return _table(spark, source_dir, "mart_category_performance")
 
 
 def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).mart_delivery_performance
+    """Delivery performance per state, written as table marts.mart_delivery_performance."""
+    return _table(spark, source_dir, "mart_delivery_performance")
 
 
 # KPIs and dashboard datasets
@@ -173,9 +189,9 @@ def dq_table_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 34 declared checks over staging and marts."""
-    m = models(spark, source_dir)
-    return quality.run_checks({name: m.get(name) for name in ALL_MODELS})
+    """The 34 declared checks: staging first; marts are published only when no staging check errs."""
+    configure(spark)
+    return build.checked_build(spark, read_raw(spark, source_dir), warehouse_layout(spark))
 
 
 # Further analyses

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ordermart.operators import kpis, quality
 from ordermart.plans.models import MART_MODELS, STAGING_MODELS, Models
 from ordermart.sources import catalog
+from ordermart.schemas import RAW_TABLES
 from ordermart.sources.raw import RawTables, raw_from_catalog
 
 log = logging.getLogger(__name__)
@@ -75,46 +76,97 @@ def _in_parallel(tasks) -> None:
             future.result()
 
 
-def publish_models(
-    spark: SparkSession,
-    raw: RawTables,
-    layout: WarehouseLayout,
-    check_staging: bool = True,
-    check_marts: bool = True,
-) -> Models:
-    """Build and publish the warehouse; returns the model graph read from the published objects."""
+# The raw tables each staging view reads.
+STAGING_INPUTS = {
+    "stg_orders": ["orders"],
+    "stg_order_items": ["order_items"],
+    "stg_customers": ["customers"],
+    "stg_products": ["products", "category_translation"],
+    "stg_payments": ["payments"],
+}
+
+
+def stage(spark: SparkSession, raw: RawTables, layout: WarehouseLayout, views: list[str] | None = None) -> Models:
+    """Replace the raw tables the ``views`` read (all five by default) and create or replace those views.
+
+    Returns the model graph reading staging from the published views.
+    """
+    views = STAGING_MODELS if views is None else views
     layout.create(spark)
+    logical = list(dict.fromkeys(t for v in views for t in STAGING_INPUTS[v]))
     _in_parallel(
-        [lambda t=t, df=df: catalog.publish_table(df, f"{layout.raw}.{t}") for t, df in raw.by_table_name().items()]
+        [
+            lambda name=name: catalog.publish_table(getattr(raw, name), f"{layout.raw}.{RAW_TABLES[name]}")
+            for name in logical
+        ]
     )
-    catalog.publish_staging_views(spark, layout.raw, layout.staging)
-    staged = Models(
+    for view in views:
+        catalog.publish_staging_view(spark, view, layout.raw, layout.staging)
+    return Models(
         raw_from_catalog(spark, layout.raw),
-        {name: spark.table(f"{layout.staging}.{name}") for name in STAGING_MODELS},
+        {name: spark.table(f"{layout.staging}.{name}") for name in views},
     )
-    if check_staging:
-        gate(quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}), "staging")
 
-    published = staged
-    buckets = layout.fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def write(name: str, models: Models) -> None:
-        table = f"{layout.marts}.{name}"
-        if name == "fct_order_items":
-            catalog.publish_bucketed_table(models.get(name), table, "order_id", buckets)
-        else:
-            catalog.publish_table(models.get(name), table)
+def publish_model(spark: SparkSession, models: Models, name: str, layout: WarehouseLayout) -> DataFrame:
+    """Write one dimension, fact or mart as table ``<marts>.<name>`` in overwrite mode and read it back.
+
+    The fact is bucketed on ``order_id`` so readers grouping by order skip its shuffle.
+    """
+    layout.create(spark)
+    table = f"{layout.marts}.{name}"
+    if name == "fct_order_items":
+        buckets = layout.fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        catalog.publish_bucketed_table(models.get(name), table, "order_id", buckets)
+    else:
+        catalog.publish_table(models.get(name), table)
+    return spark.table(table)
 
+
+def publish_marts(spark: SparkSession, staged: Models, layout: WarehouseLayout) -> Models:
+    """Write the dimensions and the fact, then the marts over the written fact; returns the published graph."""
+    published = staged
     # Dimensions and the fact do not depend on each other; the marts read the written fact.
     for wave in (["dim_customers", "dim_products", "dim_date", "fct_order_items"], MART_MODELS[4:]):
-        _in_parallel([lambda n=n, m=published: write(n, m) for n in wave])
+        _in_parallel([lambda n=n, m=published: publish_model(spark, m, n, layout) for n in wave])
         for name in wave:
             published = published.replace(name, spark.table(f"{layout.marts}.{name}"))
+    return published
+
+
+def publish_models(
+    spark: SparkSession,
+    raw: RawTables,
+    layout: WarehouseLayout,
+    check_staging: bool = True,
+    check_marts: bool = True,
+) -> Models:
+    """Build and publish the warehouse; returns the model graph read from the published objects."""
+    staged = stage(spark, raw, layout)
+    if check_staging:
+        gate(quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}), "staging")
+    published = publish_marts(spark, staged, layout)
     if check_marts:
         gate(quality.run_checks({n: published.get(n) for n in MART_MODELS}), "marts")
     return published
 
 
+def checked_build(spark: SparkSession, raw: RawTables, layout: WarehouseLayout) -> DataFrame:
+    """All 34 checks, in build order: staging checks first; marts are published only if none errs.
+
+    When a staging check fails with ``error`` the marts-layer checks still run,
+    over models computed in place, but nothing is written to the marts schema.
+    """
+    staged = stage(spark, raw, layout)
+    staging_rows = quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}).collect()
+    if any(r.status == "error" for r in staging_rows):
+        marts_models = staged
+    else:
+        marts_models = publish_marts(spark, staged, layout)
+    staging_result = spark.createDataFrame(staging_rows, quality.SUITE_SCHEMA)
+    return staging_result.unionByName(quality.run_checks({n: marts_models.get(n) for n in MART_MODELS}))
+
+
 def published_objects(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """The twelve published objects with their layer, kind and row count, read from the catalog."""
     objects = [(layout.staging, n, "view") for n in STAGING_MODELS] + [(layout.marts, n, "table") for n in MART_MODELS]

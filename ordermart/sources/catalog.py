@@ -20,10 +20,9 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
 
 
-def publish_staging_views(spark: SparkSession, raw_database: str = "raw", database: str = "staging") -> None:
-    """Create or replace the five staging views over the raw tables."""
-    for name, sql in STAGING_VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(raw=raw_database)}")
+def publish_staging_view(spark: SparkSession, name: str, raw_database: str = "raw", database: str = "staging") -> None:
+    """Create or replace staging view ``<database>.<name>`` over the raw tables in ``raw_database``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {STAGING_VIEW_SQL[name].format(raw=raw_database)}")
 
 
 def publish_table(df: DataFrame, name: str) -> None:
