@@ -136,3 +136,31 @@ def test_dashboard_panels_serve_the_published_marts(spark, scratch):
     assert [got["delivery_by_state"][i]["customer_state"] for i in (1, 2, 3)] == ["SP", "PR", "RJ"]
     assert got["monthly_trend"][1]["order_month"] == "2018-01-01"
     assert panels.where(F.col("panel") == "monthly_trend").count() == 2
+
+
+def test_check_suite_publishes_marts_only_when_staging_passes(spark, scratch):
+    from golden import ORDERS
+
+    good = build.WarehouseLayout(location=scratch, raw="raw_s1", staging="staging_s1", marts="marts_s1")
+    rows = build.checked_build(spark, raw_tables(spark), good).collect()
+    assert len(rows) == 34 and sum(r.status == "pass" for r in rows) == 33
+    assert spark.catalog.tableExists("marts_s1.mart_monthly_revenue")
+    bad = build.WarehouseLayout(location=scratch, raw="raw_s2", staging="staging_s2", marts="marts_s2")
+    rows = build.checked_build(spark, raw_tables(spark, orders=ORDERS + [ORDERS[0]]), bad).collect()
+    failed = {(r.table_name, r.check_name) for r in rows if r.status == "error"}
+    assert failed == {("stg_orders", "unique")}
+    assert len(rows) == 34
+    assert not spark.catalog.tableExists("marts_s2.fct_order_items")
+
+
+def test_model_jobs_publish_their_objects(spark, sf001):
+    from ordermart import jobs
+
+    layout = jobs.warehouse_layout(spark)
+    view = jobs.stg_payments(spark, sf001)
+    table = jobs.mart_delivery_performance(spark, sf001)
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(layout.staging)}
+    assert kinds["stg_payments"] == "VIEW"
+    assert spark.catalog.tableExists(f"{layout.marts}.mart_delivery_performance")
+    assert view.count() == spark.table(f"{layout.staging}.stg_payments").count()
+    assert table.count() == spark.table(f"{layout.marts}.mart_delivery_performance").count()
