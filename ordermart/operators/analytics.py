@@ -37,14 +37,44 @@ def _money_sum(column: str):
 
 
 def customer_order_history(fct: DataFrame) -> DataFrame:
-    """Per person, delivered purchases: orders, first and last purchase, revenue, states ordered from."""
+    """Per person, delivered purchases: orders, first and last purchase, revenue, states ordered from.
+
+    Two branches instead of two distinct aggregates over the lines: orders are
+    summed per (person, order) and then per person, and states are reduced to
+    distinct (person, state) pairs and counted per person.  Both branches are
+    pre-aggregated before their shuffles and end partitioned on the person, so
+    the closing join adds no exchange.
+    """
     rows = delivered(fct).where(F.col("customer_unique_id").isNotNull())
-    return rows.groupBy("customer_unique_id").agg(
-        F.countDistinct("order_id").cast("long").alias("n_orders"),
-        F.min("order_purchase_ts").alias("first_purchase_ts"),
-        F.max("order_purchase_ts").alias("last_purchase_ts"),
-        _money_sum("item_total_value").alias("revenue"),
-        F.countDistinct("customer_state").cast("long").alias("n_states"),
+    orders = (
+        rows.groupBy("customer_unique_id", "order_id")
+        .agg(
+            F.min("order_purchase_ts").alias("_first"),
+            F.max("order_purchase_ts").alias("_last"),
+            F.sum("item_total_value").alias("_revenue"),
+        )
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_orders"),
+            F.min("_first").alias("first_purchase_ts"),
+            F.max("_last").alias("last_purchase_ts"),
+            _money_sum("_revenue").alias("revenue"),
+        )
+    )
+    states = (
+        rows.where(F.col("customer_state").isNotNull())
+        .select("customer_unique_id", "customer_state")
+        .distinct()
+        .groupBy("customer_unique_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_states"))
+    )
+    return orders.join(states, "customer_unique_id", "left").select(
+        "customer_unique_id",
+        "n_orders",
+        "first_purchase_ts",
+        "last_purchase_ts",
+        "revenue",
+        F.coalesce("n_states", F.lit(0)).cast("long").alias("n_states"),
     )
 
 
