@@ -30,12 +30,14 @@ def models(spark: SparkSession, source_dir: str) -> Models:
 
 
 def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Load the raw tables a staging view reads, publish the view, and read it."""
     configure(spark)
     staged = build.stage(spark, read_raw(spark, source_dir), warehouse_layout(spark), [name])
     return staged.get(name)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Compute a dimension, the fact or a mart from the raw files, write its table, and read it."""
     return build.publish_model(spark, models(spark, source_dir), name, warehouse_layout(spark))
 
 
@@ -103,22 +105,27 @@ def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def headline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten headline KPIs from the marts (revenue, orders, order value, top category, weighted delivery figures, counts)."""
     return models(spark, source_dir).headline_metrics
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard KPI row: delivered revenue and orders, people, and the unweighted mean of state late rates."""
     return models(spark, source_dir).dashboard_kpis
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, orders and average order value in month order."""
     return kpis.monthly_trend(models(spark, source_dir).mart_monthly_revenue)
 
 
 def top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n categories with the highest delivered item revenue (default 10)."""
     return kpis.top_categories(models(spark, source_dir).mart_category_performance, n)
 
 
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery performance per state, busiest state first."""
     return kpis.delivery_by_state(models(spark, source_dir).mart_delivery_performance)
 
 
@@ -198,109 +205,134 @@ def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person: delivered orders, first and last purchase, revenue and states ordered from."""
     return analytics.customer_order_history(models(spark, source_dir).fct_order_items)
 
 
 def repeat_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly acquisition cohorts and how many of each buy again in later months."""
     return analytics.repeat_customer_cohorts(models(spark, source_dir).fct_order_items)
 
 
 def customer_location_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People whose customer records carry two or more (state, city) locations."""
     return analytics.customer_location_changes(models(spark, source_dir).stg_customers)
 
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment type: rows, orders, amount paid and mean instalments."""
     return analytics.payment_type_mix(models(spark, source_dir).raw.payments)
 
 
 def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and amount paid per largest instalment count of the order."""
     return analytics.installment_profile(models(spark, source_dir).stg_payments)
 
 
 def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from item prices plus freight, or lack one side."""
     m = models(spark, source_dir)
     return analytics.payment_item_mismatch(m.stg_order_items, m.stg_payments)
 
 
 def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and rows per purchase month and stored status."""
     return analytics.order_status_by_month(models(spark, source_dir).raw.orders)
 
 
 def delivery_days_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders per customer state and delivery days."""
     return analytics.delivery_days_histogram(models(spark, source_dir).fct_order_items)
 
 
 def estimate_error_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state: days delivered before (or after) the promised date."""
     return analytics.estimate_error_by_state(models(spark, source_dir).fct_order_items)
 
 
 def seller_late_dispatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: lines handed to the carrier, and how many after the shipping limit."""
     m = models(spark, source_dir)
     return analytics.seller_late_dispatch(m.stg_order_items, m.stg_orders)
 
 
 def approval_latency_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: how long payment approval takes."""
     return analytics.approval_latency_by_month(models(spark, source_dir).raw.orders)
 
 
 def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with no line item, which vanish from the fact and the revenue marts."""
     m = models(spark, source_dir)
     return analytics.orders_without_items(m.raw.orders, m.raw.order_items)
 
 
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: rows, exact repeats and key values carried by several rows."""
     return analytics.duplicate_raw_rows(models(spark, source_dir).raw.by_table_name())
 
 
 def revenue_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and revenue per customer state and purchase month."""
     return analytics.revenue_by_state_month(models(spark, source_dir).fct_order_items)
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered lines, orders, revenue, freight, delivery days and late share."""
     return analytics.seller_performance(models(spark, source_dir).fct_order_items)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The k products with the highest delivered item revenue in each category (default 3)."""
     m = models(spark, source_dir)
     return analytics.top_products_per_category(m.fct_order_items, m.dim_products, k)
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered item revenue per category and month, with share and rank in the month."""
     m = models(spark, source_dir)
     return analytics.category_monthly_revenue(m.fct_order_items, m.dim_products)
 
 
 def rolling_revenue_3m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with a three-month rolling sum and month-over-month growth."""
     return analytics.rolling_revenue_3m(models(spark, source_dir).mart_monthly_revenue)
 
 
 def daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every calendar day with orders placed, delivered orders and delivered revenue."""
     m = models(spark, source_dir)
     return analytics.daily_order_volume(m.dim_date, m.raw.orders, m.fct_order_items)
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and revenue per purchase weekday, Sunday first."""
     return analytics.weekday_revenue(models(spark, source_dir).fct_order_items)
 
 
 def product_size_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines per product weight band with mean freight and price."""
     m = models(spark, source_dir)
     return analytics.product_size_freight(m.fct_order_items, m.dim_products)
 
 
 def freight_ratio_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state: delivered item revenue, freight, and freight as a share of revenue."""
     return analytics.freight_ratio_by_state(models(spark, source_dir).fct_order_items)
 
 
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: delivered orders and an estimate of distinct people."""
     return analytics.approx_unique_customers_by_month(models(spark, source_dir).fct_order_items)
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state: approximate median and 90th percentile of delivery days."""
     return analytics.approx_delivery_days_quantiles(models(spark, source_dir).fct_order_items)
 
 
 def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers holding more than 1% of all order lines, with their line counts."""
     return analytics.approx_top_sellers(models(spark, source_dir).raw.order_items)
 
 
@@ -351,6 +383,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a streaming job's output and checkpoint, with the RocksDB state store."""
     from ordermart.streaming.sources import use_rocksdb_state
 
     configure(spark)
