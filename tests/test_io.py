@@ -164,3 +164,17 @@ def test_model_jobs_publish_their_objects(spark, sf001):
     assert spark.catalog.tableExists(f"{layout.marts}.mart_delivery_performance")
     assert view.count() == spark.table(f"{layout.staging}.stg_payments").count()
     assert table.count() == spark.table(f"{layout.marts}.mart_delivery_performance").count()
+
+
+def test_table_volume_through_the_catalog(spark, scratch):
+    from ordermart.operators import quality
+
+    raw = raw_tables(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS vol LOCATION '{scratch}/vol.db'")
+    raw.orders.write.mode("overwrite").saveAsTable("vol.raw_orders")
+    raw.payments.limit(0).write.mode("overwrite").saveAsTable("vol.raw_payments")
+    floors = {"raw_orders": 5, "raw_payments": 0, "raw_products": 0}
+    got = {r.table_name: r for r in quality.dq_table_volume(spark, quality.catalog_locator(spark, "vol"), floors).collect()}
+    assert (got["raw_orders"].n_rows, got["raw_orders"].passed) == (8, True)
+    assert (got["raw_payments"].n_rows, got["raw_payments"].passed) == (0, False)
+    assert (got["raw_products"].table_exists, got["raw_products"].n_rows, got["raw_products"].passed) == (False, None, False)

@@ -68,3 +68,16 @@ def test_marts_over_the_published_fact_skip_the_order_shuffle(spark, sf001, scra
         # One exchange only: the small final shuffle on the month or state.
         assert len(re.findall(r"[+:]- Exchange", text)) == 1, text
         assert "Bucketed: true" in text
+
+
+def test_windowed_reports_never_gather_into_one_partition(spark, sf001):
+    from ordermart.operators import analytics
+
+    m = jobs.models(spark, sf001)
+    for df in (
+        analytics.top_products_per_category(m.fct_order_items, m.dim_products),
+        analytics.category_monthly_revenue(m.fct_order_items, m.dim_products),
+        analytics.rolling_revenue_3m(m.mart_monthly_revenue),
+    ):
+        text = plan(df)
+        assert "SinglePartition" not in text, text
