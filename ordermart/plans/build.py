@@ -26,6 +26,7 @@ from ordermart.operators import kpis, quality
 from ordermart.plans.models import MART_MODELS, STAGING_MODELS, Models
 from ordermart.sources import catalog
 from ordermart.schemas import RAW_TABLES
+from ordermart.session import checkpoint_root
 from ordermart.sources.raw import RawTables, raw_from_catalog
 
 log = logging.getLogger(__name__)
@@ -160,7 +161,10 @@ def checked_build(spark: SparkSession, raw: RawTables, layout: WarehouseLayout)
     staged = stage(spark, raw, layout)
     staging_rows = quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}).collect()
     if any(r.status == "error" for r in staging_rows):
-        marts_models = staged
+        # Nothing is published; the fact feeds four checked models, so it is
+        # materialised once in the shared checkpoint folder instead of joined four times.
+        checkpoint_root(spark)
+        marts_models = staged.replace("fct_order_items", staged.fct_order_items.checkpoint(eager=True))
     else:
         marts_models = publish_marts(spark, staged, layout)
     staging_result = spark.createDataFrame(staging_rows, quality.SUITE_SCHEMA)
