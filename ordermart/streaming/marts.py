@@ -139,7 +139,11 @@ class IncrementalMart:
         )
         affected = checkpoint(self.spark, affected)
         fact_after = self.fact(after)
-        fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
+        values = self._few_keys(affected)
+        if values is not None:
+            fresh = self.mart(fact_after.where(self._key_filter(values)))
+        else:
+            fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
         old = self.stored()
         if old is None:
             merged = fresh
@@ -148,6 +152,24 @@ class IncrementalMart:
         merged = checkpoint(self.spark, merged)
         merged.write.mode("overwrite").parquet(self.mart_path)
 
+    # Mart keys are months or states, so a batch touches few; past this many the
+    # keys stay a DataFrame and are matched with a semi join instead of literals.
+    MAX_KEY_LITERALS = 1000
+
+    def _few_keys(self, affected: DataFrame) -> list | None:
+        """The affected values of a single-column key, or None when there are too many to inline."""
+        if len(self.keys) != 1:
+            return None
+        values = [r[0] for r in affected.limit(self.MAX_KEY_LITERALS + 1).collect()]
+        return values if len(values) <= self.MAX_KEY_LITERALS else None
+
+    def _key_filter(self, values: list):
+        """The affected keys as a literal predicate, which Catalyst pushes below the fact's joins."""
+        col = F.col(self.keys[0])
+        present = [v for v in values if v is not None]
+        cond = col.isin(present) if present else F.lit(False)
+        return cond | col.isNull() if len(present) < len(values) else cond
+
     def _key_match(self, left: DataFrame, right: DataFrame):
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
 
