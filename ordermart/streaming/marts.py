@@ -9,8 +9,9 @@ micro-batch.  For each micro-batch the writer
 2. finds the orders the batch touches (by order id, or through a customer id)
    and the mart keys those orders map to before and after the batch;
 3. recomputes the mart rows of exactly those keys from everything landed so far
-   (the key predicate is pushed towards the scans by Catalyst), and replaces
-   them in the stored mart; rows of other keys are kept as they were.
+   (when the keys are few they become a literal predicate that Catalyst pushes
+   below the fact's joins), and replaces them in the stored mart; rows of other
+   keys are kept as they were.
 
 Because every step is a deterministic function of the landed data, a restart
 that replays a batch neither loses nor double-counts rows, and once all input
