@@ -84,3 +84,28 @@ def test_late_rows_are_flagged_behind_the_watermark(spark, scratch):
     assert [r.order_id for r in flagged.where("is_late").collect()] == ["o9"]
     assert report.agg(F.sum("n_rows")).first()[0] == 9
     assert report.agg(F.sum("n_late_rows")).first()[0] == 1
+
+
+def test_watermark_report_is_the_same_across_a_restart(spark, scratch):
+    from golden import ORDERS, _orders
+    from ordermart.schemas import raw_schema
+
+    late = ("o9", "c9", "created", "2018-01-10 10:00:00", None, None, None, None)
+    batches = [ORDERS[:3], ORDERS[3:6], ORDERS[6:] + [late]]
+
+    def write(src, rows):
+        spark.createDataFrame(_orders(rows), raw_schema("raw_orders")).coalesce(1).write.mode("append").parquet(src)
+
+    def report(src, root):
+        stream = raw_stream(spark, src, "raw_orders", files_per_trigger=1)
+        return sorted(map(tuple, sorders.late_arrivals(spark, stream, f"{root}/out", f"{root}/cp").collect()))
+
+    once, twice = f"{scratch}/once", f"{scratch}/twice"
+    for rows in batches:
+        write(once, rows)
+    whole = report(once, f"{scratch}/r1")
+    for rows in batches[:2]:
+        write(twice, rows)
+    report(twice, f"{scratch}/r2")
+    write(twice, batches[2])
+    assert report(twice, f"{scratch}/r2") == whole
