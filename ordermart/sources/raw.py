@@ -24,7 +24,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     infer one; columns an extract lacks read as NULL.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    return conform(spark.read.schema(raw_schema(table)).parquet(path), table)
+    return spark.read.schema(raw_schema(table)).parquet(path)
 
 
 class RawTables:
