@@ -87,20 +87,28 @@ STAGING_INPUTS = {
 }
 
 
-def stage(spark: SparkSession, raw: RawTables, layout: WarehouseLayout, views: list[str] | None = None) -> Models:
+def stage(
+    spark: SparkSession,
+    raw: RawTables | None,
+    layout: WarehouseLayout,
+    views: list[str] | None = None,
+) -> Models:
     """Replace the raw tables the ``views`` read (all five by default) and create or replace those views.
 
-    Returns the model graph reading staging from the published views.
+    With ``raw`` None the raw tables are taken as already loaded in the raw
+    schema (by ``sources.csv.raw_layer_load``).  Returns the model graph reading
+    staging from the published views.
     """
     views = STAGING_MODELS if views is None else views
     layout.create(spark)
     logical = list(dict.fromkeys(t for v in views for t in STAGING_INPUTS[v]))
-    _in_parallel(
-        [
-            lambda name=name: catalog.publish_table(getattr(raw, name), f"{layout.raw}.{RAW_TABLES[name]}")
-            for name in logical
-        ]
-    )
+    if raw is not None:
+        _in_parallel(
+            [
+                lambda name=name: catalog.publish_table(getattr(raw, name), f"{layout.raw}.{RAW_TABLES[name]}")
+                for name in logical
+            ]
+        )
     for view in views:
         catalog.publish_staging_view(spark, view, layout.raw, layout.staging)
     return Models(
@@ -137,12 +145,15 @@ def publish_marts(spark: SparkSession, staged: Models, layout: WarehouseLayout)
 
 def publish_models(
     spark: SparkSession,
-    raw: RawTables,
+    raw: RawTables | None,
     layout: WarehouseLayout,
     check_staging: bool = True,
     check_marts: bool = True,
 ) -> Models:
-    """Build and publish the warehouse; returns the model graph read from the published objects."""
+    """Build and publish the warehouse; returns the model graph read from the published objects.
+
+    ``raw`` None builds from the raw tables already in the layout's raw schema.
+    """
     staged = stage(spark, raw, layout)
     if check_staging:
         gate(quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}), "staging")
@@ -183,8 +194,11 @@ def published_objects(spark: SparkSession, layout: WarehouseLayout) -> DataFrame
     )
 
 
-def warehouse_build(spark: SparkSession, raw: RawTables, layout: WarehouseLayout) -> DataFrame:
-    """Full rebuild with the quality gate; returns ``(object_name, layer, kind, n_rows)`` per object."""
+def warehouse_build(spark: SparkSession, raw: RawTables | None, layout: WarehouseLayout) -> DataFrame:
+    """Full rebuild with the quality gate; returns ``(object_name, layer, kind, n_rows)`` per object.
+
+    ``raw`` None builds from the raw tables already loaded in the raw schema.
+    """
     publish_models(spark, raw, layout)
     return published_objects(spark, layout)
 

@@ -178,3 +178,21 @@ def test_table_volume_through_the_catalog(spark, scratch):
     assert (got["raw_orders"].n_rows, got["raw_orders"].passed) == (8, True)
     assert (got["raw_payments"].n_rows, got["raw_payments"].passed) == (0, False)
     assert (got["raw_products"].table_exists, got["raw_products"].n_rows, got["raw_products"].passed) == (False, None, False)
+
+
+def test_build_from_loaded_raw_tables(spark, scratch):
+    raw = raw_tables(spark)
+    manifest = {}
+    for logical in ["orders", "order_items", "customers", "products", "payments", "category_translation"]:
+        path = f"{scratch}/csv/{logical}"
+        getattr(raw, logical).write.options(
+            header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        ).csv(path)
+        manifest[logical] = path
+    layout = build.WarehouseLayout(location=scratch, raw="raw_l", staging="staging_l", marts="marts_l")
+    csv.raw_layer_load(spark, manifest, database=layout.raw, location=layout.location)
+    report = {r.object_name: r.n_rows for r in build.warehouse_build(spark, None, layout).collect()}
+    assert report["fct_order_items"] == 9 and report["mart_monthly_revenue"] == 2
+    assert sorted(map(tuple, spark.table("marts_l.mart_category_performance").collect())) == sorted(
+        map(tuple, Models(raw).mart_category_performance.collect())
+    )
