@@ -180,12 +180,22 @@ def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     )
 
 
-def category_monthly_history(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Delivered item revenue per category and month, with a month index for trend fitting."""
+def category_monthly_history(fct: DataFrame, dim_products: DataFrame, settle_days: int = 30) -> DataFrame:
+    """Delivered item revenue per category and settled month, with a month index for trend fitting.
+
+    A month is settled when it ended at least ``settle_days`` before the latest
+    purchase in the data: orders of more recent months are mostly still on their
+    way, so their delivered revenue is not yet final and would bias the trend.
+    """
     rows = with_category(delivered(fct).select("product_id", "order_month", "item_price"), dim_products)
     per = rows.groupBy("category", "order_month").agg(F.sum("item_price").cast("double").alias("revenue"))
-    return per.withColumn(
-        "month_index", (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double")
+    latest = fct.agg(F.max(F.col("order_purchase_ts").cast("date")).alias("_latest"))
+    settled = F.date_add(F.add_months("order_month", 1), settle_days) <= F.col("_latest")
+    return (
+        per.crossJoin(latest)
+        .where(settled)
+        .drop("_latest")
+        .withColumn("month_index", (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double"))
     )
 
 

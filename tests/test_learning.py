@@ -40,3 +40,12 @@ def test_forecast_backtest_runs_on_the_tables(spark, sf01):
     m = jobs.models(spark, sf01)
     errors = learning.forecast_backtest(m.fct_order_items, m.dim_products).collect()
     assert errors and all(r.abs_error >= 0 for r in errors)
+
+
+def test_forecast_trains_on_settled_months_only(spark, sf01):
+    m = jobs.models(spark, sf01)
+    history = learning.category_monthly_history(m.fct_order_items, m.dim_products, settle_days=30)
+    latest = m.fct_order_items.agg(F.max("order_purchase_ts")).first()[0].date()
+    last = history.agg(F.max("order_month")).first()[0]
+    month_after = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    assert month_after + dt.timedelta(days=30) <= latest
