@@ -109,3 +109,23 @@ def test_watermark_report_is_the_same_across_a_restart(spark, scratch):
     report(twice, f"{scratch}/r2")
     write(twice, batches[2])
     assert report(twice, f"{scratch}/r2") == whole
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
+    from golden import raw_tables
+
+    raw = raw_tables(spark)
+    batch = smarts.envelope(
+        {
+            "orders": raw.orders,
+            "order_items": raw.order_items,
+            "customers": raw.customers,
+            "payments": raw.payments,
+        }
+    )
+    mart = smarts.monthly_revenue_mart(spark, f"{scratch}/replay")
+    mart.process(batch, 0)
+    first = multiset(mart.stored())
+    # Spark replays the last uncommitted batch after a failure, with the same id.
+    mart.process(batch, 0)
+    assert multiset(mart.stored()) == first == multiset(Models(raw).mart_monthly_revenue)
