@@ -3,10 +3,11 @@
 Each generic check returns a DataFrame of violations (no rows means the check
 passes) or, for table-level checks, one row per checked object with a
 ``passed`` flag.  ``dq_suite`` evaluates the warehouse's declared checks in as
-few passes as possible: all row-level checks of a table (not-null, accepted
-values, non-negative, required-when) fuse into one aggregation over that table,
-and each uniqueness check is one grouping on its key with map-side partial
-counts, so a hot key never travels as raw rows.
+few passes as possible: all row-level checks of a table (not-null,
+non-negative, required-when) fuse into one aggregation over that table,
+and each uniqueness or accepted-values check is one grouping (of the key, or of
+the few offending values) with map-side partial counts, so a hot key never
+travels as raw rows and no table is expanded for a distinct count.
 """
 
 from __future__ import annotations
@@ -318,9 +319,6 @@ def _row_check_failure(check: Check) -> Column:
     """Aggregate expression counting a row-level check's failures in one pass over its table."""
     if check.check == "not_null":
         return F.count_if(F.col(check.column).isNull())
-    if check.check == "accepted_values":
-        c = F.col(check.column)
-        return F.countDistinct(F.when(c.isNotNull() & ~c.isin(ORDER_STATUSES), c))
     if check.check == "no_negative_prices":
         return F.count_if(_any_negative(["item_price", "freight_value"]))
     if check.check == "delivered_has_delivery_date":
@@ -363,15 +361,20 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     checks = [c for c in (DECLARED_CHECKS if checks is None else checks) if c.table in tables]
     index = {c: i for i, c in enumerate(checks)}
     parts: list[DataFrame] = []
+    grouped = {"unique", "accepted_values"}
     for table in dict.fromkeys(c.table for c in checks):
         df = tables[table]
-        row_checks = [c for c in checks if c.table == table and c.check != "unique"]
+        row_checks = [c for c in checks if c.table == table and c.check not in grouped]
         if row_checks:
             cols = [f"_f{i}" for i in range(len(row_checks))]
             agg = df.agg(*[_row_check_failure(c).alias(n) for c, n in zip(row_checks, cols)])
             parts.append(_result_rows(agg, row_checks, cols, index))
-        for c in [c for c in checks if c.table == table and c.check == "unique"]:
-            agg = dq_unique(df, c.column).agg(F.count(F.lit(1)).alias("_f"))
+        # Distinct offending values: filter or group first, so only offenders are counted.
+        for c in [c for c in checks if c.table == table and c.check in grouped]:
+            offenders = (
+                dq_unique(df, c.column) if c.check == "unique" else dq_accepted_values(df, c.column, ORDER_STATUSES)
+            )
+            agg = offenders.agg(F.count(F.lit(1)).alias("_f"))
             parts.append(_result_rows(agg, [c], ["_f"], index))
     result = reduce(DataFrame.unionByName, parts).orderBy("_position")
     return result.select([F.col(f.name) for f in SUITE_SCHEMA.fields])
