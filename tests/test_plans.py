@@ -81,3 +81,18 @@ def test_windowed_reports_never_gather_into_one_partition(spark, sf001):
     ):
         text = plan(df)
         assert "SinglePartition" not in text, text
+
+
+def test_distinct_counts_never_expand_the_input(spark, sf001):
+    from ordermart.operators import analytics, quality
+    from ordermart.plans.models import ALL_MODELS
+
+    m = jobs.models(spark, sf001)
+    for df in (
+        m.mart_category_performance,
+        analytics.customer_order_history(m.fct_order_items),
+        analytics.seller_performance(m.fct_order_items),
+        analytics.revenue_by_state_month(m.fct_order_items),
+        quality.run_checks({n: m.get(n) for n in ALL_MODELS}),
+    ):
+        assert "Expand" not in plan(df)
