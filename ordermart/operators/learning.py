@@ -118,9 +118,13 @@ def train_late_delivery(fct: DataFrame):
 
 
 def late_delivery_scores(fct: DataFrame) -> DataFrame:
-    """Late-delivery risk of open orders (not yet delivered) from a model trained on delivered ones."""
-    model, _ = train_late_delivery(fct)
+    """Late-delivery risk of open orders (not yet delivered) from a model trained on all delivered ones.
+
+    Scoring fits on every labelled order; ``late_delivery_evaluation`` measures
+    the same pipeline on a time split.
+    """
     features = order_features(fct)
+    model = late_delivery_pipeline().fit(features.where("is_labelled"))
     open_orders = features.where(F.col("order_status").isin(OPEN_STATUSES))
     scored = model.transform(open_orders)
     p = vector_to_array("probability")[1]
