@@ -30,10 +30,9 @@ def models(spark: SparkSession, source_dir: str) -> Models:
 
 
 def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Load the raw tables a staging view reads, publish the view, and read it."""
+    """Publish a staging view over the extract files (no copy) and read it."""
     configure(spark)
-    staged = build.stage(spark, read_raw(spark, source_dir), warehouse_layout(spark), [name])
-    return staged.get(name)
+    return build.publish_file_views(spark, source_dir, warehouse_layout(spark), [name]).get(name)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -151,8 +151,9 @@ def _checked_cents(column: str) -> str:
     )
 
 
-# Spark SQL of the staging models as catalog views over the raw tables in schema
-# ``{raw}``; the same definitions as the DataFrame functions above.
+# Spark SQL of the staging models as catalog views; ``{raw_orders}`` and the like
+# stand for the raw tables (catalog tables, or files read with parquet.`path`).
+# The same definitions as the DataFrame functions above.
 STAGING_VIEW_SQL = {
     "stg_orders": """
 SELECT order_id, customer_id, order_status,
@@ -161,23 +162,23 @@ SELECT order_id, customer_id, order_status,
        CAST(order_delivered_carrier_date AS TIMESTAMP_NTZ) AS order_delivered_carrier_ts,
        CAST(order_delivered_customer_date AS TIMESTAMP_NTZ) AS order_delivered_customer_ts,
        CAST(order_estimated_delivery_date AS TIMESTAMP_NTZ) AS order_estimated_delivery_ts
-FROM {raw}.raw_orders""",
+FROM {raw_orders}""",
     "stg_order_items": f"""
 SELECT order_id, CAST(order_item_id AS BIGINT) AS order_item_id, product_id, seller_id,
        CAST(shipping_limit_date AS TIMESTAMP_NTZ) AS shipping_limit_ts,
        {_checked_cents("price")} AS item_price,
        {_checked_cents("freight_value")} AS freight_value
-FROM {{raw}}.raw_order_items""",
+FROM {{raw_order_items}}""",
     "stg_customers": """
 SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
        upper(customer_state) AS customer_state
-FROM {raw}.raw_customers""",
+FROM {raw_customers}""",
     "stg_products": """
 SELECT p.product_id, p.product_category_name,
        coalesce(t.product_category_name_english, p.product_category_name, 'unknown') AS category_english,
        p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
-FROM {raw}.raw_products p
-LEFT JOIN {raw}.raw_category_translation t ON p.product_category_name = t.product_category_name""",
+FROM {raw_products} p
+LEFT JOIN {raw_category_translation} t ON p.product_category_name = t.product_category_name""",
     "stg_payments": f"""
 SELECT order_id,
        CAST(sum({_checked_cents("payment_value")}) AS DECIMAL(20,2)) AS total_payment_value,
@@ -186,6 +187,6 @@ SELECT order_id,
        min(CASE WHEN payment_type IS NOT NULL AND payment_value IS NOT NULL
                 THEN named_struct('k0', -{_checked_cents("payment_value")}, 'k1', payment_type, 'v', payment_type)
            END).v AS primary_payment_type
-FROM {{raw}}.raw_payments
+FROM {{raw_payments}}
 GROUP BY order_id""",
 }

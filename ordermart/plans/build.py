@@ -27,7 +27,7 @@ from ordermart.plans.models import MART_MODELS, STAGING_MODELS, Models
 from ordermart.sources import catalog
 from ordermart.schemas import RAW_TABLES
 from ordermart.session import checkpoint_root
-from ordermart.sources.raw import RawTables, raw_from_catalog
+from ordermart.sources.raw import RawTables, raw_from_catalog, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -110,13 +110,24 @@ def stage(
             ]
         )
     for view in views:
-        catalog.publish_staging_view(spark, view, layout.raw, layout.staging)
+        catalog.publish_staging_view(spark, view, catalog.catalog_sources(layout.raw), layout.staging)
     return Models(
         raw_from_catalog(spark, layout.raw),
         {name: spark.table(f"{layout.staging}.{name}") for name in views},
     )
 
 
+def publish_file_views(spark: SparkSession, source_dir: str, layout: WarehouseLayout, views: list[str]) -> Models:
+    """Create or replace staging views that read the extract files of ``source_dir`` in place.
+
+    No raw data is copied: each view is a query over ``<source_dir>/<raw table>.parquet``.
+    """
+    layout.create(spark)
+    for view in views:
+        catalog.publish_staging_view(spark, view, catalog.file_sources(source_dir), layout.staging)
+    return Models(read_raw(spark, source_dir), {name: spark.table(f"{layout.staging}.{name}") for name in views})
+
+
 def publish_model(spark: SparkSession, models: Models, name: str, layout: WarehouseLayout) -> DataFrame:
     """Write one dimension, fact or mart as table ``<marts>.<name>`` in overwrite mode and read it back.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.staging import STAGING_VIEW_SQL
+from ordermart.schemas import RAW_TABLES
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -20,9 +21,20 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
 
 
-def publish_staging_view(spark: SparkSession, name: str, raw_database: str = "raw", database: str = "staging") -> None:
-    """Create or replace staging view ``<database>.<name>`` over the raw tables in ``raw_database``."""
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {STAGING_VIEW_SQL[name].format(raw=raw_database)}")
+def catalog_sources(raw_database: str) -> dict[str, str]:
+    """SQL references to the raw tables of a catalog schema."""
+    return {table: f"{raw_database}.{table}" for table in RAW_TABLES.values()}
+
+
+def file_sources(folder: str) -> dict[str, str]:
+    """SQL references to raw extracts stored as ``<folder>/<table>.parquet`` files, read in place."""
+    root = folder.rstrip("/").replace("`", "``")
+    return {table: f"parquet.`{root}/{table}.parquet`" for table in RAW_TABLES.values()}
+
+
+def publish_staging_view(spark: SparkSession, name: str, sources: dict[str, str], database: str = "staging") -> None:
+    """Create or replace staging view ``<database>.<name>`` over the raw tables named in ``sources``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {STAGING_VIEW_SQL[name].format(**sources)}")
 
 
 def publish_table(df: DataFrame, name: str) -> None:
