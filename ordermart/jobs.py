@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import analytics, kpis, learning, quality
 from ordermart.plans import build
-from ordermart.plans.models import Models
+from ordermart.plans.models import STAGING_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import checkpoint_root, configure, scratch_path
 from ordermart.sources.raw import read_raw
@@ -197,7 +197,9 @@ def dq_table_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 34 declared checks: staging first; marts are published only when no staging check errs."""
     configure(spark)
-    return build.checked_build(spark, read_raw(spark, source_dir), warehouse_layout(spark))
+    layout = warehouse_layout(spark)
+    staged = build.publish_file_views(spark, source_dir, layout, STAGING_MODELS)
+    return build.checks_then_marts(spark, staged, layout)
 
 
 # Further analyses

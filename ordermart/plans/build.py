@@ -175,12 +175,16 @@ def publish_models(
 
 
 def checked_build(spark: SparkSession, raw: RawTables, layout: WarehouseLayout) -> DataFrame:
+    """All 34 checks in build order over raw tables loaded into the layout; see ``checks_then_marts``."""
+    return checks_then_marts(spark, stage(spark, raw, layout), layout)
+
+
+def checks_then_marts(spark: SparkSession, staged: Models, layout: WarehouseLayout) -> DataFrame:
     """All 34 checks, in build order: staging checks first; marts are published only if none errs.
 
     When a staging check fails with ``error`` the marts-layer checks still run,
     over models computed in place, but nothing is written to the marts schema.
     """
-    staged = stage(spark, raw, layout)
     staging_rows = quality.run_checks({n: staged.get(n) for n in STAGING_MODELS}).collect()
     if any(r.status == "error" for r in staging_rows):
         # Nothing is published; the fact feeds four checked models, so it is
