@@ -104,7 +104,7 @@ def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def headline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten headline KPIs from the marts (revenue, orders, order value, top category, weighted delivery figures, counts)."""
+    """Ten headline KPIs: revenue, orders, order value, top category, weighted delivery figures, counts."""
     return models(spark, source_dir).headline_metrics
 
 
