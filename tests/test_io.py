@@ -196,3 +196,14 @@ def test_build_from_loaded_raw_tables(spark, scratch):
     assert sorted(map(tuple, spark.table("marts_l.mart_category_performance").collect())) == sorted(
         map(tuple, Models(raw).mart_category_performance.collect())
     )
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001, scratch):
+    from ordermart import jobs
+    from ordermart.__main__ import job_names, main
+
+    assert {"mart_monthly_revenue", "dq_suite", "streaming_order_dedup"} <= set(job_names())
+    assert main(["monthly_trend", sf001, "--out", f"{scratch}/trend"]) == 0
+    written = spark.read.parquet(f"{scratch}/trend")
+    assert written.columns == ["order_month", "total_revenue", "n_orders", "avg_order_value"]
+    assert written.count() == jobs.monthly_trend(spark, sf001).count()
