@@ -20,6 +20,7 @@ from ordermart import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the job functions that take (spark, source_dir)."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
@@ -29,6 +30,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job, then write or print its result."""
     parser = argparse.ArgumentParser(prog="ordermart", description="Run an ordermart job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("source_dir", help="folder holding raw_<name>.parquet extracts")

@@ -105,4 +105,5 @@ def raw_schema(table: str) -> T.StructType:
 
 
 def raw_columns(table: str) -> list[str]:
+    """Declared column names of a raw table, in order."""
     return [name for name, _ in RAW_COLUMNS[table]]

@@ -55,6 +55,7 @@ class RawTables:
     category_translation = property(lambda self: self._get("category_translation"))
 
     def by_table_name(self) -> dict[str, DataFrame]:
+        """The six tables keyed by raw table name (``raw_orders`` ...)."""
         return {table: getattr(self, logical) for logical, table in RAW_TABLES.items()}
 
 

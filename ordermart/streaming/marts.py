@@ -74,6 +74,7 @@ class IncrementalMart:
         return f"{self.root}/landing/{RAW_TABLES[logical]}"
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows of each raw table into its own ``batch_id`` partition (replay-safe)."""
         for logical in STREAM_TABLES:
             rows = batch.where(F.col("source") == logical).select(f"{logical}.*")
             (
@@ -85,6 +86,7 @@ class IncrementalMart:
             )
 
     def landed(self, before_batch: int | None = None) -> dict[str, DataFrame]:
+        """Every landed raw row (optionally only batches before ``before_batch``), with declared columns."""
         out = {}
         for logical in STREAM_TABLES:
             table = RAW_TABLES[logical]
@@ -99,6 +101,7 @@ class IncrementalMart:
 
     @staticmethod
     def fact(raw: dict[str, DataFrame]) -> DataFrame:
+        """The item fact over the given raw tables."""
         return star.fct_order_items(
             staging.stg_order_items(raw["order_items"]),
             staging.stg_orders(raw["orders"]),
@@ -107,12 +110,14 @@ class IncrementalMart:
         )
 
     def stored(self) -> DataFrame | None:
+        """The mart as last written, or None before the first batch."""
         try:
             return self.spark.read.parquet(self.mart_path)
         except Exception:
             return None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` body: land the batch, then recompute the mart rows of the keys it affects."""
         self.land(batch, batch_id)
         after = self.landed()
         before = self.landed(before_batch=batch_id)
