@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import packing, token_counts, token_files
-from ordermart.llm.frames import documents
+from ordermart.llm import contamination, fingerprints, languages, packing, quality, token_counts, token_files
+from ordermart.llm.frames import documents, text_sha256
 from ordermart.llm.tokens import tokenizer_path
 from ordermart.session import scratch_path
 
@@ -18,6 +18,11 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
 
+def fold(parts: int) -> F.Column:
+    """A document's fold, fixed by its id alone, to keep training and held-out rows apart."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = token_counts.count_tokens(documents(spark, source_dir), tokenizer_path(TOKENIZER))
@@ -37,3 +42,51 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document also stand in a benchmark item, and in which items."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    found = contamination.find_contamination(documents(spark, source_dir), benchmark)
+    n_hit = contamination.covered_words(F.col("spans"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        text_sha256(F.concat_ws(",", "items")).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with how alike they are."""
+    found = fingerprints.compare_with_edits(documents(spark, source_dir))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        text_sha256("edited").alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside fold 2 of 4."""
+    docs = documents(spark, source_dir)
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "entropy", "unlike"
+    )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labels outside fold 0 of 5."""
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    scored = quality.score_quality(documents(spark, source_dir), labels, ~held_out)
+    predicted = (F.col("score") >= quality.ACCEPT_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -170,7 +170,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class SortedHashes:
-    """Sorted distinct hashes with an index by their upper bits, searched for many values at once."""
+    """Sorted distinct hashes with an index by their upper bits, searched for many values at once.
+
+    Fast only for well-mixed hashes, which share few upper bits.
+    """
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
