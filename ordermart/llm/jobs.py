@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import contamination, fingerprints, languages, packing, quality, token_counts, token_files
+from ordermart.llm import contamination, fingerprints, languages, packing, passages, quality, substrings, token_counts, token_files
 from ordermart.llm.frames import documents, text_sha256
 from ordermart.llm.tokens import tokenizer_path
 from ordermart.session import scratch_path
@@ -90,3 +90,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = quality.score_quality(documents(spark, source_dir), labels, ~held_out)
     predicted = (F.col("score") >= quality.ACCEPT_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document remains without passages that occur more than once."""
+    found = passages.remove_repeated_passages(documents(spark, source_dir))
+    return found.select("doc_id", "n_words", "n_removed", text_sha256("kept").alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes of every document remain without strings that occur more than once."""
+    found = substrings.remove_repeated_substrings(documents(spark, source_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

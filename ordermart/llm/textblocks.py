@@ -194,7 +194,5 @@ class SortedHashes:
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """True at every position of ``0..size`` inside one of the spans."""
-    change = np.zeros(size + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
+    change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(change[:-1]) > 0
