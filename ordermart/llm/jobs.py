@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import contamination, fingerprints, languages, packing, passages, quality, substrings, token_counts, token_files
+from ordermart.llm import contamination, fingerprints, languages, near_duplicates, packing, passages, quality, substrings, token_counts, token_files
 from ordermart.llm.frames import documents, text_sha256
 from ordermart.llm.tokens import tokenizer_path
 from ordermart.session import scratch_path
@@ -102,3 +102,8 @@ def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many bytes of every document remain without strings that occur more than once."""
     found = substrings.remove_repeated_substrings(documents(spark, source_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the group of alike documents that it belongs to."""
+    return near_duplicates.near_duplicate_groups(documents(spark, source_dir))
