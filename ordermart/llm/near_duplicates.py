@@ -184,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame, chunk_sets: int = CHUNK_SETS) -> Data
     placed = partitions.join(sized, "component").select(
         F.col("id").alias("doc_id"), F.col("component").alias("part"), F.ceil(F.col("size") / chunk_sets).alias("chunks")
     )
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id"])
+    # Both sides grow with the corpus, so neither is broadcast even where one happens to be small.
+    texts = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     rows = stored(texts.withColumnRenamed("doc_id", "id"), "similar-texts").withColumn("component", F.col("id"))
 
     def chunk(salt: int) -> F.Column:
