@@ -24,12 +24,12 @@ STORED_BYTES = 4 << 20
 _PACKETS = "bucket long, block long, packet binary"
 
 
-def store_blocks(docs: DataFrame) -> DataFrame:
-    """Write ``docs (doc_id, text)`` as blocks: ``block, size, doc_ids, ends, data``; null text is empty."""
+def store_blocks(docs: DataFrame, size: int = STORED_BYTES) -> DataFrame:
+    """Write ``docs (doc_id, text)`` as blocks of about ``size`` bytes: ``block, size, doc_ids, ends, data``; null text is empty."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for block in tb.blocks(batch.column("text"), STORED_BYTES):
+            for block in tb.blocks(batch.column("text"), size):
                 n = len(block.starts)
                 ids = batch.column("doc_id").slice(block.first, n).cast(pa.int64())
                 yield {

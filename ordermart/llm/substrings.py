@@ -23,7 +23,9 @@ from ordermart.llm.tokens import ragged_take
 WINDOW = 200
 GRAM = 32
 ANCHOR_BUCKET_BYTES = 64 << 20
-PIECE_BUCKET_BYTES = 4 << 20
+PIECE_BUCKET_BYTES = 2 << 20
+# Every byte takes a dozen 8-byte numbers while a block is searched.
+STORED_BYTES = 2 << 20
 
 
 class _Pieces:
@@ -101,7 +103,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFra
     separate documents, so of exact copies of ``window`` bytes or more nothing stays.  Other columns
     are ignored.  ``window`` must exceed ``GRAM``.
     """
-    blocks = bs.store_blocks(docs)
+    blocks = bs.store_blocks(docs, STORED_BYTES)
     size = bs.total_size(blocks)
     anchor_buckets, piece_buckets = size // ANCHOR_BUCKET_BYTES + 1, size // PIECE_BUCKET_BYTES + 1
 

@@ -11,7 +11,6 @@ of any span by one subtraction, wherever the span lies in the block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -98,19 +97,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+# Powers of the base and of its inverse, grown to the longest sequence this process has hashed.
+_power_tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    forward, inverse = _power_table(1 << max(BLOCK_BYTES.bit_length(), int(n).bit_length()))
-    return forward[:n], inverse[:n]
+    if n > len(_power_tables[0]):
+        size = 1 << max(BLOCK_BYTES.bit_length(), int(n).bit_length())
+        for k, base in enumerate((_BASE, _INVERSE)):
+            powers = np.full(size, base, np.uint64)
+            powers[0] = 1
+            _power_tables[k] = np.multiply.accumulate(powers, out=powers)
+    return _power_tables[0][:n], _power_tables[1][:n]
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
