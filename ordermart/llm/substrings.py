@@ -42,7 +42,7 @@ class _Pieces:
         at = np.flatnonzero(new)
         self.first = starts[at]
         self.last = starts[np.append(at[1:], len(starts)) - 1] if len(at) else at
-        self.anchors = grams[owner[at]]
+        self.anchors = tb.mix(grams[owner[at]])  # minima are small numbers: spread them over all buckets
         self.window = window
 
     def keep(self, chosen: np.ndarray) -> None:
