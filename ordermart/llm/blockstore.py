@@ -107,6 +107,11 @@ def kept_answers(blocks: DataFrame, questions: Callable, name: str, answer: Call
     return stored(replies.groupBy("block").agg(ordered.alias(name)), name)
 
 
+def beside(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each block with its answers, null if it asked nothing.  Both grow with the corpus: neither is broadcast."""
+    return blocks.join(answers.hint("merge"), "block", "left")
+
+
 def read_answers(answers: pa.Scalar) -> np.ndarray:
     """The bits of all of a block's answers, one after the other."""
     found = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]) for a in answers.as_py() or []]

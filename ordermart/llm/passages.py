@@ -96,8 +96,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             }
 
     anchors = bs.kept_answers(blocks, send_anchors, "anchors")
-    with_anchors = blocks.join(anchors, "block", "left")
+    with_anchors = bs.beside(blocks, anchors)
     windows = bs.kept_answers(with_anchors, send_windows, "windows")
     return map_columns(
-        with_anchors.join(windows, "block", "left"), remove, "doc_id long, n_words long, n_removed long, kept string"
+        bs.beside(with_anchors, windows), remove, "doc_id long, n_words long, n_removed long, kept string"
     )

@@ -156,10 +156,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFra
             }
 
     anchors = bs.kept_answers(blocks, send_anchors, "anchors")
-    with_anchors = blocks.join(anchors, "block", "left")
+    with_anchors = bs.beside(blocks, anchors)
     pieces = bs.kept_answers(with_anchors, send_pieces, "pieces", lambda packets: _same_windows(packets, window))
     return map_columns(
-        with_anchors.join(pieces, "block", "left"),
+        bs.beside(with_anchors, pieces),
         remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
     )
