@@ -43,12 +43,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     found = passages.remove_repeated_passages(docs)
     cut = found.where("n_removed > 0 and doc_id is not null").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    text = F.coalesce("kept", "text")
+    kept = cut["kept"]
+    changed = {"text": F.coalesce(kept, docs["text"]), "n_chars": F.coalesce(F.length(kept), docs["n_chars"])}
     return (
         docs.join(cut, "doc_id", "left")
-        .where("kept is null or kept != ''")
-        .withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))})
-        .select(docs.columns)
+        .where(kept.isNull() | (kept != ""))
+        .select(*[changed.get(name, docs[name]).alias(name) for name in docs.columns])
     )
 
 
