@@ -177,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, chunk_sets: int = CHUNK_SETS) -> Data
     first = sets.groupBy("signature").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
     bands = first.select(F.col("first.doc_id").alias("id"), F.explode("first.keys").alias("key"))
     least = F.min("id").over(Window.partitionBy("key"))
-    near = bands.select("id", least.alias("least")).where("id != least").distinct()
+    near = stored(bands.select("id", least.alias("least")).where("id != least").distinct(), "same-band")
     partitions = components(near.select(F.col("id").alias("a"), F.col("least").alias("b")))
 
     sized = partitions.groupBy("component").agg(F.count("*").alias("size"))
