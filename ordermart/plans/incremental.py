@@ -1,13 +1,11 @@
 """Incremental maintenance: merge a new batch of raw rows into the stored fact, and upsert order extracts.
 
-Without a transactional table format, a merge is expressed with joins and a
-reliable checkpoint: the new contents are computed from the stored table and
-the batch, materialised with ``DataFrame.checkpoint`` (files in the shared
-checkpoint folder, so the lineage to the old files is cut and the job survives
-an executor loss), and then written over the stored table.  Re-applying a batch
-gives the same contents, because raw batches are stored in their own partition
-(``batch=<id>``) that a reload overwrites, and the merge recomputes the
-affected orders from all stored batches.
+Without a transactional table format, a merge is expressed with joins: the new
+contents are computed from the stored table and the batch, and written as a new
+version of the table (``sources.versions``).  A job stopped at any point leaves
+the last complete version in place, and running it again gives the same rows as
+an undisturbed run, because each raw batch is replaced as a whole and the merge
+recomputes the affected orders from all stored batches.
 """
 
 from __future__ import annotations
@@ -19,76 +17,62 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import staging, star
 from ordermart.schemas import RAW_TABLES, raw_schema
-from ordermart.session import checkpoint_root
-from ordermart.sources.raw import RawTables, conform
+from ordermart.sources.raw import RawTables
+from ordermart.sources.versions import VersionedTable, children
 
 FACT_TABLES = ["orders", "order_items", "customers", "payments"]
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
 class IncrementalFact:
     """The item fact kept current batch by batch under ``root``.
 
-    ``root/raw/<raw table>/batch=<id>`` holds each loaded batch of the four
-    raw tables the fact reads, and ``root/fact`` the fact itself.
+    ``root/raw/<raw table>/<batch id>`` holds each loaded batch of the four raw
+    tables the fact reads, and ``root/fact`` the fact itself, all as versioned
+    tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fact = VersionedTable(spark, f"{self.root}/fact")
 
-    def _raw_path(self, logical: str) -> str:
-        return f"{self.root}/raw/{RAW_TABLES[logical]}"
+    def _batch(self, logical: str, batch_id: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/raw/{RAW_TABLES[logical]}/{batch_id}")
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact"
+    def _read(self, logical: str, folders: list[str]) -> DataFrame:
+        schema = raw_schema(RAW_TABLES[logical])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def load_batch(self, batch_id: str, batch: RawTables) -> None:
-        """Store a batch's raw rows in its own partition, replacing an earlier load of the same batch."""
+        """Store a batch's raw rows, replacing an earlier load of the same batch, also by no rows."""
         for logical in FACT_TABLES:
-            df = getattr(batch, logical).withColumn("batch", F.lit(str(batch_id)))
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(self._raw_path(logical))
-            )
+            self._batch(logical, batch_id).replace(getattr(batch, logical))
 
     def stored_raw(self) -> dict[str, DataFrame]:
-        """All stored batches of each raw table, with the declared columns."""
+        """The current rows of all stored batches of each raw table."""
         out = {}
         for logical in FACT_TABLES:
-            table = RAW_TABLES[logical]
-            try:
-                df = self.spark.read.parquet(self._raw_path(logical))
-            except Exception:
-                df = self.spark.createDataFrame([], raw_schema(table))
-            out[logical] = conform(df, table)
+            batches = children(self.spark, f"{self.root}/raw/{RAW_TABLES[logical]}")
+            versions = [self._batch(logical, batch).versions()[-1:] for batch in batches]
+            out[logical] = self._read(logical, sum(versions, []))
         return out
 
-    def stored_fact(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.fact_path)
-        except Exception:
-            return None
-
     def merge(self, batch_id: str) -> DataFrame:
-        """Replace every fact row of an order touched by ``batch_id`` with rows computed from all batches."""
+        """Replace every fact row of an order touched by ``batch_id`` with rows computed from all batches.
+
+        Orders that only an earlier load of the batch held are touched too.
+        """
         raw = self.stored_raw()
-        this = {k: v for k, v in self._batch_frames(batch_id).items()}
-        touched_customers = this["customers"].select("customer_id").distinct()
+        loads = {logical: self._read(logical, self._batch(logical, batch_id).versions()) for logical in FACT_TABLES}
+        touched_customers = loads["customers"].select("customer_id").distinct()
         affected = reduce(
             DataFrame.union,
             [
-                this["orders"].select("order_id"),
-                this["order_items"].select("order_id"),
-                this["payments"].select("order_id"),
+                loads["orders"].select("order_id"),
+                loads["order_items"].select("order_id"),
+                loads["payments"].select("order_id"),
                 raw["orders"].join(touched_customers, "customer_id", "left_semi").select("order_id"),
             ],
         ).where(F.col("order_id").isNotNull()).distinct()
@@ -103,23 +87,11 @@ class IncrementalFact:
             staging.stg_payments(payments),
             staging.stg_customers(customers),
         )
-        stored = self.stored_fact()
+        stored = self.fact.read()
         if stored is None:
-            merged = recomputed
-        else:
-            kept = stored.join(affected, "order_id", "left_anti").select(*star.FCT_COLUMNS)
-            merged = kept.unionByName(recomputed)
-        merged = _materialize(self.spark, merged)
-        merged.write.mode("overwrite").parquet(self.fact_path)
-        return self.spark.read.parquet(self.fact_path)
-
-    def _batch_frames(self, batch_id: str) -> dict[str, DataFrame]:
-        out = {}
-        for logical in FACT_TABLES:
-            table = RAW_TABLES[logical]
-            df = self.spark.read.parquet(self._raw_path(logical)).where(F.col("batch") == F.lit(str(batch_id)))
-            out[logical] = conform(df, table)
-        return out
+            return self.fact.replace(recomputed)
+        kept = stored.join(affected, "order_id", "left_anti").select(*star.FCT_COLUMNS)
+        return self.fact.replace(kept.unionByName(recomputed))
 
     def apply(self, batch_id: str, batch: RawTables) -> DataFrame:
         """Load a batch and merge it; applying the same batch again leaves the fact unchanged."""
@@ -127,17 +99,16 @@ class IncrementalFact:
         return self.merge(batch_id)
 
 
-def upsert_by_key(spark: SparkSession, stored_path: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``stored_path`` by ``key``; the update wins.
+def upsert_by_key(table: VersionedTable, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Upsert ``updates`` into ``table`` by ``key``; the update wins.
 
     Rows with equal keys are copies within each side, so each side collapses to
-    one row per key (a grouped de-duplication with partial aggregation).  The
-    merged contents are checkpointed before they replace the stored files.
-    Applying the same updates again gives the same table.
+    one row per key (a grouped de-duplication with partial aggregation).
+    Applying the same updates again gives the same table, also after a stop.
     """
-    stored = spark.read.parquet(stored_path)
+    stored = table.read()
+    if stored is None:
+        return table.replace(updates.dropDuplicates(key))
     new = updates.select(*stored.columns).dropDuplicates(key)
-    old = stored.dropDuplicates(key).join(new.select(*key), key, "left_anti")
-    merged = _materialize(spark, old.unionByName(new))
-    merged.write.mode("overwrite").parquet(stored_path)
-    return spark.read.parquet(stored_path)
+    old = stored.dropDuplicates(key).join(new.select(*key), key, "left_anti").select(*stored.columns)
+    return table.replace(old.unionByName(new))

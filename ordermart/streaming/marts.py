@@ -9,9 +9,8 @@ micro-batch.  For each micro-batch the writer
 2. finds the orders the batch touches (by order id, or through a customer id)
    and the mart keys those orders map to before and after the batch;
 3. recomputes the mart rows of exactly those keys from everything landed so far
-   (when the keys are few they become a literal predicate that Catalyst pushes
-   below the fact's joins), and replaces them in the stored mart; rows of other
-   keys are kept as they were.
+   and writes them, with the unchanged rows of other keys, as a new version of
+   the mart.  A stop during that write leaves the last version in place.
 
 Because every step is a deterministic function of the landed data, a restart
 that replays a batch neither loses nor double-counts rows, and once all input
@@ -25,11 +24,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators import marts, staging, star
 from ordermart.schemas import RAW_TABLES, raw_schema
 from ordermart.session import checkpoint_root
 from ordermart.sources.raw import conform
+from ordermart.sources.versions import VersionedTable, exists
 from ordermart.streaming.sources import raw_stream
 
 STREAM_TABLES = ["orders", "order_items", "customers", "payments"]
@@ -65,10 +66,7 @@ class IncrementalMart:
         self.root = root.rstrip("/")
         self.mart = mart
         self.keys = keys
-
-    @property
-    def mart_path(self) -> str:
-        return f"{self.root}/mart"
+        self.table = VersionedTable(spark, f"{self.root}/mart")
 
     def _landing(self, logical: str) -> str:
         return f"{self.root}/landing/{RAW_TABLES[logical]}"
@@ -85,18 +83,17 @@ class IncrementalMart:
                 .parquet(self._landing(logical))
             )
 
-    def landed(self, before_batch: int | None = None) -> dict[str, DataFrame]:
-        """Every landed raw row (optionally only batches before ``before_batch``), with declared columns."""
+    def landed(self, batches: F.Column | None = None) -> dict[str, DataFrame]:
+        """Every landed raw row, or those whose ``batch_id`` meets the condition, with declared columns."""
         out = {}
         for logical in STREAM_TABLES:
-            table = RAW_TABLES[logical]
-            try:
-                df = self.spark.read.parquet(self._landing(logical))
-                if before_batch is not None:
-                    df = df.where(F.col("batch_id") < before_batch)
-            except Exception:
-                df = self.spark.createDataFrame([], raw_schema(table))
-            out[logical] = conform(df, table)
+            table, path = RAW_TABLES[logical], self._landing(logical)
+            schema = T.StructType([*raw_schema(table).fields, T.StructField("batch_id", T.LongType())])
+            if exists(self.spark, path):
+                df = self.spark.read.schema(schema).parquet(path)
+            else:
+                df = self.spark.createDataFrame([], schema)
+            out[logical] = conform(df if batches is None else df.where(batches), table)
         return out
 
     @staticmethod
@@ -111,20 +108,14 @@ class IncrementalMart:
 
     def stored(self) -> DataFrame | None:
         """The mart as last written, or None before the first batch."""
-        try:
-            return self.spark.read.parquet(self.mart_path)
-        except Exception:
-            return None
+        return self.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: land the batch, then recompute the mart rows of the keys it affects."""
         self.land(batch, batch_id)
         after = self.landed()
-        before = self.landed(before_batch=batch_id)
-        this = {
-            logical: self.spark.read.parquet(self._landing(logical)).where(F.col("batch_id") == batch_id)
-            for logical in STREAM_TABLES
-        }
+        before = self.landed(F.col("batch_id") < batch_id)
+        this = self.landed(F.col("batch_id") == batch_id)
         touched = reduce(
             DataFrame.union,
             [
@@ -145,36 +136,11 @@ class IncrementalMart:
         )
         affected = checkpoint(self.spark, affected)
         fact_after = self.fact(after)
-        values = self._few_keys(affected)
-        if values is not None:
-            fresh = self.mart(fact_after.where(self._key_filter(values)))
-        else:
-            fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
+        fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
         old = self.stored()
-        if old is None:
-            merged = fresh
-        else:
-            merged = old.join(affected, self._key_match(old, affected), "left_anti").unionByName(fresh)
-        merged = checkpoint(self.spark, merged)
-        merged.write.mode("overwrite").parquet(self.mart_path)
-
-    # Mart keys are months or states, so a batch touches few; past this many the
-    # keys stay a DataFrame and are matched with a semi join instead of literals.
-    MAX_KEY_LITERALS = 1000
-
-    def _few_keys(self, affected: DataFrame) -> list | None:
-        """The affected values of a single-column key, or None when there are too many to inline."""
-        if len(self.keys) != 1:
-            return None
-        values = [r[0] for r in affected.limit(self.MAX_KEY_LITERALS + 1).collect()]
-        return values if len(values) <= self.MAX_KEY_LITERALS else None
-
-    def _key_filter(self, values: list):
-        """The affected keys as a literal predicate, which Catalyst pushes below the fact's joins."""
-        col = F.col(self.keys[0])
-        present = [v for v in values if v is not None]
-        cond = col.isin(present) if present else F.lit(False)
-        return cond | col.isNull() if len(present) < len(values) else cond
+        if old is not None:
+            fresh = old.join(affected, self._key_match(old, affected), "left_anti").unionByName(fresh)
+        self.table.replace(fresh)
 
     def _key_match(self, left: DataFrame, right: DataFrame):
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import raw_columns
+from ordermart.sources.versions import VersionedTable, exists
 
 
 def _run(query_builder, checkpoint: str):
@@ -33,18 +34,21 @@ def status_counts(spark: SparkSession, stream: DataFrame, output: str, checkpoin
     """Running count of distinct orders per stored status.
 
     Repeated rows are dropped first (state keyed by order id), then a running
-    count per status is kept.  Each micro-batch's complete result replaces the
-    output table, which makes the sink idempotent when a batch is replayed.
+    count per status is kept.  Each micro-batch's complete result becomes the
+    output table's new version, so a replayed or stopped batch does no harm.
     """
     counts = stream.dropDuplicates(["order_id"]).groupBy("order_status").agg(
         F.count(F.lit(1)).cast("long").alias("n_orders")
     )
 
+    table = VersionedTable(spark, output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        table.replace(batch)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return spark.read.parquet(output)
+    current = table.read()
+    return spark.createDataFrame([], counts.schema) if current is None else current
 
 
 def late_arrivals(
@@ -67,12 +71,10 @@ def late_arrivals(
     marks_path = f"{output}/marks"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
-            mark_row = earlier.agg(F.max("max_event_time").alias("m")).first()
-            max_seen = mark_row["m"] if mark_row else None
-        except Exception:
-            max_seen = None
+        max_seen = None
+        if exists(spark, marks_path):
+            marks = spark.read.schema("max_event_time timestamp_ntz, batch_id long").parquet(marks_path)
+            max_seen = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
         watermark = (
             F.lit(max_seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
             if max_seen is not None

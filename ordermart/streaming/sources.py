@@ -31,13 +31,15 @@ def raw_stream(
 ) -> DataFrame:
     """Read raw table ``table`` as a stream of Parquet files arriving under ``path``.
 
-    With ``single_file_layout`` the folder holds one ``<table>.parquet`` file per
-    table (the layout of a one-off extract) and only that file is picked up.
+    With ``single_file_layout`` the folder holds one ``<table>.parquet`` per table
+    (the layout of a one-off extract), a file or a folder of part files, and only
+    that one is picked up.
     Files are taken in arrival order, ``files_per_trigger`` at a time.
     """
     reader = spark.readStream.format("parquet").schema(raw_schema(table))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     if single_file_layout:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        # A pattern, since a streaming source takes a plain path for a folder.
+        path = f"{path.rstrip('/')}/{{{table}.parquet}}"
     return conform(reader.load(path), table)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from golden import raw_tables
 from ordermart.plans import incremental
 from ordermart.plans.models import Models
 from ordermart.sources.raw import RawTables, read_raw
+from ordermart.sources.versions import VersionedTable
 
 
 def multiset(df):
@@ -42,13 +44,52 @@ def test_merging_batches_equals_full_rebuild(spark, odd, scratch):
 
 def test_upsert_by_key_newer_wins_and_is_idempotent(spark, odd, scratch):
     orders = read_raw(spark, odd).orders
-    path = f"{scratch}/orders"
-    orders.write.parquet(path)
+    table = VersionedTable(spark, f"{scratch}/orders")
+    table.replace(orders)
     updates = orders.where(F.col("order_status") == "shipped").withColumn("order_status", F.lit("delivered"))
-    once = multiset(incremental.upsert_by_key(spark, path, updates, ["order_id"]))
-    twice = multiset(incremental.upsert_by_key(spark, path, updates, ["order_id"]))
+    once = multiset(incremental.upsert_by_key(table, updates, ["order_id"]))
+    twice = multiset(incremental.upsert_by_key(table, updates, ["order_id"]))
     assert once == twice
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids)) == orders.select("order_id").distinct().count()
     shipped = {r.order_id for r in orders.where(F.col("order_status") == "shipped").collect()}
     assert all(r[2] == "delivered" for r in once if r[0] in shipped)
+
+
+def stop_halfway(rows, table: VersionedTable):
+    """Leave what a killed write leaves: part files in the next version's folder, without the marker."""
+    number = len(table.versions()) + 1
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table.path}/version={number:012d}"
+    )
+
+
+def test_fact_survives_a_stop_during_its_write(spark, scratch):
+    raw = raw_tables(spark)
+    first, second = split(raw, "2018-02-01 00:00:00")
+    fact = incremental.IncrementalFact(spark, f"{scratch}/inc")
+    before = fact.apply("1", first)
+    stop_halfway(before, fact.fact)
+    assert multiset(fact.fact.read()) == multiset(before)
+    assert multiset(fact.apply("2", second)) == multiset(Models(raw).fct_order_items)
+
+
+def test_reloaded_batch_drops_orders_it_no_longer_holds(spark, scratch):
+    raw = raw_tables(spark)
+    first, second = split(raw, "2018-02-01 00:00:00")
+    fact = incremental.IncrementalFact(spark, f"{scratch}/inc")
+    fact.apply("1", first)
+    fact.apply("2", second)
+    nothing = RawTables(*(getattr(raw, name).limit(0) for name in RawTables.NAMES))
+    assert multiset(fact.apply("2", nothing)) == multiset(Models(first).fct_order_items)
+
+
+def test_upsert_survives_a_stop_during_its_write(spark, scratch):
+    orders = raw_tables(spark).orders
+    table = VersionedTable(spark, f"{scratch}/orders")
+    table.replace(orders)
+    updates = orders.where("order_status = 'delivered'").withColumn("order_status", F.lit("returned"))
+    stop_halfway(orders, table)
+    got = incremental.upsert_by_key(table, updates, ["order_id"])
+    want = updates.unionByName(orders.where("order_status != 'delivered'")).dropDuplicates(["order_id"])
+    assert multiset(got) == multiset(want)

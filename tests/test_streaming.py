@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from golden import raw_tables
 from ordermart.plans.models import Models
 from ordermart.schemas import RAW_TABLES
 from ordermart.sources.raw import read_raw
@@ -112,8 +113,6 @@ def test_watermark_report_is_the_same_across_a_restart(spark, scratch):
 
 
 def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
-    from golden import raw_tables
-
     raw = raw_tables(spark)
     batch = smarts.envelope(
         {
@@ -129,3 +128,29 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
     # Spark replays the last uncommitted batch after a failure, with the same id.
     mart.process(batch, 0)
     assert multiset(mart.stored()) == first == multiset(Models(raw).mart_monthly_revenue)
+
+
+def test_mart_survives_a_stop_during_its_write(spark, scratch):
+    raw = raw_tables(spark)
+    early = F.col("order_purchase_timestamp") < F.lit("2018-02-01").cast("timestamp_ntz")
+    tables = {"order_items": raw.order_items, "customers": raw.customers, "payments": raw.payments}
+    mart = smarts.monthly_revenue_mart(spark, f"{scratch}/stopped")
+    mart.process(smarts.envelope({"orders": raw.orders.where(early)} | tables), 0)
+    before = multiset(mart.stored())
+    # What a killed write leaves: files of the next version, without the marker.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/stopped/mart/version={2:012d}"
+    )
+    assert multiset(mart.stored()) == before
+    rest = {name: table.limit(0) for name, table in tables.items()}
+    mart.process(smarts.envelope({"orders": raw.orders.where(~early)} | rest), 1)
+    assert multiset(mart.stored()) == multiset(Models(raw).mart_monthly_revenue)
+
+
+def test_streams_read_a_file_or_a_folder_of_part_files(spark, sf001, scratch):
+    orders = read_raw(spark, sf001).orders
+    orders.repartition(3).write.parquet(f"{scratch}/extract/raw_orders.parquet")
+    for name, folder in {"file": sf001, "folder": f"{scratch}/extract"}.items():
+        stream = raw_stream(spark, folder, "raw_orders", single_file_layout=True)
+        got = sorders.dedup_orders(spark, stream, f"{scratch}/{name}", f"{scratch}/{name}-cp")
+        assert got.count() == orders.select("order_id").distinct().count()
