@@ -343,49 +343,26 @@ def seller_performance(fct: DataFrame) -> DataFrame:
     )
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group: list[str],
-    order: list,
-    k: int,
-    rank_name: str = "rank",
-    salt_column: str | None = None,
-    salt_buckets: int = 64,
-) -> DataFrame:
-    """The first ``k`` rows of each group under ``order``, numbered 1..k without gaps.
-
-    Runs in two rounds so that a hot group is never sorted whole in one task:
-    rows are first ranked within (group, hash(salt_column) mod ``salt_buckets``)
-    and only each bucket's top ``k`` survive; the final ranking then sees at
-    most ``k * salt_buckets`` rows per group.  The top ``k`` of a group is
-    always among the bucket winners, so the result is exact.
-    """
-    if salt_column is not None:
-        bucket = F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salt_buckets))
-        w1 = Window.partitionBy(*group, bucket).orderBy(*order)
-        df = df.withColumn("_bucket_rank", F.row_number().over(w1)).where(F.col("_bucket_rank") <= k).drop(
-            "_bucket_rank"
-        )
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_name, F.row_number().over(w).cast("long")).where(F.col(rank_name) <= k)
-
-
 def top_products_per_category(fct: DataFrame, dim_products: DataFrame, k: int = 3) -> DataFrame:
-    """For each category, the ``k`` products with the highest delivered item revenue."""
-    rows = with_category(delivered(fct).select("product_id", "item_price"), dim_products)
-    per_product = rows.groupBy("category", "product_id").agg(
+    """For each category, the ``k`` products with the highest delivered item revenue.
+
+    Lines are summed per product before the category is looked up, so the join
+    sees one row per product however often it sold.  Spark keeps only each
+    task's first ``k`` rows of a category before it shuffles for the ranking.
+    """
+    per_product = delivered(fct).groupBy("product_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_items"),
         _money_sum("item_price").alias("revenue"),
     )
-    ranked = top_k_per_group(
-        per_product,
-        ["category"],
-        [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()],
-        k,
-        rank_name="product_rank",
-        salt_column="product_id",
+    ranking = Window.partitionBy("category").orderBy(
+        F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()
+    )
+    return (
+        with_category(per_product, dim_products)
+        .withColumn("product_rank", F.row_number().over(ranking).cast("long"))
+        .where(F.col("product_rank") <= k)
+        .select("category", "product_rank", "product_id", "n_items", "revenue")
     )
-    return ranked.select("category", "product_rank", "product_id", "n_items", "revenue")
 
 
 def category_monthly_revenue(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -519,10 +496,16 @@ def freight_ratio_by_state(fct: DataFrame) -> DataFrame:
 
 
 def approx_unique_customers_by_month(fct: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per month: exact delivered orders and a HyperLogLog++ estimate of distinct people."""
-    return delivered(fct).groupBy("order_month").agg(
-        F.countDistinct("order_id").cast("long").alias("n_orders"),
-        F.approx_count_distinct("customer_unique_id", rsd=relative_error).cast("double").alias("approx_customers"),
+    """Per month: exact delivered orders and a HyperLogLog++ estimate of distinct people.
+
+    Lines are first reduced to orders with their people (one each, unless an
+    order id repeats), so there is one sketch per month and task, not per order.
+    """
+    orders = delivered(fct).groupBy("order_month", "order_id").agg(F.collect_set("customer_unique_id").alias("people"))
+    people = orders.select("order_month", F.posexplode_outer("people").alias("position", "person"))
+    return people.groupBy("order_month").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).cast("long").alias("n_orders"),
+        F.approx_count_distinct("person", rsd=relative_error).cast("double").alias("approx_customers"),
     )
 
 
@@ -539,7 +522,7 @@ def approx_delivery_days_quantiles(fct: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def approx_top_sellers(raw_order_items: DataFrame, share: float = 0.01, limit: int = 100) -> DataFrame:
+def approx_top_sellers(raw_order_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding more than ``share`` of all order lines, with their line counts.
 
     One scan of the lines: a grouped count (combined map-side, so the hottest
@@ -550,10 +533,8 @@ def approx_top_sellers(raw_order_items: DataFrame, share: float = 0.01, limit: i
     per_seller = raw_order_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("est_lines"))
     total = per_seller.agg(F.sum("est_lines").alias("_total"))
     heavy = per_seller.crossJoin(total).where(F.col("est_lines") > F.col("_total") * F.lit(share))
-    return (
-        heavy.select("seller_id", F.col("est_lines").cast("long"))
-        .orderBy(F.col("est_lines").desc(), F.col("seller_id"))
-        .limit(limit)
+    return heavy.select("seller_id", F.col("est_lines").cast("long")).orderBy(
+        F.col("est_lines").desc(), F.col("seller_id")
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import calendar_days_between, day_of_week_sunday_zero
 from ordermart.operators.marts import delivered, with_category
 from ordermart.schemas import DELIVERED
+from ordermart.session import checkpoint_root
 
 # Statuses of orders that are still on their way and can be scored.
 OPEN_STATUSES = ["shipped", "invoiced", "processing", "approved", "created"]
@@ -156,11 +157,12 @@ def rfm_features(fct: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Cluster people by recency, frequency and monetary value with k-means, iterated to convergence.
 
     Features are log-scaled and standardised; segments are numbered 0..k-1 by
     ascending mean monetary value, so the numbering is stable across runs.
+    Raises an error if the clusters still move after ``max_iter`` iterations.
     """
     rfm = rfm_features(fct).select(
         "*",
@@ -174,6 +176,8 @@ def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="_cluster").fit(
         scaled
     )
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
     clustered = model.transform(scaled)
     order = clustered.groupBy("_cluster").agg(F.avg("monetary").alias("_mean_m"))
     # This window orders the k cluster summaries only (k rows).
@@ -184,22 +188,55 @@ def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     )
 
 
-def category_monthly_history(fct: DataFrame, dim_products: DataFrame, settle_days: int = 30) -> DataFrame:
-    """Delivered item revenue per category and settled month, with a month index for trend fitting.
+def category_monthly_history(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Expected item revenue per category and month, with a month index for trend fitting.
 
-    A month is settled when it ended at least ``settle_days`` before the latest
-    purchase in the data: orders of more recent months are mostly still on their
-    way, so their delivered revenue is not yet final and would bias the trend.
+    All categories share one calendar, from the first to the latest purchase in
+    the data; months without sales are 0.  Lines of orders still on their way
+    count at the share of closed orders' value that was delivered, so recent
+    months are complete.  The latest month is scaled up to its full length if
+    the data ends within it.
     """
-    rows = with_category(delivered(fct).select("product_id", "order_month", "item_price"), dim_products)
-    per = rows.groupBy("category", "order_month").agg(F.sum("item_price").cast("double").alias("revenue"))
-    latest = fct.agg(F.max(F.col("order_purchase_ts").cast("date")).alias("_latest"))
-    settled = F.date_add(F.add_months("order_month", 1), settle_days) <= F.col("_latest")
+    price, status = F.col("item_price").cast("double"), F.col("order_status")
+    is_open = F.coalesce(status.isin(OPEN_STATUSES), F.lit(False))
+    per_product = fct.where("order_month is not null").groupBy("product_id", "order_month").agg(
+        F.sum(F.when(status == DELIVERED, price)).alias("delivered"),
+        F.sum(F.when(is_open, price)).alias("open"),
+        F.sum(F.when(~is_open, price)).alias("closed"),
+        F.max("order_purchase_ts").alias("latest"),
+    )
+    sums = with_category(per_product, dim_products).groupBy("category", "order_month").agg(
+        *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("delivered", "open", "closed")],
+        F.max("latest").alias("latest"),
+    )
+    # Few rows, read three times below: cut off from the order lines they come from.
+    checkpoint_root(fct.sparkSession)
+    sums = sums.checkpoint()
+    whole = sums.agg(
+        F.min("order_month").cast("date").alias("first"),
+        F.max("latest").cast("date").alias("latest"),
+        F.coalesce(F.sum("delivered") / F.nullif(F.sum("closed"), F.lit(0.0)), F.lit(1.0)).alias("delivered_share"),
+    )
+    last_month = F.trunc("latest", "month")
+    months = whole.select(
+        F.explode(F.sequence("first", last_month, F.expr("interval 1 month"))).alias("order_month"),
+        "delivered_share",
+        last_month.alias("last_month"),
+        (F.dayofmonth("latest") / F.dayofmonth(F.last_day("latest"))).alias("last_month_share"),
+    )
+    revenue = F.coalesce(F.col("delivered") + F.col("open") * F.col("delivered_share"), F.lit(0.0))
+    covered = F.when(F.col("order_month") == F.col("last_month"), F.col("last_month_share")).otherwise(1.0)
     return (
-        per.crossJoin(latest)
-        .where(settled)
-        .drop("_latest")
-        .withColumn("month_index", (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double"))
+        sums.select("category")
+        .distinct()
+        .crossJoin(months)
+        .join(sums.select("category", "order_month", "delivered", "open"), ["category", "order_month"], "left")
+        .select(
+            "category",
+            "order_month",
+            (revenue / covered).alias("revenue"),
+            (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double").alias("month_index"),
+        )
     )
 
 
@@ -240,7 +277,7 @@ def category_demand_forecast(fct: DataFrame, dim_products: DataFrame) -> DataFra
 
 
 def forecast_backtest(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Hold out each category's last month, forecast it from the earlier months, report the errors."""
+    """Hold out the latest month of all categories, forecast it from the earlier ones, report the errors."""
     history = category_monthly_history(fct, dim_products)
     last = history.groupBy("category").agg(F.max("month_index").alias("_last"))
     tagged = history.join(last, "category")

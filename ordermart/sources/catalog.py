@@ -7,6 +7,8 @@ become tables written in overwrite mode, so every run fully replaces them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,20 +39,32 @@ def publish_staging_view(spark: SparkSession, name: str, sources: dict[str, str]
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {STAGING_VIEW_SQL[name].format(**sources)}")
 
 
+def _fresh_location(spark: SparkSession, name: str) -> str:
+    """A new folder for a table's files, under its database's location."""
+    database, table = name.split(".")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+
 def publish_table(df: DataFrame, name: str) -> None:
-    """Fully replace table ``name`` with ``df``."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Fully replace table ``<database>.<table>`` with ``df``.
+
+    Each publication writes to a folder of its own, so files that a stopped run
+    left behind neither block the next one nor show up in the table.  Folders
+    of replaced tables are left to the storage's retention rules.
+    """
+    df.write.mode("overwrite").option("path", _fresh_location(df.sparkSession, name)).saveAsTable(name)
 
 
 def publish_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> None:
-    """Fully replace table ``name`` with ``df`` bucketed on ``key``.
+    """Fully replace table ``name`` with ``df`` bucketed on ``key``; see ``publish_table``.
 
     Readers that group or join on ``key`` then skip the shuffle of this table.
     The rows are hash-partitioned on ``key`` into as many partitions as there are
     buckets first (free when ``df`` is already partitioned that way, as a join on
     ``key`` leaves it), so each task writes exactly one bucket file.
     """
-    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).saveAsTable(name)
+    writer = df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key)
+    writer.option("path", _fresh_location(df.sparkSession, name)).saveAsTable(name)
 
 
 def catalog_report(spark: SparkSession, objects: list[tuple[str, str, str]]) -> DataFrame:

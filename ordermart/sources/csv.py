@@ -55,7 +55,7 @@ def raw_layer_load(
     missing file fails the job before any table is replaced.  Returns one row
     per table with the number of data rows loaded, read back from the table.
     """
-    from ordermart.sources.catalog import ensure_database
+    from ordermart.sources.catalog import ensure_database, publish_table
 
     unknown = [name for name in manifest if name not in RAW_TABLES]
     if unknown:
@@ -65,7 +65,7 @@ def raw_layer_load(
     counts = []
     for name, df in frames.items():
         table = f"{database}.{RAW_TABLES[name]}"
-        df.write.mode("overwrite").saveAsTable(table)
+        publish_table(df, table)
         counts.append(
             spark.table(table)
             .agg(F.count(F.lit(1)).cast("long").alias("row_count"))

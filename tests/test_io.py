@@ -10,7 +10,7 @@ from golden import raw_tables
 from ordermart.plans import build
 from ordermart.plans.models import Models
 from ordermart.schemas import raw_schema
-from ordermart.sources import csv
+from ordermart.sources import catalog, csv
 
 
 def write_text(path, text):
@@ -207,3 +207,16 @@ def test_command_line_runner_writes_a_job_result(spark, sf001, scratch):
     written = spark.read.parquet(f"{scratch}/trend")
     assert written.columns == ["order_month", "total_revenue", "n_orders", "avg_order_value"]
     assert written.count() == jobs.monthly_trend(spark, sf001).count()
+
+
+def test_publishing_works_beside_files_of_a_stopped_run(spark, scratch):
+    catalog.ensure_database(spark, "stopped", scratch)
+    rows = spark.range(5)
+    # What a killed write leaves: files in the table's default folder, no table in the catalog.
+    spark.range(99).write.parquet(f"{scratch}/stopped.db/t")
+    spark.range(99).write.parquet(f"{scratch}/stopped.db/b")
+    catalog.publish_table(rows, "stopped.t")
+    catalog.publish_bucketed_table(rows, "stopped.b", "id", 2)
+    assert spark.table("stopped.t").count() == spark.table("stopped.b").count() == 5
+    catalog.publish_table(spark.table("stopped.t").where("id > 2"), "stopped.kept")
+    assert spark.table("stopped.kept").count() == 2

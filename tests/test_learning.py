@@ -42,10 +42,27 @@ def test_forecast_backtest_runs_on_the_tables(spark, sf01):
     assert errors and all(r.abs_error >= 0 for r in errors)
 
 
-def test_forecast_trains_on_settled_months_only(spark, sf01):
-    m = jobs.models(spark, sf01)
-    history = learning.category_monthly_history(m.fct_order_items, m.dim_products, settle_days=30)
-    latest = m.fct_order_items.agg(F.max("order_purchase_ts")).first()[0].date()
-    last = history.agg(F.max("order_month")).first()[0]
-    month_after = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    assert month_after + dt.timedelta(days=30) <= latest
+def test_forecast_is_for_the_month_after_the_latest_purchase(spark):
+    # Hand-worked: 260 of 325 closed revenue was delivered, so open orders count at 80 %.
+    # Toys: 100, 0, 60 + 0.8 * 40 = 92.  Books: 0, 100, 0.
+    rows = [
+        ("t", "delivered", 100.0, "2022-01-05"),
+        ("t", "delivered", 60.0, "2022-03-02"),
+        ("t", "shipped", 40.0, "2022-03-31"),
+        ("b", "delivered", 100.0, "2022-02-10"),
+        ("b", "canceled", 65.0, "2022-02-11"),
+    ]
+    fct = spark.createDataFrame(rows, "product_id string, order_status string, item_price double, day string").select(
+        "product_id",
+        "order_status",
+        "item_price",
+        F.col("day").cast("timestamp_ntz").alias("order_purchase_ts"),
+        F.trunc(F.col("day").cast("date"), "month").alias("order_month"),
+    )
+    products = spark.createDataFrame([("t", "toys"), ("b", "books")], "product_id string, category_english string")
+    forecast = {r.category: r for r in learning.category_demand_forecast(fct, products).collect()}
+    assert {r.forecast_month for r in forecast.values()} == {dt.date(2022, 4, 1)}
+    assert round(forecast["toys"].forecast_revenue, 6) == 56.0
+    assert round(forecast["books"].forecast_revenue, 6) == round(100 / 3, 6)
+    errors = {r.category: (r.forecast_revenue, r.actual) for r in learning.forecast_backtest(fct, products).collect()}
+    assert {k: (round(f, 6), round(a, 6)) for k, (f, a) in errors.items()} == {"toys": (0.0, 92.0), "books": (200.0, 0.0)}
