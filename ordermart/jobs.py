@@ -26,6 +26,17 @@ def models(spark: SparkSession, source_dir: str) -> Models:
     return Models(read_raw(spark, source_dir))
 
 
+def models_over_written_fact(spark: SparkSession, source_dir: str) -> Models:
+    """The model graph with its fact written first, for jobs that read several marts.
+
+    The largest join then runs once, and each mart reads only its own columns of the result.
+    """
+    graph = models(spark, source_dir)
+    fact, path = graph.fct_order_items, scratch_path(spark, "fact")
+    fact.write.parquet(path)
+    return graph.replace("fct_order_items", spark.read.schema(fact.schema).parquet(path))
+
+
 # Staging views (published in schema staging) and models (written as tables in schema marts)
 
 
@@ -105,12 +116,12 @@ def mart_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame
 
 def headline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten headline KPIs: revenue, orders, order value, top category, weighted delivery figures, counts."""
-    return models(spark, source_dir).headline_metrics
+    return models_over_written_fact(spark, source_dir).headline_metrics
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard KPI row: delivered revenue and orders, people, and the unweighted mean of state late rates."""
-    return models(spark, source_dir).dashboard_kpis
+    return models_over_written_fact(spark, source_dir).dashboard_kpis
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,7 +371,7 @@ def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metrics_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the headline KPI record as JSON to a fresh folder and read it back."""
-    m = models(spark, source_dir)
+    m = models_over_written_fact(spark, source_dir)
     path = f"{scratch_path(spark, 'metrics')}/headline_metrics.json"
     return build.metrics_json_export(spark, m.headline_metrics, path)
 

@@ -39,42 +39,26 @@ def _money_sum(column: str):
 def customer_order_history(fct: DataFrame) -> DataFrame:
     """Per person, delivered purchases: orders, first and last purchase, revenue, states ordered from.
 
-    Two branches instead of two distinct aggregates over the lines: orders are
-    summed per (person, order) and then per person, and states are reduced to
-    distinct (person, state) pairs and counted per person.  Both branches are
-    pre-aggregated before their shuffles and end partitioned on the person, so
-    the closing join adds no exchange.
+    Lines are reduced to orders and those to people, in one pass over the fact.
+    The sets gathered on the way hold states, of which there are few.
     """
-    rows = delivered(fct).where(F.col("customer_unique_id").isNotNull())
-    orders = (
-        rows.groupBy("customer_unique_id", "order_id")
+    per_order = (
+        delivered(fct)
+        .where(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id", "order_id")
         .agg(
             F.min("order_purchase_ts").alias("_first"),
             F.max("order_purchase_ts").alias("_last"),
             F.sum("item_total_value").alias("_revenue"),
-        )
-        .groupBy("customer_unique_id")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("n_orders"),
-            F.min("_first").alias("first_purchase_ts"),
-            F.max("_last").alias("last_purchase_ts"),
-            _money_sum("_revenue").alias("revenue"),
+            F.collect_set("customer_state").alias("_states"),
         )
     )
-    states = (
-        rows.where(F.col("customer_state").isNotNull())
-        .select("customer_unique_id", "customer_state")
-        .distinct()
-        .groupBy("customer_unique_id")
-        .agg(F.count(F.lit(1)).cast("long").alias("n_states"))
-    )
-    return orders.join(states, "customer_unique_id", "left").select(
-        "customer_unique_id",
-        "n_orders",
-        "first_purchase_ts",
-        "last_purchase_ts",
-        "revenue",
-        F.coalesce("n_states", F.lit(0)).cast("long").alias("n_states"),
+    return per_order.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_orders"),
+        F.min("_first").alias("first_purchase_ts"),
+        F.max("_last").alias("last_purchase_ts"),
+        _money_sum("_revenue").alias("revenue"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_states")))).cast("long").alias("n_states"),
     )
 
 
@@ -262,25 +246,18 @@ def duplicate_raw_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows, exact repeats and key values carried by several rows."""
     parts = []
     for table, df in tables.items():
-        keys = RAW_KEYS[table]
-        counts = df.agg(F.count(F.lit(1)).alias("n_rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-        repeated_keys = (
-            df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .agg(F.count(F.lit(1)).alias("n_repeated_keys"))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = rows.groupBy(*RAW_KEYS[table]).agg(
+            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
         )
+        n_rows, n_distinct = F.coalesce(F.sum("_rows"), F.lit(0)), F.coalesce(F.sum("_distinct"), F.lit(0))
         parts.append(
-            counts.crossJoin(distinct_rows)
-            .crossJoin(repeated_keys)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.col("n_rows").cast("long"),
-                F.col("n_distinct_rows").cast("long"),
-                (F.col("n_rows") - F.col("n_distinct_rows")).cast("long").alias("n_repeated_rows"),
-                F.col("n_repeated_keys").cast("long"),
-            )
+            per_key.agg(
+                n_rows.cast("long").alias("n_rows"),
+                n_distinct.cast("long").alias("n_distinct_rows"),
+                (n_rows - n_distinct).cast("long").alias("n_repeated_rows"),
+                F.count_if(F.col("_rows") > 1).cast("long").alias("n_repeated_keys"),
+            ).select(F.lit(table).alias("table_name"), "*")
         )
     return reduce(DataFrame.unionByName, parts)
 

@@ -38,6 +38,12 @@ NUMERIC_FEATURES = [
 ]
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder, for training that reads them many times."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def order_features(fct: DataFrame) -> DataFrame:
     """One row per order with features known at purchase time and, for delivered orders, the label.
 
@@ -111,7 +117,7 @@ def time_split(features: DataFrame, train_share: float = 0.8) -> tuple[DataFrame
 
 def train_late_delivery(fct: DataFrame):
     """Fit the late-delivery model on the earlier orders; returns ``(model, held_out_auc)``."""
-    features = order_features(fct)
+    features = _computed_once(order_features(fct))
     train, test = time_split(features)
     model = late_delivery_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
@@ -124,7 +130,7 @@ def late_delivery_scores(fct: DataFrame) -> DataFrame:
     Scoring fits on every labelled order; ``late_delivery_evaluation`` measures
     the same pipeline on a time split.
     """
-    features = order_features(fct)
+    features = _computed_once(order_features(fct))
     model = late_delivery_pipeline().fit(features.where("is_labelled"))
     open_orders = features.where(F.col("order_status").isin(OPEN_STATUSES))
     scored = model.transform(open_orders)
@@ -164,7 +170,7 @@ def customer_segments_rfm(fct: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     ascending mean monetary value, so the numbering is stable across runs.
     Raises an error if the clusters still move after ``max_iter`` iterations.
     """
-    rfm = rfm_features(fct).select(
+    rfm = _computed_once(rfm_features(fct)).select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
@@ -210,8 +216,7 @@ def category_monthly_history(fct: DataFrame, dim_products: DataFrame) -> DataFra
         F.max("latest").alias("latest"),
     )
     # Few rows, read three times below: cut off from the order lines they come from.
-    checkpoint_root(fct.sparkSession)
-    sums = sums.checkpoint()
+    sums = _computed_once(sums)
     whole = sums.agg(
         F.min("order_month").cast("date").alias("first"),
         F.max("latest").cast("date").alias("latest"),
@@ -291,7 +296,7 @@ def forecast_backtest(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 def late_delivery_evaluation(fct: DataFrame) -> DataFrame:
     """Held-out quality of the late-delivery model: orders in each split, late share, ROC AUC on the later orders."""
-    features = order_features(fct)
+    features = _computed_once(order_features(fct))
     train, test = time_split(features)
     model = late_delivery_pipeline().fit(train)
     scored = model.transform(test)
