@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +28,41 @@ CSV_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
-    """Read headered CSV files and return the declared columns, matched by header name.
+def _files_by_header(spark: SparkSession, paths: str | list[str], options: dict[str, str]) -> list[list[str]]:
+    """The CSV files under ``paths``, grouped by equal header lines; only first lines are read."""
+    files = [unquote(uri) for uri in spark.read.text(paths).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: tuple(spark.read.options(**options).csv(file).columns), sorted(files)))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, sorted(files)):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return list(groups.values())
+
+
+def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Read headered CSV files and return the declared columns, matched by each file's own header.
 
     Every field is first read as text (so ``01037`` keeps its leading zero and
     no type is guessed); columns are then selected by the names in the header,
     whatever their position, and cast to the declared types.  A malformed line
-    fails the read, and a declared column missing from the header is an error.
+    fails the read, and a declared column missing from a header is an error.
+    Files without any line are skipped.
+
+    Without a schema all columns are returned with inferred types, and files
+    must agree on the names of their columns, though not on their order.
     """
-    text = spark.read.options(**CSV_OPTIONS).csv(paths)
+    options = CSV_OPTIONS if schema else CSV_OPTIONS | {"inferSchema": "true"}
+    parts = [spark.read.options(**options).csv(files) for files in _files_by_header(spark, paths, CSV_OPTIONS)]
+    if not parts:
+        raise ValueError(f"no CSV header found in {paths}")
+    if schema:
+        parts = [_declared(part, schema) for part in parts]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _declared(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns of rows read as text, cast to their declared types."""
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns: {missing}")

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from golden import raw_tables
 from ordermart.plans import build
@@ -220,3 +221,14 @@ def test_publishing_works_beside_files_of_a_stopped_run(spark, scratch):
     assert spark.table("stopped.t").count() == spark.table("stopped.b").count() == 5
     catalog.publish_table(spark.table("stopped.t").where("id > 2"), "stopped.kept")
     assert spark.table("stopped.kept").count() == 2
+
+
+def test_csv_files_may_order_their_columns_differently(spark, scratch):
+    write_text(f"{scratch}/mixed/part-0.csv", "name,code,price\nalpha,007,1.5\n")
+    write_text(f"{scratch}/mixed/part-1.csv", "price,name,code\n2.5,beta,008\n")
+    write_text(f"{scratch}/mixed/part-2.csv", "")
+    schema = T.StructType().add("code", "string").add("name", "string").add("price", "double")
+    declared = csv.csv_scan(spark, f"{scratch}/mixed", schema)
+    assert sorted(map(tuple, declared.collect())) == [("007", "alpha", 1.5), ("008", "beta", 2.5)]
+    inferred = csv.csv_scan(spark, f"{scratch}/mixed").select("code", "name", "price")
+    assert sorted(map(tuple, inferred.collect())) == [(7, "alpha", 1.5), (8, "beta", 2.5)]
