@@ -203,3 +203,38 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf01):
         left = stage(spark, docs, sf01)
         assert left.columns == docs.columns, name
         assert 0.8 * docs.count() < left.count() <= docs.count(), name
+
+
+def test_pipeline_stages_tell_rows_apart_by_id_and_text(spark, scratch):
+    import corpus_pipeline
+
+    # Made-up documents: repeated rows, and different texts under one id.
+    long, other, third = (" ".join(f"{w}{k}" for k in range(60)) for w in ("ora", "tel", "mi"))
+    rows = [(1, long), (1, long), (2, "a few words"), (2, "a few words"), (3, other), (3, third), (4, other), (None, "x")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.keep_one_of_alike(spark, docs, scratch)
+    once = {(1, long), (2, "a few words"), (3, other), (3, third), (None, "x")}
+    assert left.count() == len(once) and {(r.doc_id, r.text) for r in left.collect()} == once
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, left, scratch).collect()} == once
+
+    rows = [(5, long + " five"), (5, "six " + third), (6, long + " seven")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()
+    assert {(r.doc_id, r.text) for r in cut} == {(5, "five"), (5, "six " + third), (6, "seven")}
+
+    spark.createDataFrame([(1, long)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, scratch).collect()
+    assert [(r.doc_id, r.text) for r in clean] == [(5, "six " + third)]
+
+
+def test_quality_stage_keeps_a_good_text_under_a_rejected_id(spark, sf01):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, sf01)
+    rejected = docs.join(kept, "doc_id", "left_anti").orderBy("doc_id").first()
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("quality = 1")
+    good = kept.where("n_chars > 500").join(labels, "doc_id", "left_semi").orderBy("doc_id").first()
+    shared = spark.createDataFrame([(rejected.doc_id, good.text, good.lang, good.source, good.n_chars)], docs.schema)
+    left = corpus_pipeline.keep_good_texts(spark, docs.union(shared), sf01).where(F.col("doc_id") == rejected.doc_id)
+    assert [r.text for r in left.collect()] == [good.text]
