@@ -5,6 +5,10 @@ Every window of ``WINDOW`` bytes is owned by one anchor: the smallest hash among
 anchors that occur again need comparing.  Those pieces of text meet in buckets, where their
 suffixes are ordered by the polynomial hash of their first ``WINDOW`` bytes, taken from prefix
 hashes; neighbours with equal hashes are then compared byte by byte.
+
+A common line with a different text around it each time has more pieces than one task can hold.
+Around such anchors no text is sent: each block sends two independent 64-bit hashes of every
+window, once, to buckets by window, so even the most common line spreads over all of them.
 """
 
 from __future__ import annotations
@@ -24,9 +28,13 @@ WINDOW = 200
 GRAM = 32
 ANCHOR_BUCKET_BYTES = 64 << 20
 PIECE_BUCKET_BYTES = 2 << 20
+WINDOW_BUCKET_BYTES = 8 << 20
 # Every byte takes a dozen 8-byte numbers while a block is searched.
 STORED_BYTES = 2 << 20
 
+_SECOND_VALUES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
+_HASHED = bytes(8)  # heads a packet of window hashes; a packet of pieces starts with their number
+
 
 class _Pieces:
     """Runs of windows with the same anchor: window starts ``first..last``, all in one document."""
@@ -43,10 +51,16 @@ class _Pieces:
         self.first = starts[at]
         self.last = starts[np.append(at[1:], len(starts)) - 1] if len(at) else at
         self.anchors = tb.mix(grams[owner[at]])  # minima are small numbers: spread them over all buckets
+        self.common = np.zeros(len(at), bool)
         self.window = window
 
-    def keep(self, chosen: np.ndarray) -> None:
+    def keep_repeated(self, answers: pa.Scalar) -> None:
+        """Keep the pieces whose anchor occurs again, and note which anchors are common."""
+        _, group, n = np.unique(self.anchors, return_inverse=True, return_counts=True)
+        elsewhere, common = bs.read_answers(answers).reshape(-1, 2).T
+        chosen = ((n > 1) | elsewhere)[group]
         self.first, self.last, self.anchors = self.first[chosen], self.last[chosen], self.anchors[chosen]
+        self.common = common[group][chosen]
 
     def distinct(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One piece of each text, ordered by anchor; for all pieces, which one and how many are equal."""
@@ -55,9 +69,64 @@ class _Pieces:
         _, index, group, n = np.unique(keys, axis=0, return_index=True, return_inverse=True, return_counts=True)
         return index, group.ravel(), n
 
+    def texts(self, data: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some pieces, one after the other, and the size of each."""
+        sizes = self.last[chosen] + self.window - self.first[chosen]
+        return ragged_take(data, self.first[chosen], sizes), sizes
+
+    def windows(self, data: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both hashes of the distinct windows of some pieces; for all windows, which one and how many are equal."""
+        text, sizes = self.texts(data, chosen)
+        at = np.flatnonzero(tb.window_starts(np.concatenate([[0], np.cumsum(sizes)]), self.window))
+        first, second = (tb.window_hashes(values, self.window)[at] for values in (text, _SECOND_VALUES[text]))
+        first, index, group, n = np.unique(first, return_index=True, return_inverse=True, return_counts=True)
+        return first, second[index], group, n
+
+
+def _anchor_packets(block: int, anchors: np.ndarray, buckets: int) -> dict:
+    """Packets with the sorted anchors of a block's distinct pieces: their number, each once, then counts above one."""
+    anchors, n = np.unique(anchors, return_counts=True)
+    cuts = bs.bucket_cuts(anchors, buckets)
+    used = np.flatnonzero(np.diff(cuts))
+    packets = []
+    for k in used.tolist():
+        mine, counts = anchors[cuts[k] : cuts[k + 1]], n[cuts[k] : cuts[k + 1]].astype(np.uint64)
+        many = np.flatnonzero(counts > 1)
+        packets.append(np.concatenate([np.array([len(mine)], np.uint64), mine, many.astype(np.uint64), counts[many]]).tobytes())
+    return {"bucket": used, "block": np.full(len(used), block), "packet": packets}
+
+
+def _judge_anchors(packets: list[bytes], most: int) -> list[np.ndarray]:
+    """For each anchor of each packet, whether another packet has it and whether more than ``most`` pieces do."""
+    anchors, counts = [], []
+    for packet in packets:
+        values = np.frombuffer(packet, np.uint64)
+        stop = int(values[0]) + 1
+        many, n = np.split(values[stop:].astype(np.int64), 2)
+        anchors.append(values[1:stop])
+        counts.append(np.ones(stop - 1, np.int64))
+        counts[-1][many] = n
+    _, group = np.unique(np.concatenate(anchors), return_inverse=True)
+    pieces = np.bincount(group, np.concatenate(counts))
+    answers = np.stack([np.bincount(group) > 1, pieces > most], 1)[group]
+    return [a.ravel() for a in np.split(answers, np.cumsum([len(a) for a in anchors])[:-1])]
+
+
+def _same_hashes(packets: list[bytes]) -> list[np.ndarray]:
+    """For each window of each packet, whether another packet has one with both hashes equal."""
+    pairs = [np.frombuffer(packet, np.uint64, offset=len(_HASHED)).reshape(2, -1) for packet in packets]
+    first, second = np.concatenate(pairs, 1)
+    order = np.lexsort((second, first))
+    same = (first[order[1:]] == first[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
+    twice = np.zeros(len(first), bool)
+    twice[order] = np.append(same, False) | np.append(False, same)
+    return np.split(twice, np.cumsum([p.shape[1] for p in pairs])[:-1])
+
 
 def _same_windows(packets: list[bytes], window: int) -> list[np.ndarray]:
-    """For each window of each packet's pieces, whether the bucket holds it again."""
+    """For each window of each packet, whether the bucket holds it again."""
+    if packets[0].startswith(_HASHED):
+        return _same_hashes(packets)
     sizes, texts = [], []
     for packet in packets:
         count, size = np.frombuffer(packet, np.int64, 2)
@@ -93,7 +162,9 @@ def _equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> n
     return equal
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, window: int = WINDOW, common_bytes: int = PIECE_BUCKET_BYTES
+) -> DataFrame:
     """Return ``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs (doc_id, text)``.
 
     Texts are their UTF-8 bytes.  Each byte inside a string of ``window`` bytes that also starts
@@ -101,34 +172,44 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFra
     are judged on the input.  ``n_spans`` counts the maximal removed runs and ``kept`` (binary) joins
     the rest, which may split a character.  Null texts read as empty.  Repeated rows count as
     separate documents, so of exact copies of ``window`` bytes or more nothing stays.  Other columns
-    are ignored.  ``window`` must exceed ``GRAM``.
+    are ignored.  ``window`` must exceed ``GRAM``.  Anchors with more than ``common_bytes`` of text
+    around them are compared by window hashes; the result is the same.
     """
     blocks = bs.store_blocks(docs, STORED_BYTES)
     size = bs.total_size(blocks)
     anchor_buckets, piece_buckets = size // ANCHOR_BUCKET_BYTES + 1, size // PIECE_BUCKET_BYTES + 1
+    window_buckets = size // WINDOW_BUCKET_BYTES + 1
+    most = common_bytes // (2 * window - GRAM)  # no piece is longer
 
     def repeated_pieces(row: dict, block: tb.Block) -> _Pieces:
         pieces = _Pieces(block, window)
-        pieces.keep(bs.repeated_anywhere(pieces.anchors, row["anchors"]))
+        pieces.keep_repeated(row["anchors"])
         return pieces
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
-            yield bs.hash_packets(row["block"].as_py(), np.unique(_Pieces(block, window).anchors), anchor_buckets)
+            pieces = _Pieces(block, window)
+            index, _, _ = pieces.distinct(block.data)
+            yield _anchor_packets(row["block"].as_py(), pieces.anchors[index], anchor_buckets)
 
     def send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
             pieces = repeated_pieces(row, block)
             index, _, _ = pieces.distinct(block.data)
+            first, second, _, _ = pieces.windows(block.data, index[pieces.common[index]])
+            index = index[~pieces.common[index]]
             cuts = bs.bucket_cuts(pieces.anchors[index], piece_buckets)
             used = np.flatnonzero(np.diff(cuts))
             packets = []
             for k in used.tolist():
-                chosen = index[cuts[k] : cuts[k + 1]]
-                sizes = pieces.last[chosen] + window - pieces.first[chosen]
-                text = ragged_take(block.data, pieces.first[chosen], sizes).tobytes()
+                text, sizes = pieces.texts(block.data, index[cuts[k] : cuts[k + 1]])
+                text = text.tobytes()
                 head = np.array([len(sizes), len(text)], np.int64).tobytes() + sizes.astype(np.int64).tobytes()
                 packets.append(head + pa.compress(text, "zstd", asbytes=True))
+            cuts = bs.bucket_cuts(first, window_buckets)
+            hashed = np.flatnonzero(np.diff(cuts))
+            packets += [_HASHED + first[a:b].tobytes() + second[a:b].tobytes() for a, b in zip(cuts[hashed], cuts[hashed + 1])]
+            used = np.append(used, piece_buckets + hashed)
             yield {"bucket": used, "block": np.full(len(used), row["block"].as_py()), "packet": packets}
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -136,7 +217,12 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFra
             pieces = repeated_pieces(row, block)
             index, group, n = pieces.distinct(block.data)
             lengths = pieces.last - pieces.first + 1
-            answers = bs.read_answers(row["pieces"])
+            _, _, which, times = pieces.windows(block.data, index[pieces.common[index]])
+            common = np.repeat(pieces.common[index], lengths[index])
+            by_text, by_hash = np.split(bs.read_answers(row["pieces"]), [np.count_nonzero(~common)])
+            answers = np.zeros(len(common), bool)
+            answers[~common] = by_text
+            answers[common] = (by_hash | (times > 1))[which]
             begins = np.cumsum(lengths[index]) - lengths[index]
             repeated = ragged_take(answers, begins[group], lengths) | np.repeat(n[group] > 1, lengths)
             starts = ragged_take(np.arange(len(block.data)), pieces.first, lengths)[repeated]
@@ -155,7 +241,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW) -> DataFra
                 "kept": [kept[a:b] for a, b in zip(place[block.starts].tolist(), place[block.ends].tolist())],
             }
 
-    anchors = bs.kept_answers(blocks, send_anchors, "anchors")
+    anchors = bs.kept_answers(blocks, send_anchors, "anchors", lambda packets: _judge_anchors(packets, most))
     with_anchors = bs.beside(blocks, anchors)
     pieces = bs.kept_answers(with_anchors, send_pieces, "pieces", lambda packets: _same_windows(packets, window))
     return map_columns(

@@ -1,5 +1,6 @@
 """Each text operator against a plain version of its rule, on small rows that include odd ones."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -72,10 +73,11 @@ def test_repeated_passages_match_all_windows(docs, corpus):
         assert (found[i].n_words, found[i].n_removed, found[i].kept) == (len(w), len(gone), kept)
 
 
-def test_repeated_substrings_match_all_windows(docs, corpus):
+@pytest.mark.parametrize("common_bytes", [substrings.PIECE_BUCKET_BYTES, 1000, 0])
+def test_repeated_substrings_match_all_windows(docs, corpus, common_bytes):
     data = {i: (t or "").encode() for i, t in corpus}
     count = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))
-    found = by_id(substrings.remove_repeated_substrings(docs))
+    found = by_id(substrings.remove_repeated_substrings(docs, common_bytes=common_bytes))
     for i, b in data.items():
         gone = {p for k in range(len(b) - 199) if count[b[k : k + 200]] > 1 for p in range(k, k + 200)}
         spans = sum(p - 1 not in gone for p in gone)
@@ -83,6 +85,28 @@ def test_repeated_substrings_match_all_windows(docs, corpus):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, found[i].kept) == (len(b), len(gone), spans, kept)
 
 
+def test_no_bucket_gathers_the_texts_around_a_common_line(spark, monkeypatch):
+    # Made-up documents: one line of 120 bytes between texts that differ each time.
+    rng = random.Random(8)
+    line = "".join(rng.choices("abcdefgh ", k=120))
+    texts = ["".join(rng.choices("ijklmnop ", k=150)) + line + "".join(rng.choices("ijklmnop ", k=150)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string").repartition(4)
+    sent = []
+    keep = substrings.bs.kept_answers
+
+    def kept_answers(blocks, questions, name, answer):
+        if name == "pieces":
+            packets = substrings.map_columns(blocks, questions, "bucket long, block long, packet binary")
+            sent.extend(bytes(r.packet) for r in packets.collect())
+        return keep(blocks, questions, name, answer)
+
+    monkeypatch.setattr(substrings.bs, "kept_answers", kept_answers)
+    found = by_id(substrings.remove_repeated_substrings(docs, common_bytes=20_000))
+    texts_sent = sum(int.from_bytes(p[8:16], "little") for p in sent if any(p[:8]))
+    assert sent and texts_sent <= 20_000
+    assert {i for i, r in found.items() if r.n_removed} == {7, 400} and found[7].kept == b""
+
+
 def test_contamination_matches_all_windows(spark, docs, corpus):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words = {i: pattern.findall(lowered(t)) for i, t in corpus}
