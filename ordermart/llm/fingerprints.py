@@ -3,6 +3,10 @@
 A fingerprint keeps, of every ``WINDOW`` consecutive ``GRAM``-byte hashes of a text, the smallest,
 the rightmost of equal ones.  Any stretch of ``WINDOW + GRAM - 1`` bytes that two texts share
 therefore gives both the same mark, and a mark's position says where it stands.
+
+Short texts keep every hash, and the shortest those of all byte pairs too.  A long text's marks
+are among all its hashes, so texts on both sides of a limit still share marks.  Two thirds of the
+characters of any text thus leave a mark of the whole.
 """
 
 from __future__ import annotations
@@ -19,39 +23,39 @@ from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns
 from ordermart.llm.tokens import ragged_take
 
-GRAM = 16
-WINDOW = 64
+GRAM = 8
+WINDOW = 32
+_PAIR = 2
 BLOCK_TEXT_BYTES = 16 << 20
 
 
 def marks(block: tb.Block, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Marks of a block's texts: hashes, positions within their texts, and each text's bounds.
 
-    A text shorter than one window has the smallest hash it holds; one shorter than a gram is
-    hashed whole; an empty text has no mark.
+    A text of fewer characters than three times ``gram + window`` has all its grams as marks, and one
+    of fewer than three times ``gram`` all its byte pairs too.  A single byte is hashed as it is; an
+    empty text has no mark.
     """
-    sizes = block.ends - block.starts
+    sizes, edges = block.ends - block.starts, np.append(block.starts, len(block.data))
+    n_chars = np.diff(np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])[edges])
+
+    def every(texts: np.ndarray, width: int) -> np.ndarray:
+        count = np.maximum(sizes[texts] - width + 1, 0)
+        return ragged_take(np.arange(len(block.data)), block.starts[texts], count)
+
     grams = tb.window_hashes(block.data, gram)
-    chosen = [np.zeros(0, np.int64)]
-    if len(grams):
-        place = tb.window_minima(grams, window)
-        inside = tb.window_starts(np.append(block.starts, len(block.data)), gram + window - 1)[: len(place)]
-        place = place[inside]
-        chosen.append(place[np.append(True, place[1:] != place[:-1])] if len(place) else place)
-    short = np.flatnonzero((sizes >= gram) & (sizes < gram + window - 1))
-    if len(short):
-        count = sizes[short] - gram + 1
-        flat = ragged_take(np.arange(len(grams)), block.starts[short], count)
-        row = np.repeat(np.arange(len(short)), count)
-        order = np.lexsort((-flat, grams[flat], row))
-        chosen.append(flat[order[np.cumsum(count) - count]])
-    tiny = np.flatnonzero((sizes > 0) & (sizes < gram))
-    at = np.concatenate([*chosen, block.starts[tiny]])
-    whole = tb.span_hashes(tb.prefix_hashes(block.data), block.starts[tiny], block.ends[tiny])
-    hashes = np.concatenate([grams[np.concatenate(chosen)], whole]) if len(grams) else whole
+    place = tb.window_minima(grams, window)
+    place = place[tb.window_starts(edges, gram + window - 1)[: len(place)]]
+    chosen = np.union1d(place, every(n_chars < 3 * (gram + window), gram))
+    pairs = every(n_chars < 3 * gram, _PAIR)
+    single = block.starts[sizes == 1]
+    at = np.concatenate([chosen, pairs, single])
+    hashes = np.concatenate(
+        [grams[chosen], tb.window_hashes(block.data, _PAIR)[pairs], tb.window_hashes(block.data, 1)[single]]
+    )
     order = np.argsort(at, kind="stable")
     at, hashes = at[order], hashes[order]
-    bounds = np.searchsorted(at, np.append(block.starts, len(block.data)))
+    bounds = np.searchsorted(at, edges)
     return hashes, at - np.repeat(block.starts, np.diff(bounds)), bounds
 
 

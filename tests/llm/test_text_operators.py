@@ -173,6 +173,16 @@ def test_fingerprints_of_edits_and_neighbours(docs, corpus):
     assert longest.near_edited > 0.35 > 0.05 > longest.near_next
 
 
+def test_two_thirds_of_any_text_leave_a_mark(spark):
+    # Made-up texts of every short length, in letters of one byte and of mixed sizes.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(letters, k=n)) for n in range(1, 260) for letters in ("abcdefghij klmnop", "aé€😀 b")]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.n_chars for r in found.where("near_edited = 0").collect()] == []
+    short = found.where("n_chars between 16 and 120").agg(F.min("near_edited"), F.avg("near_edited"), F.avg("near_next")).first()
+    assert short[0] > 0.1 and short[1] > 0.35 > 0.1 > short[2]
+
+
 def test_every_long_shared_stretch_has_a_common_mark(docs):
     marks = by_id(fingerprints.fingerprint(docs))
     assert set(marks[25].hashes) & set(marks[26].hashes)
