@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import contamination, fingerprints, languages, near_duplicates, packing, passages, quality, substrings, token_counts, token_files
-from ordermart.llm.frames import documents, text_sha256
+from ordermart.llm import alignment, contamination, fingerprints, hard_negatives, languages, near_duplicates, neighbours, packing, passages, quality, substrings, token_counts, token_files
+from ordermart.llm.frames import documents, stored, text_sha256
 from ordermart.llm.tokens import tokenizer_path
 from ordermart.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def fold(parts: int) -> F.Column:
@@ -107,3 +109,24 @@ def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the group of alike documents that it belongs to."""
     return near_duplicates.near_duplicate_groups(documents(spark, source_dir))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, 20)
+
+
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Up to 10 hard negatives for each of the 5 best positives of every hundredth embedding."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer's tokens correspond in every document, and how common those links are."""
+    paths = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    aligned = alignment.align_tokens(documents(spark, source_dir), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(text_sha256("groups"))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    renamed = {"n_first": "n_a", "n_second": "n_b"}
+    return alignment.score_links(aligned).withColumnsRenamed(renamed)

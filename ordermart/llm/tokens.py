@@ -37,6 +37,7 @@ _KIND[128:] = 0
 # else the next free one from U+0100.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+BYTE_OF_CHARACTER = {chr(_BYTE_CHARACTERS.get(b, b)): b for b in range(256)}
 
 MAX_CACHED_UNITS = 2_000_000
 
