@@ -30,7 +30,7 @@ from ordermart.llm.tokens import BYTE_OF_CHARACTER, ragged_take
 # A pair of linked ids is one number: the first tokenizer's id, then this many bits of the second's.
 SECOND_BITS = 20
 FREQUENT_PAIRS = 262_144
-MAX_CACHED_BYTES = 1 << 24
+MAX_CACHED_BYTES = 1 << 21
 
 
 class Vocabulary:
@@ -261,7 +261,7 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         own = aligner(first, second)
         for batch in batches:
-            for block in tb.blocks(batch.column("text"), 4 * tb.BLOCK_BYTES):
+            for block in tb.blocks(batch.column("text")):
                 yield {"doc_id": batch.column("doc_id").slice(block.first, len(block.starts)), **own.align(block)}
 
     spaced = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text"))
