@@ -1,9 +1,10 @@
-"""Column expressions shared by the operators; all are built-in Spark expressions (JVM side, codegen)."""
+"""Column expressions shared by the operators; built-in Spark expressions but for Unicode composition."""
 
 from ordermart.functions.exprs import (
     arg_min_struct,
     calendar_days_between,
     checked_decimal,
+    composed,
     day_of_week_sunday_zero,
     exact_mean,
     half_even_quotient,
@@ -16,6 +17,7 @@ __all__ = [
     "arg_min_struct",
     "calendar_days_between",
     "checked_decimal",
+    "composed",
     "day_of_week_sunday_zero",
     "exact_mean",
     "half_even_quotient",

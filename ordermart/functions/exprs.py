@@ -9,9 +9,10 @@ the same way on every engine.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -105,3 +106,9 @@ def month_start(ts: Column | str) -> Column:
 def day_of_week_sunday_zero(d: Column | str) -> Column:
     """Day of week with Sunday as 0 through Saturday as 6."""
     return (F.dayofweek(_col(d)) - 1).cast("long")
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), so that accents stored as separate marks compare equal."""
+    return text.str.normalize("NFC")

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import analytics, kpis, learning, quality
+from ordermart.operators import allocation, analytics, history, kpis, learning, monitoring, quality, reviews
 from ordermart.plans import build
 from ordermart.plans.models import STAGING_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import checkpoint_root, configure, scratch_path
-from ordermart.sources.raw import read_raw
+from ordermart.sources import catalog
+from ordermart.sources.raw import read_raw, read_raw_table
 from ordermart.streaming import marts as stream_marts
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming import sources as stream_sources
@@ -333,6 +334,71 @@ def freight_ratio_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.freight_ratio_by_state(models(spark, source_dir).fct_order_items)
 
 
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a further table of schema marts in overwrite mode and read it back."""
+    layout = warehouse_layout(spark)
+    layout.create(spark)
+    catalog.publish_table(rows, f"{layout.marts}.{name}")
+    return spark.table(f"{layout.marts}.{name}")
+
+
+def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each order and seller, the seller's delivery record when the order was placed."""
+    raw = models(spark, source_dir).raw
+    return history.seller_record_at_purchase(raw.orders, raw.order_items)
+
+
+def dim_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each person lived over time, written as table marts.dim_customers_history."""
+    raw = models(spark, source_dir).raw
+    return _published(spark, "dim_customers_history", history.dim_customers_history(raw.customers, raw.orders))
+
+
+def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders under way, and overdue, at the end of each day per customer state."""
+    raw = models(spark, source_dir).raw
+    return history.open_order_backlog(raw.orders, raw.customers)
+
+
+def payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was paid for each order, split over its lines to the cent."""
+    raw = models(spark, source_dir).raw
+    return allocation.payment_allocation(raw.order_items, raw.payments)
+
+
+def mart_customer_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores per category and seller, written as table marts.mart_customer_satisfaction."""
+    m = models(spark, source_dir)
+    mart = reviews.mart_customer_satisfaction(
+        read_raw_table(spark, source_dir, "raw_order_reviews"), m.raw.order_items, m.dim_products
+    )
+    return _published(spark, "mart_customer_satisfaction", mart)
+
+
+def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review scores by days between promised and actual delivery."""
+    return reviews.review_score_by_delay(
+        read_raw_table(spark, source_dir, "raw_order_reviews"), models(spark, source_dir).raw.orders
+    )
+
+
+def review_words_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of reviews and how far the scores of reviews using them lie from the mean."""
+    configure(spark)
+    return reviews.review_words_by_score(read_raw_table(spark, source_dir, "raw_order_reviews"))
+
+
+def dq_distribution_shift(spark: SparkSession, source_dir: str, threshold: float = 0.1) -> DataFrame:
+    """How far each month's mix of statuses, states and payment types departs from all months before."""
+    return monitoring.dq_distribution_shift(models(spark, source_dir).fct_order_items, threshold)
+
+
+def dq_source_freshness(spark: SparkSession, source_dir: str, warn_after: float = 24, error_after: float = 72) -> DataFrame:
+    """How old the newest known order was at each extract."""
+    configure(spark)
+    return monitoring.dq_source_freshness(read_raw_table(spark, source_dir, "raw_order_arrivals"), warn_after, error_after)
+
+
 def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: delivered orders and an estimate of distinct people."""
     return analytics.approx_unique_customers_by_month(models(spark, source_dir).fct_order_items)

@@ -71,6 +71,21 @@ RAW_COLUMNS = {
         ("product_category_name", _S),
         ("product_category_name_english", _S),
     ],
+    # Read by reports only; the warehouse load does not need them.
+    "raw_order_arrivals": [
+        ("order_id", _S),
+        ("extracted_at", _TS),
+        ("order_purchase_timestamp", _TS),
+    ],
+    "raw_order_reviews": [
+        ("review_id", _S),
+        ("order_id", _S),
+        ("review_score", _L),
+        ("review_comment_title", _S),
+        ("review_comment_message", _S),
+        ("review_creation_date", _TS),
+        ("review_answer_timestamp", _TS),
+    ],
 }
 
 # Columns that identify a row of each raw table; equal keys mean a re-extracted copy.

@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from ordermart.schemas import RAW_TABLES
+from ordermart.schemas import RAW_COLUMNS
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for table in RAW_TABLES.values():
+    for table in RAW_COLUMNS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]

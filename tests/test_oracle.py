@@ -4,7 +4,7 @@ import pytest
 
 from oracle import diff, duckdb_rows, normalized
 from ordermart import jobs
-from ordermart.operators import analytics, kpis, quality
+from ordermart.operators import allocation, analytics, history, kpis, monitoring, quality, reviews
 from ordermart.plans import build
 from ordermart.plans.models import MODEL_SQL, standalone_sql
 from ordermart.streaming import orders as stream_orders
@@ -62,6 +62,15 @@ for _name in [
 ]:
     ORACLE[_name] = standalone_sql(getattr(analytics, f"{_name.upper()}_SQL"))
 
+for _module, _names in {
+    history: ["seller_record_at_purchase", "dim_customers_history", "open_order_backlog"],
+    reviews: ["mart_customer_satisfaction", "review_score_by_delay"],
+    monitoring: ["dq_distribution_shift", "dq_source_freshness"],
+    allocation: ["payment_allocation"],
+}.items():
+    for _name in _names:
+        ORACLE[_name] = standalone_sql(getattr(_module, f"{_name.upper()}_SQL"))
+
 STREAMING = {name for name in ORACLE if name.startswith("streaming_")}
 
 
