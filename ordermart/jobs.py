@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import allocation, analytics, history, kpis, learning, monitoring, quality, reviews
-from ordermart.plans import build
+from ordermart.operators import allocation, analytics, history, kpis, learning, monitoring, quality, quarantine, reviews
+from ordermart.operators.marts import delivered
+from ordermart.plans import build, standing
 from ordermart.plans.models import STAGING_MODELS, Models
 from ordermart.schemas import DELIVERED, ORDER_STATUSES
 from ordermart.session import checkpoint_root, configure, scratch_path
@@ -27,13 +28,27 @@ def models(spark: SparkSession, source_dir: str) -> Models:
     return Models(read_raw(spark, source_dir))
 
 
+# What the three marts read of the fact.
+MART_COLUMNS = [
+    "order_id",
+    "order_month",
+    "order_status",
+    "product_id",
+    "item_price",
+    "item_total_value",
+    "customer_state",
+    "delivery_days",
+    "is_late_delivery",
+]
+
+
 def models_over_written_fact(spark: SparkSession, source_dir: str) -> Models:
-    """The model graph with its fact written first, for jobs that read several marts.
+    """The model graph over a written copy of what its marts read of the fact, for jobs that read several marts.
 
-    The largest join then runs once, and each mart reads only its own columns of the result.
+    The largest join then runs once.  Only delivered lines are written, as the marts read no others.
     """
     graph = models(spark, source_dir)
-    fact, path = graph.fct_order_items, scratch_path(spark, "fact")
+    fact, path = delivered(graph.fct_order_items).select(*MART_COLUMNS), scratch_path(spark, "fact")
     fact.write.parquet(path)
     return graph.replace("fct_order_items", spark.read.schema(fact.schema).parquet(path))
 
@@ -457,6 +472,25 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.dashboard_refresh(spark, layout)
 
 
+def raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sort out the raw rows that the build's checks would reject, keep both kinds, and count them."""
+    configure(spark)
+    store = quarantine.Quarantine(spark, f"{warehouse_layout(spark).location}/quarantine")
+    return store.run(read_raw(spark, source_dir))
+
+
+def update_standing_warehouse(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Bring the warehouse in folder ``warehouse`` up to date with the extracts, and report what changed."""
+    configure(spark)
+    return standing.StandingWarehouse(spark, warehouse).update(read_raw(spark, source_dir))
+
+
+def standing_dashboard(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The dashboard's panels, with the ``n`` best categories, from the standing warehouse in ``source_dir``."""
+    configure(spark)
+    return build.panel_records(standing.StandingWarehouse(spark, source_dir).current().panels(n))
+
+
 # Streaming
 
 

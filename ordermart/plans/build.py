@@ -27,6 +27,7 @@ from ordermart.plans.models import MART_MODELS, STAGING_MODELS, Models
 from ordermart.sources import catalog
 from ordermart.schemas import RAW_TABLES
 from ordermart.session import checkpoint_root
+from ordermart.sources.csv import raw_layer_load
 from ordermart.sources.raw import RawTables, raw_from_catalog, read_raw
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def gate(results: DataFrame, layer: str) -> list[dict]:
     return rows
 
 
-def _in_parallel(tasks) -> None:
+def in_parallel(tasks) -> None:
     """Run independent Spark writes concurrently; Spark schedules their jobs side by side."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         for future in [pool.submit(task) for task in tasks]:
@@ -103,7 +104,7 @@ def stage(
     layout.create(spark)
     logical = list(dict.fromkeys(t for v in views for t in STAGING_INPUTS[v]))
     if raw is not None:
-        _in_parallel(
+        in_parallel(
             [
                 lambda name=name: catalog.publish_table(getattr(raw, name), f"{layout.raw}.{RAW_TABLES[name]}")
                 for name in logical
@@ -148,7 +149,7 @@ def publish_marts(spark: SparkSession, staged: Models, layout: WarehouseLayout)
     published = staged
     # Dimensions and the fact do not depend on each other; the marts read the written fact.
     for wave in (["dim_customers", "dim_products", "dim_date", "fct_order_items"], MART_MODELS[4:]):
-        _in_parallel([lambda n=n, m=published: publish_model(spark, m, n, layout) for n in wave])
+        in_parallel([lambda n=n, m=published: publish_model(spark, m, n, layout) for n in wave])
         for name in wave:
             published = published.replace(name, spark.table(f"{layout.marts}.{name}"))
     return published
@@ -218,6 +219,12 @@ def warehouse_build(spark: SparkSession, raw: RawTables | None, layout: Warehous
     return published_objects(spark, layout)
 
 
+def warehouse_build_from_files(spark: SparkSession, manifest: dict[str, str], layout: WarehouseLayout) -> DataFrame:
+    """Load the CSV sources of ``manifest`` (logical name -> path) into the raw schema, then build from them."""
+    raw_layer_load(spark, manifest, database=layout.raw, location=layout.location)
+    return warehouse_build(spark, None, layout)
+
+
 def warehouse_publish(spark: SparkSession, raw: RawTables, layout: WarehouseLayout) -> DataFrame:
     """Publish all twelve models without gating; returns the catalog read back per object."""
     publish_models(spark, raw, layout, check_staging=False, check_marts=False)
@@ -247,10 +254,11 @@ def metrics_json_export(spark: SparkSession, headline: DataFrame, path: str) ->
     return catalog.read_json_record(spark, path, HEADLINE_SCHEMA)
 
 
-def metrics_export(spark: SparkSession, raw: RawTables, layout: WarehouseLayout, path: str) -> DataFrame:
+def metrics_export(spark: SparkSession, raw: RawTables | None, layout: WarehouseLayout, path: str) -> DataFrame:
     """Rebuild the warehouse, compute the headline KPIs from the published marts, export them as JSON.
 
-    A failed build raises before anything is written to ``path``.
+    ``raw`` None builds from the raw tables already loaded in the raw schema.  A failed build raises
+    before anything is written to ``path``.
     """
     published = publish_models(spark, raw, layout)
     headline = kpis.headline_metrics(
@@ -277,12 +285,17 @@ def dashboard_panels(spark: SparkSession, layout: WarehouseLayout, n_categories:
 
 
 def dashboard_refresh(spark: SparkSession, layout: WarehouseLayout, n_categories: int = 10) -> DataFrame:
-    """All four panels as one result: ``(panel, position, record)`` with each row as a JSON record.
+    """All four panels of the published marts as one result; see ``panel_records``."""
+    return panel_records(dashboard_panels(spark, layout, n_categories))
+
+
+def panel_records(panels: dict[str, DataFrame]) -> DataFrame:
+    """Dashboard panels as one result: ``(panel, position, record)`` with each row as a JSON record.
 
     ``position`` is the row's place in the panel's display order.
     """
     parts = []
-    for panel, df in dashboard_panels(spark, layout, n_categories).items():
+    for panel, df in panels.items():
         ordered = df.withColumn("_record", F.to_json(F.struct(*df.columns)))
         if panel in ("monthly_trend", "top_categories", "delivery_by_state"):
             keys = {

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import staging, star
-from ordermart.schemas import RAW_TABLES, raw_schema
+from ordermart.operators.monitoring import changed_figures
+from ordermart.plans.models import MART_MODELS, Models
+from ordermart.schemas import RAW_KEYS, RAW_TABLES, raw_schema
 from ordermart.sources.raw import RawTables
 from ordermart.sources.versions import VersionedTable, children
 
@@ -109,6 +111,27 @@ def upsert_by_key(table: VersionedTable, updates: DataFrame, key: list[str]) ->
     stored = table.read()
     if stored is None:
         return table.replace(updates.dropDuplicates(key))
+    return table.replace(upserted(stored, updates, key))
+
+
+def upserted(stored: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key of either table; where both have a key, the row of ``updates``."""
     new = updates.select(*stored.columns).dropDuplicates(key)
     old = stored.dropDuplicates(key).join(new.select(*key), key, "left_anti").select(*stored.columns)
-    return table.replace(old.unionByName(new))
+    return old.unionByName(new)
+
+
+def load_impact(raw: RawTables, order_updates: DataFrame) -> DataFrame:
+    """Every figure of the three marts that an extract of order rows would change, old and new.
+
+    Both states are computed from the raw tables, repeated orders counting once; nothing is published.
+    See ``monitoring.changed_figures`` for the columns.
+    """
+
+    def marts(orders: DataFrame) -> dict[str, DataFrame]:
+        tables = {name: getattr(raw, name) for name in RawTables.NAMES} | {"orders": orders}
+        models = Models(RawTables(**tables))
+        return {name: models.get(name) for name in MART_MODELS if name.startswith("mart_")}
+
+    key = RAW_KEYS["raw_orders"]
+    return changed_figures(marts(raw.orders.dropDuplicates(key)), marts(upserted(raw.orders, order_updates, key)))

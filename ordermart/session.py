@@ -55,22 +55,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset and
-    Spark runs in local mode does this pick a fresh local folder (and record it
-    in the session); on a cluster an unset checkpoint directory is an error,
-    since a machine-local folder would not survive the loss of an executor.
+    This is the folder named by ``spark.checkpoint.dir``; without that setting, the checkpoint folder
+    already given to the Spark context.  If there is none and Spark runs in local mode, a fresh local
+    folder is chosen, once per application.  On a cluster that is an error, since a machine-local folder
+    would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="ordermart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.schemas import RAW_TABLES, raw_schema
+from ordermart.sources.catalog import ensure_database, publish_table
 
 # Reader options for the source system's CSV dialect: comma separated, a header
 # line, fields quoted with double quotes and an inner quote doubled, empty
@@ -40,6 +42,14 @@ def _files_by_header(spark: SparkSession, paths: str | list[str], options: dict[
     return list(groups.values())
 
 
+def csv_scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """All columns of headered CSV files as text, matched by each file's own header."""
+    parts = [spark.read.options(**CSV_OPTIONS).csv(files) for files in _files_by_header(spark, paths, CSV_OPTIONS)]
+    if not parts:
+        raise ValueError(f"no CSV header found in {paths}")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV files and return the declared columns, matched by each file's own header.
 
@@ -49,16 +59,56 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType |
     fails the read, and a declared column missing from a header is an error.
     Files without any line are skipped.
 
-    Without a schema all columns are returned with inferred types, and files
-    must agree on the names of their columns, though not on their order.
+    Without a schema all columns are returned, typed by all their values (see
+    ``column_types``); files must agree on the names of their columns, though
+    not on their order.
     """
-    options = CSV_OPTIONS if schema else CSV_OPTIONS | {"inferSchema": "true"}
-    parts = [spark.read.options(**options).csv(files) for files in _files_by_header(spark, paths, CSV_OPTIONS)]
+    if not schema:
+        text = csv_scan_text(spark, paths)
+        return _declared(text, _schema(column_types(text)))
+    parts = [spark.read.options(**CSV_OPTIONS).csv(files) for files in _files_by_header(spark, paths, CSV_OPTIONS)]
     if not parts:
         raise ValueError(f"no CSV header found in {paths}")
-    if schema:
-        parts = [_declared(part, schema) for part in parts]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_declared(part, schema) for part in parts])
+
+
+class ColumnType(NamedTuple):
+    """What the values of a CSV column have in common, and how many fields are empty."""
+
+    name: str
+    type: str
+    n_nulls: int
+
+
+def column_types(text: DataFrame) -> list[ColumnType]:
+    """The narrowest type that fits every value of each column of rows read as text.
+
+    ``bigint``: whole numbers without leading zeros; ``double``: numbers without leading zeros;
+    ``timestamp``: ``YYYY-MM-DD HH:MM:SS``; else, or without any value, ``string``.  So ids and zip
+    prefixes such as ``01037`` stay text.  Each column is summarised over all rows in one aggregation,
+    whose parts merge in any order; one deviating value anywhere changes the type.
+    """
+    tests = {
+        "bigint": lambda c: c.rlike("^-?(0|[1-9][0-9]*)$") & c.try_cast("bigint").isNotNull(),
+        "double": lambda c: c.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"),
+        "timestamp": lambda c: c.rlike("^[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}$") & c.try_cast("timestamp_ntz").isNotNull(),
+    }
+    summaries = []
+    for position, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        filled = F.coalesce(value, F.lit("")) != ""
+        summaries.append(F.count_if(~filled).alias(f"nulls_{position}"))
+        summaries += [F.bool_and(F.when(filled, test(value))).alias(f"{kind}_{position}") for kind, test in tests.items()]
+    found = text.agg(*summaries).first()
+    return [
+        ColumnType(name, next((kind for kind in tests if found[f"{kind}_{k}"]), "string"), found[f"nulls_{k}"])
+        for k, name in enumerate(text.columns)
+    ]
+
+
+def _schema(columns: list[ColumnType]) -> T.StructType:
+    types = {"bigint": T.LongType(), "double": T.DoubleType(), "timestamp": T.TimestampNTZType(), "string": T.StringType()}
+    return T.StructType([T.StructField(c.name, types[c.type]) for c in columns])
 
 
 def _declared(text: DataFrame, schema: T.StructType) -> DataFrame:
@@ -83,25 +133,41 @@ def raw_layer_load(
 
     Each table is replaced in overwrite mode under its declared types.  A
     missing file fails the job before any table is replaced.  Returns one row
-    per table with the number of data rows loaded, read back from the table.
+    per table with the number of data rows loaded.
     """
-    from ordermart.sources.catalog import ensure_database, publish_table
-
-    unknown = [name for name in manifest if name not in RAW_TABLES]
-    if unknown:
-        raise ValueError(f"unknown raw sources: {unknown}")
-    frames = {name: csv_scan(spark, path, raw_schema(RAW_TABLES[name])) for name, path in manifest.items()}
+    frames = {
+        name: csv_scan(spark, path, raw_schema(_raw_table(name))) for name, path in manifest.items()
+    }
     ensure_database(spark, database, location)
     counts = []
     for name, df in frames.items():
-        table = f"{database}.{RAW_TABLES[name]}"
-        publish_table(df, table)
-        counts.append(
-            spark.table(table)
-            .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-            .select(F.lit(RAW_TABLES[name]).alias("table_name"), "row_count")
-        )
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        # Counted on the way to the table, so it is not read again.
+        loaded = Observation()
+        publish_table(df.observe(loaded, F.count(F.lit(1)).alias("row_count")), f"{database}.{RAW_TABLES[name]}")
+        counts.append((RAW_TABLES[name], loaded.get["row_count"]))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def raw_layer_load_inferred(
+    spark: SparkSession, manifest: dict[str, str], database: str = "raw", location: str | None = None
+) -> DataFrame:
+    """Like ``raw_layer_load``, but each column is typed by all its values; see ``column_types``.
+
+    Returns one row per table and column: its position from 1, the type found and the empty fields.
+    """
+    frames = {_raw_table(name): csv_scan_text(spark, path) for name, path in manifest.items()}
+    ensure_database(spark, database, location)
+    found = []
+    for table, text in frames.items():
+        columns = column_types(text)
+        publish_table(_declared(text, _schema(columns)), f"{database}.{table}")
+        found += [(table, c.name, position, c.type, c.n_nulls) for position, c in enumerate(columns, 1)]
+    return spark.createDataFrame(
+        found, "table_name string, column_name string, column_position long, inferred_type string, n_nulls long"
+    )
+
+
+def _raw_table(name: str) -> str:
+    if name not in RAW_TABLES:
+        raise ValueError(f"unknown raw source: {name}")
+    return RAW_TABLES[name]

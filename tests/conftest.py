@@ -14,8 +14,6 @@ def spark():
 
     session = local_session(cores=8, shuffle_partitions=8, app="ordermart-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordermart-test-checkpoints-"))
     yield session
 
 

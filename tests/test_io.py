@@ -231,4 +231,4 @@ def test_csv_files_may_order_their_columns_differently(spark, scratch):
     declared = csv.csv_scan(spark, f"{scratch}/mixed", schema)
     assert sorted(map(tuple, declared.collect())) == [("007", "alpha", 1.5), ("008", "beta", 2.5)]
     inferred = csv.csv_scan(spark, f"{scratch}/mixed").select("code", "name", "price")
-    assert sorted(map(tuple, inferred.collect())) == [(7, "alpha", 1.5), (8, "beta", 2.5)]
+    assert sorted(map(tuple, inferred.collect())) == [("007", "alpha", 1.5), ("008", "beta", 2.5)]

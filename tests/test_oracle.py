@@ -4,7 +4,7 @@ import pytest
 
 from oracle import diff, duckdb_rows, normalized
 from ordermart import jobs
-from ordermart.operators import allocation, analytics, history, kpis, monitoring, quality, reviews
+from ordermart.operators import allocation, analytics, history, kpis, monitoring, quality, quarantine, reviews
 from ordermart.plans import build
 from ordermart.plans.models import MODEL_SQL, standalone_sql
 from ordermart.streaming import orders as stream_orders
@@ -67,6 +67,7 @@ for _module, _names in {
     reviews: ["mart_customer_satisfaction", "review_score_by_delay"],
     monitoring: ["dq_distribution_shift", "dq_source_freshness"],
     allocation: ["payment_allocation"],
+    quarantine: ["raw_quarantine"],
 }.items():
     for _name in _names:
         ORACLE[_name] = standalone_sql(getattr(_module, f"{_name.upper()}_SQL"))
