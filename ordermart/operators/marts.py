@@ -75,11 +75,20 @@ def mart_monthly_revenue(fct: DataFrame) -> DataFrame:
     order where it has one; each order then appears once per month, so the
     order count is a plain count.
     """
-    orders = delivered_order_values(fct)
-    monthly = orders.groupBy("order_month").agg(
+    return monthly_revenue_of(monthly_revenue_sums(fct))
+
+
+def monthly_revenue_sums(fct: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, their summed value, and how many of them have a value."""
+    return delivered_order_values(fct).groupBy("order_month").agg(
         F.count("order_id").alias("n_orders"),
         F.sum("order_value").cast("decimal(38,2)").alias("total_revenue"),
+        F.count("order_value").alias("n_values"),
     )
+
+
+def monthly_revenue_of(monthly: DataFrame) -> DataFrame:
+    """The monthly revenue mart from its sums."""
     return monthly.select(
         "order_month",
         F.col("n_orders").cast("long"),
@@ -141,12 +150,21 @@ def mart_delivery_performance(fct: DataFrame) -> DataFrame:
 
     A NULL late flag (no estimate) counts as on time and stays in the denominator.
     """
-    agg = delivery_tuples(fct).groupBy("customer_state").agg(
+    return delivery_performance_of(delivery_performance_sums(fct))
+
+
+def delivery_performance_sums(fct: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders with a delivery time, their days, and how many came late."""
+    return delivery_tuples(fct).groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("delivery_days").alias("_days"),
         F.count_if(F.col("is_late_delivery")).alias("_late"),
     )
-    return agg.select(
+
+
+def delivery_performance_of(sums: DataFrame) -> DataFrame:
+    """The delivery performance mart from its sums."""
+    return sums.select(
         "customer_state",
         F.col("n_orders").cast("long"),
         round_half_up(exact_mean(F.col("_days"), F.col("n_orders")), 1).alias("avg_delivery_days"),

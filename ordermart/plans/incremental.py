@@ -20,7 +20,7 @@ from ordermart.operators.monitoring import changed_figures
 from ordermart.plans.models import MART_MODELS, Models
 from ordermart.schemas import RAW_KEYS, RAW_TABLES, raw_schema
 from ordermart.sources.raw import RawTables
-from ordermart.sources.versions import VersionedTable, children
+from ordermart.sources.versions import MonthlyTable, VersionedTable, children
 
 FACT_TABLES = ["orders", "order_items", "customers", "payments"]
 
@@ -29,14 +29,14 @@ class IncrementalFact:
     """The item fact kept current batch by batch under ``root``.
 
     ``root/raw/<raw table>/<batch id>`` holds each loaded batch of the four raw
-    tables the fact reads, and ``root/fact`` the fact itself, all as versioned
-    tables.
+    tables the fact reads, as versioned tables, and ``root/fact`` the fact itself
+    by month, so that a merge rewrites only months with a touched order.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fact = VersionedTable(spark, f"{self.root}/fact")
+        self.fact = MonthlyTable(spark, f"{self.root}/fact", "order_month")
 
     def _batch(self, logical: str, batch_id: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/raw/{RAW_TABLES[logical]}/{batch_id}")
@@ -89,11 +89,12 @@ class IncrementalFact:
             staging.stg_payments(payments),
             staging.stg_customers(customers),
         )
-        stored = self.fact.read()
-        if stored is None:
-            return self.fact.replace(recomputed)
-        kept = stored.join(affected, "order_id", "left_anti").select(*star.FCT_COLUMNS)
-        return self.fact.replace(kept.unionByName(recomputed))
+        recomputed = recomputed.select(*star.FCT_COLUMNS)
+        stored = self.fact.read(recomputed.schema)
+        months = self.fact.months_of(orders, "order_purchase_timestamp")
+        months |= self.fact.months_of(stored.join(affected, "order_id", "left_semi"))
+        kept = self.fact.read(recomputed.schema, months).join(affected, "order_id", "left_anti").select(*star.FCT_COLUMNS)
+        return self.fact.replace(kept.unionByName(recomputed), months)
 
     def apply(self, batch_id: str, batch: RawTables) -> DataFrame:
         """Load a batch and merge it; applying the same batch again leaves the fact unchanged."""

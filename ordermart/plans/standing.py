@@ -21,7 +21,7 @@ from ordermart.plans.models import ALL_MODELS, MART_MODELS, STAGING_MODELS, Mode
 from ordermart.schemas import RAW_KEYS, RAW_TABLES, raw_schema
 from ordermart.session import scratch_path
 from ordermart.sources.raw import RawTables
-from ordermart.sources.versions import VersionedTable, children
+from ordermart.sources.versions import VersionedTable, write_parts
 
 # What each written model is computed from; a model whose inputs did not change keeps its parts.
 MODEL_INPUTS = {
@@ -108,11 +108,7 @@ class StandingWarehouse:
         if table not in MONTHS:
             rows.write.parquet(f"{self.root}/{folder}")
             return {folder: folder}
-        # Rebalancing gives each month few files, and splits a large month over several tasks.
-        monthly = rows.withColumn("part", F.date_format(month_start(MONTHS[table]), "yyyy-MM")).hint("rebalance", F.col("part"))
-        monthly.write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        names = [name for name in children(self.spark, f"{self.root}/{folder}") if name.startswith("part=")]
-        return {name: f"{folder}/{name}" for name in names}
+        return write_parts(rows, self.root, folder, F.date_format(month_start(MONTHS[table]), "yyyy-MM"))
 
     def _merge(self, old: Release, logical: str, batch: DataFrame) -> tuple[dict[str, str], DataFrame | None]:
         """A raw table's parts after a batch, and its changed rows (None if there are none).

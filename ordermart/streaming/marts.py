@@ -6,15 +6,14 @@ micro-batch.  For each micro-batch the writer
 
 1. lands the batch's rows in ``<root>/landing/<table>/batch_id=<id>``
    (a replayed batch overwrites its own partition, so landing is idempotent);
-2. finds the orders the batch touches (by order id, or through a customer id)
-   and the mart keys those orders map to before and after the batch;
-3. recomputes the mart rows of exactly those keys from everything landed so far
-   and writes them, with the unchanged rows of other keys, as a new version of
-   the mart.  A stop during that write leaves the last version in place.
-
-Because every step is a deterministic function of the landed data, a restart
-that replays a batch neither loses nor double-counts rows, and once all input
-has arrived the mart equals the batch mart over the complete tables.
+2. finds the orders the batch touches (by order id, or through a customer id);
+3. takes what those orders added to the mart's sums before the batch off the stored
+   sums, puts on what they add after it, and writes the result as a new version.
+   Orders that the batch does not touch are never joined or summed again.
+
+The sums carry the number of the last batch they include, so a replayed batch is
+neither lost nor counted twice, and a stop during a write leaves the last version in
+place.  Once all input has arrived the mart equals the batch mart over the complete tables.
 """
 
 from __future__ import annotations
@@ -53,20 +52,26 @@ def envelope(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 class IncrementalMart:
-    """A mart maintained per micro-batch by recomputing only the keys a batch touches."""
+    """A mart kept as sums per key, from which each micro-batch subtracts and to which it adds.
+
+    ``sums`` groups fact rows by ``key``; an order's rows add to its sums independently of other orders.
+    ``finish`` turns the sums into the mart.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        mart: Callable[[DataFrame], DataFrame],
-        keys: list[str],
+        sums: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+        key: str,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.mart = mart
-        self.keys = keys
-        self.table = VersionedTable(spark, f"{self.root}/mart")
+        self.sums = sums
+        self.finish = finish
+        self.key = key
+        self.table = VersionedTable(spark, f"{self.root}/sums")
 
     def _landing(self, logical: str) -> str:
         return f"{self.root}/landing/{RAW_TABLES[logical]}"
@@ -108,10 +113,14 @@ class IncrementalMart:
 
     def stored(self) -> DataFrame | None:
         """The mart as last written, or None before the first batch."""
-        return self.table.read()
+        sums = self.table.read()
+        return None if sums is None else self.finish(sums.where("n_orders > 0"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: land the batch, then recompute the mart rows of the keys it affects."""
+        """``foreachBatch`` body: land the batch, then correct the sums by what its orders changed."""
+        old = self.table.read()
+        if old is not None and not old.where(F.col("batch_id") >= batch_id).isEmpty():
+            return  # replayed after its sums were written
         self.land(batch, batch_id)
         after = self.landed()
         before = self.landed(F.col("batch_id") < batch_id)
@@ -128,22 +137,17 @@ class IncrementalMart:
             ],
         ).distinct()
         touched = checkpoint(self.spark, touched)
-        affected = (
-            self.fact(restrict(after, touched))
-            .select(*self.keys)
-            .union(self.fact(restrict(before, touched)).select(*self.keys))
-            .distinct()
-        )
-        affected = checkpoint(self.spark, affected)
-        fact_after = self.fact(after)
-        fresh = self.mart(fact_after.join(affected, self._key_match(fact_after, affected), "left_semi"))
-        old = self.stored()
+        added = self.sums(self.fact(restrict(after, touched)))
+        removed = self.sums(self.fact(restrict(before, touched)))
+        values = [c for c in added.columns if c != self.key]
+        parts = [added, removed.select(self.key, *[(-F.col(c)).alias(c) for c in values])]
         if old is not None:
-            fresh = old.join(affected, self._key_match(old, affected), "left_anti").unionByName(fresh)
-        self.table.replace(fresh)
-
-    def _key_match(self, left: DataFrame, right: DataFrame):
-        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
+            parts.append(old.select(self.key, *values))
+        # Keys whose sums fell to zero stay, so that every written state names its batch.
+        totals = reduce(DataFrame.unionByName, parts).groupBy(self.key).agg(
+            *[F.sum(c).cast(added.schema[c].dataType).alias(c) for c in values]
+        )
+        self.table.replace(totals.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def run(self, streams: dict[str, DataFrame], checkpoint_location: str) -> DataFrame:
         """Process everything that has arrived (``availableNow``) and return the current mart."""
@@ -159,7 +163,7 @@ class IncrementalMart:
             raise q.exception()
         current = self.stored()
         if current is None:
-            return self.mart(self.fact(self.landed()))
+            return self.finish(self.sums(self.fact(self.landed())))
         return current
 
 
@@ -182,12 +186,19 @@ def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def monthly_revenue_mart(spark: SparkSession, root: str) -> IncrementalMart:
     """Delivered revenue per purchase month, maintained by month."""
-    return IncrementalMart(spark, root, marts.mart_monthly_revenue, ["order_month"])
+
+    def finish(sums: DataFrame) -> DataFrame:
+        # A month without any valued order has no revenue, rather than none left over.
+        total = F.when(F.col("n_values") > 0, F.col("total_revenue"))
+        return marts.monthly_revenue_of(sums.withColumn("total_revenue", total))
+
+    return IncrementalMart(spark, root, marts.monthly_revenue_sums, finish, "order_month")
 
 
 def delivery_performance_mart(spark: SparkSession, root: str) -> IncrementalMart:
     """Delivery performance per customer state, maintained by state."""
-    return IncrementalMart(spark, root, marts.mart_delivery_performance, ["customer_state"])
+    sums, finish = marts.delivery_performance_sums, marts.delivery_performance_of
+    return IncrementalMart(spark, root, sums, finish, "customer_state")
 
 
 def raw_streams(

@@ -69,9 +69,12 @@ def test_fact_survives_a_stop_during_its_write(spark, scratch):
     first, second = split(raw, "2018-02-01 00:00:00")
     fact = incremental.IncrementalFact(spark, f"{scratch}/inc")
     before = fact.apply("1", first)
-    stop_halfway(before, fact.fact)
-    assert multiset(fact.fact.read()) == multiset(before)
+    january = fact.fact.parts()
+    stop_halfway(fact.fact.listing.read(), fact.fact.listing)
+    assert multiset(fact.fact.read(before.schema)) == multiset(before)
     assert multiset(fact.apply("2", second)) == multiset(Models(raw).fct_order_items)
+    # The second batch holds February only, so January's files stay.
+    assert january.items() <= fact.fact.parts().items() and len(fact.fact.parts()) == 2
 
 
 def test_reloaded_batch_drops_orders_it_no_longer_holds(spark, scratch):
