@@ -3,8 +3,9 @@
 The classifier minimises the non-negative risk of positive-unlabelled learning: good texts
 count as themselves, unlabelled texts as bad ones less the share of good texts among them,
 and that difference is never allowed below zero.  It is an additive model over binned shape
-statistics of a text, so it never sees ids, sources or languages.  A final logistic fit on the
-labelled rows turns its margin into a probability.
+statistics of a text, so it never sees ids, sources or languages.  With squared loss the risk depends on
+the unlabelled texts only through the means and products of their features, which Spark sums over all of
+them.  A final logistic fit on the labelled rows turns the margin into a probability.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns, stored
 
-# Most rows of each kind (good, unlabelled, labelled) that the model is fitted on.
+# Most labelled rows of each kind (good ones, all) that the model is fitted on.
 SAMPLE_ROWS = 20_000
 ACCEPT_SCORE = 0.3
 _BINS = 12
-_STEPS = 400
+_STEPS = 1000
 
 _WHITE_SPACE = tb.byte_class((0x20, 0x20), (0x09, 0x0D))
 _UPPER = tb.byte_class((65, 90))
@@ -108,25 +109,28 @@ def _descend(gradient, size: int, rate: float = 0.05) -> np.ndarray:
     return x
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, labels: np.ndarray) -> QualityModel | None:
-    """Fit on rows of shape statistics; None when there is no good text to learn from.
+def fit(good: np.ndarray, edges: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, labels: np.ndarray) -> QualityModel:
+    """Fit on shape statistics of labelled rows and on the summed ``feature_products`` of unlabelled ones.
 
     The share of good texts among the unlabelled ones is estimated by their share among the
     labelled rows.
     """
-    if not len(good) or not len(unlabelled):
-        return None
-    edges = np.quantile(unlabelled, np.linspace(0, 1, _BINS + 2)[1:-1], axis=0).T.astype(np.float32)
     prior = float(np.clip(labels.mean(), 0.01, 0.99))
-    p, u = _binned(good, edges), _binned(unlabelled, edges)
+    p = _binned(good, edges).astype(np.float64)
+    # Mean products of the features; the last feature is constant, so its row holds their means.
+    on_good, on_all = p.T @ p / len(p), unlabelled / unlabelled[-1, -1]
+
+    def loss(products: np.ndarray, w: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
+        """Mean of ``(1 + sign * margin)**2 / 4`` and its gradient."""
+        pull = products @ w
+        return (1 + 2 * sign * products[-1] @ w + w @ pull) / 4, (pull + sign * products[-1]) / 2
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        on_good, on_unlabelled = _logistic(p @ w), _logistic(u @ w)
-        as_good = -prior * ((1 - on_good) @ p) / len(p)
-        as_bad = (on_unlabelled @ u) / len(u) - prior * (on_good @ p) / len(p)
-        bad_risk = np.mean(-np.log1p(-on_unlabelled + 1e-12)) - prior * np.mean(-np.log1p(-on_good + 1e-12))
+        as_good = prior * loss(on_good, w, -1)[1]
+        (all_bad, pull_all), (good_bad, pull_good) = loss(on_all, w, 1), loss(on_good, w, 1)
+        as_bad = pull_all - prior * pull_good
         # Below zero the difference is overfitted: step back up on it alone.
-        return (as_good + as_bad if bad_risk >= 0 else -as_bad) + 1e-3 * w
+        return (as_good + as_bad if all_bad >= prior * good_bad else -as_bad) + 1e-3 * w
 
     model = QualityModel(edges, _descend(gradient, p.shape[1]), 1.0, 0.0)
     margin = model.margin(labelled)
@@ -140,6 +144,33 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, labels:
     return model._replace(scale=float(scale), shift=float(shift))
 
 
+def bin_edges(shapes: DataFrame) -> np.ndarray:
+    """Edges that cut each statistic into bins of about equally many rows."""
+    shares = [float(q) for q in np.linspace(0, 1, _BINS + 2)[1:-1]]
+    width = shapes.agg(F.max(F.size("shape"))).first()[0]
+    found = shapes.agg(*[F.percentile_approx(F.get("shape", F.lit(k)), shares).alias(f"s{k}") for k in range(width)]).first()
+    return np.array(list(found), np.float32)
+
+
+def feature_products(shapes: DataFrame, edges: np.ndarray) -> np.ndarray:
+    """Sums over all rows of the products of any two features; each task hands on one matrix."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        total = np.zeros((edges.size + 1, edges.size + 1))
+        for batch in batches:
+            features = _binned(_matrix(batch.column("shape")), edges)
+            total += features.T @ features
+        yield {"cell": np.arange(total.size), "total": total.ravel()}
+
+    cells = map_columns(shapes.select("shape"), add_up, "cell long, total double")
+    summed = cells.groupBy("cell").agg(F.sum("total").alias("total")).orderBy("cell").toArrow()
+    return summed.column("total").to_numpy().reshape(edges.size + 1, -1)
+
+
+def _matrix(shapes: pa.Array) -> np.ndarray:
+    return shapes.flatten().to_numpy().reshape(len(shapes), -1) if len(shapes) else np.zeros((0, 1), np.float32)
+
+
 def _sample(rows: DataFrame, *columns: str) -> DataFrame:
     """At most SAMPLE_ROWS rows, picked by a hash of their statistics."""
     return rows.orderBy(F.xxhash64("shape", "doc_id")).limit(SAMPLE_ROWS).select(*columns)
@@ -150,7 +181,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from) -> DataFrame:
 
     Learns only from rows for which the condition ``learn_from`` on doc_id holds: good texts are
     those with ``quality = 1`` in ``labels (doc_id, quality)``, unlabelled ones all of ``docs``.
-    Fitting takes at most SAMPLE_ROWS rows of each kind; every row is scored, empty and null
+    Fitting takes at most SAMPLE_ROWS labelled rows of each kind and all unlabelled ones; every row is scored, empty and null
     texts too.  Without any good text all scores are 0.5.  Repeated rows are scored each.
     """
 
@@ -168,20 +199,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from) -> DataFrame:
     known = shapes.where(learn_from)
     judged = known.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
 
-    def matrix(rows: DataFrame) -> np.ndarray:
-        values = rows.select("shape").toArrow().column("shape").combine_chunks()
-        return values.flatten().to_numpy().reshape(len(values), -1) if len(values) else np.zeros((0, 1), np.float32)
-
     sample = _sample(judged, "shape", "quality").toPandas()
-    labelled = np.stack(sample["shape"].to_numpy()) if len(sample) else np.zeros((0, 1), np.float32)
-    good = matrix(_sample(judged.where("quality = 1"), "shape"))
-    model = fit(good, matrix(_sample(known, "shape")), labelled, sample["quality"].to_numpy(np.float64))
+    good = _sample(judged.where("quality = 1"), "shape").toPandas()
+    model = None
+    if len(good):
+        edges = bin_edges(known)
+        labelled, labels = np.stack(sample["shape"].to_numpy()), sample["quality"].to_numpy(np.float64)
+        model = fit(np.stack(good["shape"].to_numpy()), edges, feature_products(known, edges), labelled, labels)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            values = batch.column("shape")
-            rows = values.flatten().to_numpy().reshape(len(values), -1) if len(values) else np.zeros((0, 1), np.float32)
+            rows = _matrix(batch.column("shape"))
             score = shared.value.score(rows) if shared.value else np.full(len(rows), 0.5)
             yield {"doc_id": batch.column("doc_id"), "score": score.astype(np.float64)}
 

@@ -121,3 +121,29 @@ def test_alignment_digests(spark, tmp_path):
     found = {r.doc_id: r for r in jobs.document_token_alignment(spark, str(tmp_path)).collect()}
     groups = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in plain_groups(TEXTS[0]))
     assert found[1].groups_sha256 == sha256(groups.encode()).hexdigest() and found[2].groups_sha256 == ""
+
+
+def test_quality_model_sums_features_over_all_texts(spark):
+    from ordermart.llm import quality
+
+    # Made-up statistics; the sums must not depend on how the rows are spread.
+    rng = np.random.default_rng(3)
+    values = rng.random((500, 3)).astype(np.float32)
+    shapes = spark.createDataFrame([(v.tolist(),) for v in values], "shape array<float>").repartition(7)
+    edges = quality.bin_edges(shapes)
+    assert np.allclose(edges, np.quantile(values, np.linspace(0, 1, edges.shape[1] + 2)[1:-1], axis=0).T, atol=0.02)
+    features = np.hstack([(values[:, :, None] > edges[None]).reshape(500, -1), np.ones((500, 1))]).astype(float)
+    assert np.array_equal(quality.feature_products(shapes, edges), features.T @ features)
+
+
+def test_quality_of_null_and_unlabelled_texts(spark):
+    from ordermart.llm import quality
+
+    # Made-up texts with columns named like those that the operator makes.
+    rows = [(i, t, 0.1, "x") for i, t in enumerate([None, "", "Plain words, well put.", "@@ 77 ## 12", "Plain words, well put."])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, shape string")
+    none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    assert {r.score for r in quality.score_quality(docs, none, F.lit(True)).collect()} == {0.5}
+    some = spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, some, F.lit(True)).collect()}
+    assert len(scores) == 5 and scores[2] == scores[4] > scores[3] and all(0 <= s <= 1 for s in scores.values())
