@@ -2,10 +2,12 @@
 
 Removing repeated passages takes several passes over all texts, each of which must learn what
 other documents hold.  Texts are packed once into compressed blocks of a few megabytes.  A pass
-sends small packets from each block to hash buckets; a bucket answers every packet with bits, and
-the next pass reads the blocks beside their answers.  A value is sent once per block however
-often the block holds it, so no bucket receives more than one copy per block of even the most
-repeated passage.
+asks about hashes or pieces of text, and the next pass reads the blocks beside the answers.  A value
+is sent once per block however often the block holds it, so even the most repeated passage arrives
+no more than once per block.
+
+Hashes travel as rows that Spark groups (``shared_keys``), so their cost grows with the text alone.  Text travels in packets from
+each block to hash buckets, which answer every packet with bits (``kept_answers``).
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm import textblocks as tb
@@ -65,29 +67,37 @@ def bucket_cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
 
 
-def hash_packets(block: int, hashes: np.ndarray, buckets: int) -> dict:
-    """Packets with a block's sorted distinct hashes."""
-    cuts = bucket_cuts(hashes, buckets)
-    used = np.flatnonzero(np.diff(cuts))
-    return {
-        "bucket": used,
-        "block": np.full(len(used), block),
-        "packet": [hashes[cuts[k] : cuts[k + 1]].tobytes() for k in used.tolist()],
-    }
+def distinct_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of each combination of keys, in their order; for all places, which one and how many are equal."""
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return order[new], group, np.bincount(group)
+
+
+def key_rows(block: pa.Scalar, keys: list[np.ndarray]) -> dict:
+    """A row for each distinct combination of a block's keys, numbered in their order."""
+    index, _, _ = distinct_keys(keys)
+    rows = {"block": np.full(len(index), block.as_py()), "place": np.arange(len(index))}
+    return rows | {f"key{k}": key[index].view(np.int64) for k, key in enumerate(keys)}
 
 
-def repeated_hashes(packets: list[bytes]) -> list[np.ndarray]:
-    """For each hash of each packet, whether another packet has it too."""
-    hashes = np.frombuffer(b"".join(packets), np.uint64)
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    same = ordered[1:] == ordered[:-1]
-    twice = np.zeros(len(hashes), bool)
-    twice[order] = np.append(same, False) | np.append(False, same)
-    return np.split(twice, np.cumsum([len(p) // 8 for p in packets])[:-1])
+def shared_keys(blocks: DataFrame, questions: Callable, name: str, width: int = 1) -> DataFrame:
+    """Store which keys of each block another block has too: ``block, <name>``, a list of the keys' places.
+
+    ``questions`` maps a task's batches to ``key_rows`` of ``width`` keys.  The keys are shuffled once.  A
+    key has at most one row per block, so even one that all texts hold stays millions of times smaller
+    than the corpus, and Spark spills it if need be.
+    """
+    keys = [f"key{k}" for k in range(width)]
+    rows = map_columns(blocks, questions, ", ".join(["block long", "place int", *(f"{key} long" for key in keys)]))
+    found = rows.withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("blocks > 1")
+    return stored(found.groupBy("block").agg(F.collect_list("place").alias(name)), name)
 
 
-def kept_answers(blocks: DataFrame, questions: Callable, name: str, answer: Callable = repeated_hashes) -> DataFrame:
+def kept_answers(blocks: DataFrame, questions: Callable, name: str, answer: Callable) -> DataFrame:
     """Send packets from all blocks to their buckets and store the answers: ``block, <name>``.
 
     ``questions`` maps a task's batches to packet columns; ``answer`` maps all packets of one
@@ -118,7 +128,10 @@ def read_answers(answers: pa.Scalar) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8), *found]).astype(bool)
 
 
-def repeated_anywhere(hashes: np.ndarray, answers: pa.Scalar) -> np.ndarray:
-    """For each hash of a block, in any order, whether it occurs again in the block or in another."""
-    _, group, n = np.unique(hashes, return_inverse=True, return_counts=True)
-    return ((n > 1) | read_answers(answers))[group]
+def repeated_anywhere(keys: list[np.ndarray], shared: pa.Scalar) -> np.ndarray:
+    """For each key of a block, in any order, whether it occurs again in the block or in another."""
+    _, group, n = distinct_keys(keys)
+    repeated = n > 1
+    if shared.is_valid:
+        repeated[shared.values.to_numpy()] = True
+    return repeated[group]

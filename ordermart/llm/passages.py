@@ -3,8 +3,9 @@
 A passage is ``WINDOW`` consecutive words.  Hashing every window would move the whole corpus, so
 documents first hash shorter anchors, only at word positions whose remainder by ``PERIOD`` is in a
 difference cover.  The cover holds two remainders at any distance, so two equal windows, wherever
-they start, share an anchor at the same place within them.  Only windows around repeated anchors
-are then compared in full.
+they start, share an anchor at the same place within them.  Matches are then extended: the windows
+around repeated anchors are compared whole, by two independent 64-bit hashes.  Among 10^13 windows
+(100 TB of text) the chance that any two different ones agree in both is below 10^-11.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from ordermart.llm.frames import map_columns
 WINDOW = 35
 PERIOD = 21
 COVER = (3, 6, 7, 12, 14)  # every distance below PERIOD is a difference of two of these, modulo PERIOD
-BUCKET_TEXT_BYTES = 32 << 20
 
 _SEPARATORS = tb.byte_class((0x20, 0x20), (0x09, 0x0D))
 
@@ -35,13 +35,17 @@ def _anchors(hashes: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nd
     return at, tb.window_hashes(hashes, width)[at]
 
 
-def _candidates(hashes: np.ndarray, bounds: np.ndarray, window: int, answers: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the windows that hold a repeated anchor, and their hashes."""
+def _candidates(row: dict, block: tb.Block, spans: tb.Words, window: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Starts of the windows that hold a repeated anchor, and both their hashes."""
+    hashes, bounds = tb.word_hashes(block.data, spans), spans.bounds
     at, anchors = _anchors(hashes, bounds, window)
-    at = at[bs.repeated_anywhere(anchors, answers)]
+    at = at[bs.repeated_anywhere([anchors], row["anchors"])]
     near = tb.covered(np.maximum(at - PERIOD + 1, 0), at + 1, len(hashes))
     starts = np.flatnonzero(near & tb.window_starts(bounds, window))
-    return starts, tb.window_hashes(hashes, window)[starts]
+    if not len(starts):
+        return starts, [np.zeros(0, np.uint64)] * 2
+    second = tb.word_hashes(tb.SECOND_VALUES[block.data], spans)
+    return starts, [tb.window_hashes(values, window)[starts] for values in (hashes, second)]
 
 
 def _join_words(data: np.ndarray, spans: tb.Words, kept: np.ndarray) -> list[bytes]:
@@ -67,24 +71,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     separate documents; other columns are ignored.  ``window`` must exceed ``PERIOD``.
     """
     blocks = bs.store_blocks(docs)
-    buckets = bs.total_size(blocks) // BUCKET_TEXT_BYTES + 1
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
             spans = tb.words(block, _SEPARATORS)
             _, anchors = _anchors(tb.word_hashes(block.data, spans), spans.bounds, window)
-            yield bs.hash_packets(row["block"].as_py(), np.unique(anchors), buckets)
+            yield bs.key_rows(row["block"], [anchors])
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
             spans = tb.words(block, _SEPARATORS)
-            _, windows = _candidates(tb.word_hashes(block.data, spans), spans.bounds, window, row["anchors"])
-            yield bs.hash_packets(row["block"].as_py(), np.unique(windows), buckets)
+            yield bs.key_rows(row["block"], _candidates(row, block, spans, window)[1])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
             spans = tb.words(block, _SEPARATORS)
-            starts, windows = _candidates(tb.word_hashes(block.data, spans), spans.bounds, window, row["anchors"])
+            starts, windows = _candidates(row, block, spans, window)
             starts = starts[bs.repeated_anywhere(windows, row["windows"])]
             gone = tb.covered(starts, starts + window, len(spans.starts))
             n_gone = np.concatenate([[0], np.cumsum(gone)])
@@ -95,9 +97,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 "kept": pa.array(_join_words(block.data, spans, ~gone), pa.binary()),
             }
 
-    anchors = bs.kept_answers(blocks, send_anchors, "anchors")
+    anchors = bs.shared_keys(blocks, send_anchors, "anchors")
     with_anchors = bs.beside(blocks, anchors)
-    windows = bs.kept_answers(with_anchors, send_windows, "windows")
+    windows = bs.shared_keys(with_anchors, send_windows, "windows", width=2)
     return map_columns(
         bs.beside(with_anchors, windows), remove, "doc_id long, n_words long, n_removed long, kept string"
     )

@@ -32,7 +32,6 @@ WINDOW_BUCKET_BYTES = 8 << 20
 # Every byte takes a dozen 8-byte numbers while a block is searched.
 STORED_BYTES = 2 << 20
 
-_SECOND_VALUES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
 _HASHED = bytes(8)  # heads a packet of window hashes; a packet of pieces starts with their number
 
 
@@ -78,7 +77,7 @@ class _Pieces:
         """Both hashes of the distinct windows of some pieces; for all windows, which one and how many are equal."""
         text, sizes = self.texts(data, chosen)
         at = np.flatnonzero(tb.window_starts(np.concatenate([[0], np.cumsum(sizes)]), self.window))
-        first, second = (tb.window_hashes(values, self.window)[at] for values in (text, _SECOND_VALUES[text]))
+        first, second = (tb.window_hashes(values, self.window)[at] for values in (text, tb.SECOND_VALUES[text]))
         first, index, group, n = np.unique(first, return_index=True, return_inverse=True, return_counts=True)
         return first, second[index], group, n
 

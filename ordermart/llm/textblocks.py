@@ -22,6 +22,8 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
+# Other values for the bytes: hashes of these are independent of hashes of the bytes themselves.
+SECOND_VALUES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Block(NamedTuple):
