@@ -6,8 +6,9 @@ asks about hashes or pieces of text, and the next pass reads the blocks beside t
 is sent once per block however often the block holds it, so even the most repeated passage arrives
 no more than once per block.
 
-Hashes travel as rows that Spark groups (``shared_keys``), so their cost grows with the text alone.  Text travels in packets from
-each block to hash buckets, which answer every packet with bits (``kept_answers``).
+Hashes travel as rows that Spark groups (``shared_keys``), so their cost grows with the text
+alone.  Text travels in packets from each block to hash buckets, which answer every packet with
+bits (``kept_answers``).
 """
 
 from __future__ import annotations
@@ -80,8 +81,8 @@ def distinct_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
 def key_rows(block: pa.Scalar, keys: list[np.ndarray]) -> dict:
     """A row for each distinct combination of a block's keys, numbered in their order."""
     index, _, _ = distinct_keys(keys)
-    rows = {"block": np.full(len(index), block.as_py()), "place": np.arange(len(index))}
-    return rows | {f"key{k}": key[index].view(np.int64) for k, key in enumerate(keys)}
+    rows = {f"key{k}": key[index].view(np.int64) for k, key in enumerate(keys)}
+    return rows | {"block": np.full(len(index), block.as_py()), "place": np.arange(len(index))}
 
 
 def shared_keys(blocks: DataFrame, questions: Callable, name: str, width: int = 1) -> DataFrame:
@@ -92,7 +93,8 @@ def shared_keys(blocks: DataFrame, questions: Callable, name: str, width: int =
     than the corpus, and Spark spills it if need be.
     """
     keys = [f"key{k}" for k in range(width)]
-    rows = map_columns(blocks, questions, ", ".join(["block long", "place int", *(f"{key} long" for key in keys)]))
+    # Keys and places hardly compress: side by side, they leave the rest of a row in one piece that does.
+    rows = map_columns(blocks, questions, ", ".join(["block long", *(f"{key} long" for key in keys), "place int"]))
     found = rows.withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("blocks > 1")
     return stored(found.groupBy("block").agg(F.collect_list("place").alias(name)), name)
 
