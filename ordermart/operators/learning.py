@@ -7,7 +7,7 @@ computed with grouped sums, so training data never leaves the cluster.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.classification import LogisticRegression
@@ -93,6 +93,9 @@ def order_features(fct: DataFrame) -> DataFrame:
     )
 
 
+MAX_STEPS = 500  # of the late-delivery model's optimiser; reaching it is an error
+
+
 def late_delivery_pipeline() -> Pipeline:
     """Index and one-hot the categorical features, assemble, scale, then logistic regression."""
     state = StringIndexer(inputCol="customer_state", outputCol="state_idx", handleInvalid="keep")
@@ -102,10 +105,18 @@ def late_delivery_pipeline() -> Pipeline:
     )
     assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["state_vec", "pay_vec"], outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_STEPS, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[state, pay, onehot, assemble, scale, lr])
 
 
+def fit_late_delivery(labelled: DataFrame) -> PipelineModel:
+    """Fit the late-delivery model on labelled orders; an error if it has not converged."""
+    model = late_delivery_pipeline().fit(labelled)
+    if model.stages[-1].summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"the late-delivery model did not converge within {MAX_STEPS} steps")
+    return model
+
+
 def time_split(features: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Split labelled orders by purchase time: the earliest ``train_share`` trains, the rest is held out."""
     labelled = features.where("is_labelled")
@@ -119,7 +130,7 @@ def train_late_delivery(fct: DataFrame):
     """Fit the late-delivery model on the earlier orders; returns ``(model, held_out_auc)``."""
     features = _computed_once(order_features(fct))
     train, test = time_split(features)
-    model = late_delivery_pipeline().fit(train)
+    model = fit_late_delivery(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return model, auc
 
@@ -131,7 +142,7 @@ def late_delivery_scores(fct: DataFrame) -> DataFrame:
     the same pipeline on a time split.
     """
     features = _computed_once(order_features(fct))
-    model = late_delivery_pipeline().fit(features.where("is_labelled"))
+    model = fit_late_delivery(features.where("is_labelled"))
     open_orders = features.where(F.col("order_status").isin(OPEN_STATUSES))
     scored = model.transform(open_orders)
     p = vector_to_array("probability")[1]
@@ -298,7 +309,7 @@ def late_delivery_evaluation(fct: DataFrame) -> DataFrame:
     """Held-out quality of the late-delivery model: orders in each split, late share, ROC AUC on the later orders."""
     features = _computed_once(order_features(fct))
     train, test = time_split(features)
-    model = late_delivery_pipeline().fit(train)
+    model = fit_late_delivery(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
