@@ -6,9 +6,7 @@ asks about hashes or pieces of text, and the next pass reads the blocks beside t
 is sent once per block however often the block holds it, so even the most repeated passage arrives
 no more than once per block.
 
-Hashes travel as rows that Spark groups (``shared_keys``), so their cost grows with the text
-alone.  Text travels in packets from each block to hash buckets, which answer every packet with
-bits (``kept_answers``).
+Questions travel as rows that Spark groups (``shared_keys``), so their cost grows with the text alone.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns, stored
 
 STORED_BYTES = 4 << 20
-_PACKETS = "bucket long, block long, packet binary"
 
 
 def store_blocks(docs: DataFrame, size: int = STORED_BYTES) -> DataFrame:
@@ -62,12 +59,6 @@ def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, tb.Bl
             yield row, tb.Block(0, np.frombuffer(raw, np.uint8), np.concatenate([[0], ends[:-1]]), ends)
 
 
-def bucket_cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bounds of each bucket's share of sorted hashes."""
-    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
-
-
 def distinct_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One place of each combination of keys, in their order; for all places, which one and how many are equal."""
     order = np.lexsort(keys[::-1])
@@ -99,37 +90,11 @@ def shared_keys(blocks: DataFrame, questions: Callable, name: str, width: int =
     return stored(found.groupBy("block").agg(F.collect_list("place").alias(name)), name)
 
 
-def kept_answers(blocks: DataFrame, questions: Callable, name: str, answer: Callable) -> DataFrame:
-    """Send packets from all blocks to their buckets and store the answers: ``block, <name>``.
-
-    ``questions`` maps a task's batches to packet columns; ``answer`` maps all packets of one
-    bucket to a bit array each.  A block's answers stand in bucket order.
-    """
-
-    def reply(table: pa.Table) -> pa.Table:
-        bits = answer([p.as_py() for p in table.column("packet")])
-        packed = pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())
-        sizes = pa.array([len(b) for b in bits], pa.int64())
-        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "n": sizes, "bits": packed})
-
-    replies = map_columns(blocks, questions, _PACKETS).groupBy("bucket").applyInArrow(
-        reply, "block long, bucket long, n long, bits binary"
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("bucket", "n", "bits")))
-    return stored(replies.groupBy("block").agg(ordered.alias(name)), name)
-
-
 def beside(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Each block with its answers, null if it asked nothing.  Both grow with the corpus: neither is broadcast."""
     return blocks.join(answers.hint("merge"), "block", "left")
 
 
-def read_answers(answers: pa.Scalar) -> np.ndarray:
-    """The bits of all of a block's answers, one after the other."""
-    found = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]) for a in answers.as_py() or []]
-    return np.concatenate([np.zeros(0, np.uint8), *found]).astype(bool)
-
-
 def repeated_anywhere(keys: list[np.ndarray], shared: pa.Scalar) -> np.ndarray:
     """For each key of a block, in any order, whether it occurs again in the block or in another."""
     _, group, n = distinct_keys(keys)

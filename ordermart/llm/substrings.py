@@ -2,13 +2,14 @@
 
 Every window of ``WINDOW`` bytes is owned by one anchor: the smallest hash among the
 ``GRAM``-byte strings inside it.  Equal windows have equal anchors, so only the surroundings of
-anchors that occur again need comparing.  Those pieces of text meet in buckets, where their
-suffixes are ordered by the polynomial hash of their first ``WINDOW`` bytes, taken from prefix
-hashes; neighbours with equal hashes are then compared byte by byte.
+anchors that occur again need comparing.  Each of those pieces of text is one row.  The rows meet
+in buckets by anchor, where their suffixes are ordered by the polynomial hash of their first
+``WINDOW`` bytes, taken from prefix hashes; neighbours with equal hashes are then compared byte by byte.
 
 A common line with a different text around it each time has more pieces than one task can hold.
 Around such anchors no text is sent: each block sends two independent 64-bit hashes of every
-window, once, to buckets by window, so even the most common line spreads over all of them.
+window, once, as rows grouped by window, so even the most common line spreads over all tasks.
+All rows sent grow with the repeated text alone, however many blocks and buckets there are.
 """
 
 from __future__ import annotations
@@ -17,23 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ordermart.llm import blockstore as bs
 from ordermart.llm import textblocks as tb
-from ordermart.llm.frames import map_columns
+from ordermart.llm.frames import map_columns, stored
 from ordermart.llm.tokens import ragged_take
 
 WINDOW = 200
 GRAM = 32
-ANCHOR_BUCKET_BYTES = 64 << 20
 PIECE_BUCKET_BYTES = 2 << 20
-WINDOW_BUCKET_BYTES = 8 << 20
 # Every byte takes a dozen 8-byte numbers while a block is searched.
 STORED_BYTES = 2 << 20
 
-_HASHED = bytes(8)  # heads a packet of window hashes; a packet of pieces starts with their number
-
 
 class _Pieces:
     """Runs of windows with the same anchor: window starts ``first..last``, all in one document."""
@@ -50,90 +48,76 @@ class _Pieces:
         self.first = starts[at]
         self.last = starts[np.append(at[1:], len(starts)) - 1] if len(at) else at
         self.anchors = tb.mix(grams[owner[at]])  # minima are small numbers: spread them over all buckets
-        self.common = np.zeros(len(at), bool)
         self.window = window
 
-    def keep_repeated(self, answers: pa.Scalar) -> None:
-        """Keep the pieces whose anchor occurs again, and note which anchors are common."""
-        _, group, n = np.unique(self.anchors, return_inverse=True, return_counts=True)
-        elsewhere, common = bs.read_answers(answers).reshape(-1, 2).T
-        chosen = ((n > 1) | elsewhere)[group]
+    def take(self, chosen: np.ndarray) -> None:
         self.first, self.last, self.anchors = self.first[chosen], self.last[chosen], self.anchors[chosen]
-        self.common = common[group][chosen]
 
-    def distinct(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One piece of each text, ordered by anchor; for all pieces, which one and how many are equal."""
+    def distinct(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One piece of each text, ordered by anchor; for all pieces, whether the block holds their text again."""
         text = tb.span_hashes(tb.prefix_hashes(data), self.first, self.last + self.window)
-        keys = np.stack([self.anchors, text], 1)
-        _, index, group, n = np.unique(keys, axis=0, return_index=True, return_inverse=True, return_counts=True)
-        return index, group.ravel(), n
-
-    def texts(self, data: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of some pieces, one after the other, and the size of each."""
-        sizes = self.last[chosen] + self.window - self.first[chosen]
-        return ragged_take(data, self.first[chosen], sizes), sizes
-
-    def windows(self, data: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Both hashes of the distinct windows of some pieces; for all windows, which one and how many are equal."""
-        text, sizes = self.texts(data, chosen)
-        at = np.flatnonzero(tb.window_starts(np.concatenate([[0], np.cumsum(sizes)]), self.window))
-        first, second = (tb.window_hashes(values, self.window)[at] for values in (text, tb.SECOND_VALUES[text]))
-        first, index, group, n = np.unique(first, return_index=True, return_inverse=True, return_counts=True)
-        return first, second[index], group, n
-
-
-def _anchor_packets(block: int, anchors: np.ndarray, buckets: int) -> dict:
-    """Packets with the sorted anchors of a block's distinct pieces: their number, each once, then counts above one."""
-    anchors, n = np.unique(anchors, return_counts=True)
-    cuts = bs.bucket_cuts(anchors, buckets)
-    used = np.flatnonzero(np.diff(cuts))
-    packets = []
-    for k in used.tolist():
-        mine, counts = anchors[cuts[k] : cuts[k + 1]], n[cuts[k] : cuts[k + 1]].astype(np.uint64)
-        many = np.flatnonzero(counts > 1)
-        packets.append(np.concatenate([np.array([len(mine)], np.uint64), mine, many.astype(np.uint64), counts[many]]).tobytes())
-    return {"bucket": used, "block": np.full(len(used), block), "packet": packets}
-
-
-def _judge_anchors(packets: list[bytes], most: int) -> list[np.ndarray]:
-    """For each anchor of each packet, whether another packet has it and whether more than ``most`` pieces do."""
-    anchors, counts = [], []
-    for packet in packets:
-        values = np.frombuffer(packet, np.uint64)
-        stop = int(values[0]) + 1
-        many, n = np.split(values[stop:].astype(np.int64), 2)
-        anchors.append(values[1:stop])
-        counts.append(np.ones(stop - 1, np.int64))
-        counts[-1][many] = n
-    _, group = np.unique(np.concatenate(anchors), return_inverse=True)
-    pieces = np.bincount(group, np.concatenate(counts))
-    answers = np.stack([np.bincount(group) > 1, pieces > most], 1)[group]
-    return [a.ravel() for a in np.split(answers, np.cumsum([len(a) for a in anchors])[:-1])]
-
-
-def _same_hashes(packets: list[bytes]) -> list[np.ndarray]:
-    """For each window of each packet, whether another packet has one with both hashes equal."""
-    pairs = [np.frombuffer(packet, np.uint64, offset=len(_HASHED)).reshape(2, -1) for packet in packets]
-    first, second = np.concatenate(pairs, 1)
-    order = np.lexsort((second, first))
-    same = (first[order[1:]] == first[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
-    twice = np.zeros(len(first), bool)
-    twice[order] = np.append(same, False) | np.append(False, same)
-    return np.split(twice, np.cumsum([p.shape[1] for p in pairs])[:-1])
-
-
-def _same_windows(packets: list[bytes], window: int) -> list[np.ndarray]:
-    """For each window of each packet, whether the bucket holds it again."""
-    if packets[0].startswith(_HASHED):
-        return _same_hashes(packets)
-    sizes, texts = [], []
-    for packet in packets:
-        count, size = np.frombuffer(packet, np.int64, 2)
-        sizes.append(np.frombuffer(packet, np.int64, count, 16))
-        texts.append(pa.decompress(packet[16 + 8 * count :], int(size), "zstd", asbytes=True))
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-    starts = np.flatnonzero(tb.window_starts(bounds, window))
+        index, group, n = bs.distinct_keys([self.anchors, text])
+        return index, n[group] > 1
+
+
+def _shared(row: dict, block: tb.Block, window: int) -> tuple[_Pieces, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of a block whose anchor occurs again, and whether the block holds their text again.
+
+    Also returns which of them to compare by their text, and which by hashes of their windows: one of
+    each text, ordered by anchor.
+    """
+    pieces = _Pieces(block, window)
+    _, group, n = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
+    sent, common = np.zeros(len(n), bool), np.zeros(len(n), bool)
+    for marks, name in ((sent, "anchors"), (common, "common")):
+        if row[name].is_valid:
+            marks[row[name].values.to_numpy()] = True
+    chosen = (sent | (n > 1))[group]
+    sent, common = sent[group][chosen], common[group][chosen]
+    pieces.take(chosen)
+    index, twice = pieces.distinct(block.data)
+    return pieces, twice, index[sent[index] & ~common[index]], index[common[index]]
+
+
+def _windows(block: tb.Block, pieces: _Pieces, chosen: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Starts of all windows of some pieces, and both their hashes."""
+    lengths = pieces.last[chosen] - pieces.first[chosen] + 1
+    starts = np.repeat(pieces.first[chosen] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+    if not len(starts):
+        return starts, [np.zeros(0, np.uint64)] * 2
+    return starts, [tb.window_hashes(v, pieces.window)[starts] for v in (block.data, tb.SECOND_VALUES[block.data])]
+
+
+def _shared_anchors(rows: DataFrame, most: int) -> DataFrame:
+    """``block, anchors, common``: places of a block's anchors with several texts around them, and with over ``most``."""
+    found = rows.withColumn("pieces", F.sum("n").over(Window.partitionBy("anchor"))).where("pieces > 1")
+    common = F.collect_list(F.when(F.col("pieces") > most, F.col("place"))).alias("common")
+    return stored(found.groupBy("block").agg(F.collect_list("place").alias("anchors"), common), "anchors")
+
+
+def _repeated_spans(pieces: DataFrame, window: int) -> DataFrame:
+    """``block, spans``: where each block holds text that another piece has too; pieces are ``bucket, block, at, text``."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        (texts,) = tb.blocks(table.column("text"), 1 << 62)
+        starts = _repeated_windows(texts, window)
+        new = np.ones(len(starts), bool)
+        new[1:] = starts[1:] != starts[:-1] + 1
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(starts))[: len(first)] - 1
+        piece = np.searchsorted(texts.starts, starts[first], side="right") - 1
+        shift = table.column("at").to_numpy()[piece] - texts.starts[piece]
+        spans = {"start": starts[first] + shift, "stop": starts[last] + window + shift}
+        return pa.table({"block": table.column("block").to_numpy()[piece]} | spans)
+
+    spans = pieces.groupBy("bucket").applyInArrow(compare, "block long, start long, stop long")
+    return stored(spans.groupBy("block").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+
+
+def _repeated_windows(texts: tb.Block, window: int) -> np.ndarray:
+    """Starts of the windows inside the texts that occur more than once."""
+    data = texts.data
+    starts = np.flatnonzero(tb.window_starts(np.append(texts.starts, len(data)), window))
     hashes = tb.window_hashes(data, window)[starts]
     order = np.argsort(hashes)
     ordered = hashes[order]
@@ -148,8 +132,7 @@ def _same_windows(packets: list[bytes], window: int) -> list[np.ndarray]:
         for k in group.tolist():
             other = seen.setdefault(data[starts[k] : starts[k] + window].tobytes(), k)
             repeated[[k, other]] |= other != k
-    per_packet = [int((s - window + 1).sum()) for s in sizes]
-    return np.split(repeated, np.cumsum(per_packet)[:-1])
+    return starts[repeated]
 
 
 def _equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -175,57 +158,46 @@ def remove_repeated_substrings(
     around them are compared by window hashes; the result is the same.
     """
     blocks = bs.store_blocks(docs, STORED_BYTES)
-    size = bs.total_size(blocks)
-    anchor_buckets, piece_buckets = size // ANCHOR_BUCKET_BYTES + 1, size // PIECE_BUCKET_BYTES + 1
-    window_buckets = size // WINDOW_BUCKET_BYTES + 1
+    buckets = bs.total_size(blocks) // PIECE_BUCKET_BYTES + 1
     most = common_bytes // (2 * window - GRAM)  # no piece is longer
 
-    def repeated_pieces(row: dict, block: tb.Block) -> _Pieces:
-        pieces = _Pieces(block, window)
-        pieces.keep_repeated(row["anchors"])
-        return pieces
-
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
             pieces = _Pieces(block, window)
-            index, _, _ = pieces.distinct(block.data)
-            yield _anchor_packets(row["block"].as_py(), pieces.anchors[index], anchor_buckets)
+            index, _ = pieces.distinct(block.data)
+            anchors, n = np.unique(pieces.anchors[index], return_counts=True)
+            places = {"block": np.full(len(n), row["block"].as_py()), "place": np.arange(len(n))}
+            yield {"anchor": anchors.view(np.int64), "n": n} | places
 
     def send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
-            pieces = repeated_pieces(row, block)
-            index, _, _ = pieces.distinct(block.data)
-            first, second, _, _ = pieces.windows(block.data, index[pieces.common[index]])
-            index = index[~pieces.common[index]]
-            cuts = bs.bucket_cuts(pieces.anchors[index], piece_buckets)
-            used = np.flatnonzero(np.diff(cuts))
-            packets = []
-            for k in used.tolist():
-                text, sizes = pieces.texts(block.data, index[cuts[k] : cuts[k + 1]])
-                text = text.tobytes()
-                head = np.array([len(sizes), len(text)], np.int64).tobytes() + sizes.astype(np.int64).tobytes()
-                packets.append(head + pa.compress(text, "zstd", asbytes=True))
-            cuts = bs.bucket_cuts(first, window_buckets)
-            hashed = np.flatnonzero(np.diff(cuts))
-            packets += [_HASHED + first[a:b].tobytes() + second[a:b].tobytes() for a, b in zip(cuts[hashed], cuts[hashed + 1])]
-            used = np.append(used, piece_buckets + hashed)
-            yield {"bucket": used, "block": np.full(len(used), row["block"].as_py()), "packet": packets}
+            pieces, _, sent, _ = _shared(row, block, window)
+            sizes = pieces.last[sent] + window - pieces.first[sent]
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+            text = ragged_take(block.data, pieces.first[sent], sizes)
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(text)]
+            yield {
+                "bucket": (pieces.anchors[sent] % np.uint64(buckets)).astype(np.int64),
+                "block": np.full(len(sent), row["block"].as_py()),
+                "at": pieces.first[sent],
+                "text": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sent), buffers),
+            }
+
+    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row, block in bs.open_blocks(batches):
+            pieces, _, _, hashed = _shared(row, block, window)
+            yield bs.key_rows(row["block"], _windows(block, pieces, hashed)[1])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
-            pieces = repeated_pieces(row, block)
-            index, group, n = pieces.distinct(block.data)
-            lengths = pieces.last - pieces.first + 1
-            _, _, which, times = pieces.windows(block.data, index[pieces.common[index]])
-            common = np.repeat(pieces.common[index], lengths[index])
-            by_text, by_hash = np.split(bs.read_answers(row["pieces"]), [np.count_nonzero(~common)])
-            answers = np.zeros(len(common), bool)
-            answers[~common] = by_text
-            answers[common] = (by_hash | (times > 1))[which]
-            begins = np.cumsum(lengths[index]) - lengths[index]
-            repeated = ragged_take(answers, begins[group], lengths) | np.repeat(n[group] > 1, lengths)
-            starts = ragged_take(np.arange(len(block.data)), pieces.first, lengths)[repeated]
-            gone = tb.covered(starts, starts + window, len(block.data))
+            pieces, twice, _, hashed = _shared(row, block, window)
+            starts, hashes = _windows(block, pieces, hashed)
+            starts = starts[bs.repeated_anywhere(hashes, row["windows"])]
+            begins, ends = [pieces.first[twice], starts], [pieces.last[twice] + window, starts + window]
+            if row["spans"].is_valid:
+                for places, found in zip((begins, ends), row["spans"].values.flatten()):
+                    places.append(found.to_numpy())
+            gone = tb.covered(np.concatenate(begins), np.concatenate(ends), len(block.data))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             heads = block.starts[block.starts < block.ends]
@@ -240,11 +212,12 @@ def remove_repeated_substrings(
                 "kept": [kept[a:b] for a, b in zip(place[block.starts].tolist(), place[block.ends].tolist())],
             }
 
-    anchors = bs.kept_answers(blocks, send_anchors, "anchors", lambda packets: _judge_anchors(packets, most))
-    with_anchors = bs.beside(blocks, anchors)
-    pieces = bs.kept_answers(with_anchors, send_pieces, "pieces", lambda packets: _same_windows(packets, window))
+    anchors = map_columns(blocks, send_anchors, "anchor long, n long, block long, place int")
+    asking = bs.beside(blocks, _shared_anchors(anchors, most))
+    pieces = map_columns(asking.where("size(anchors) > size(common)"), send_pieces, "bucket long, block long, at long, text binary")
+    windows = bs.shared_keys(asking.where("size(common) > 0"), send_windows, "windows", width=2)
     return map_columns(
-        bs.beside(with_anchors, pieces),
+        bs.beside(bs.beside(asking, _repeated_spans(pieces, window)), windows),
         remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
     )

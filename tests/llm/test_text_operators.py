@@ -92,18 +92,15 @@ def test_no_bucket_gathers_the_texts_around_a_common_line(spark, monkeypatch):
     texts = ["".join(rng.choices("ijklmnop ", k=150)) + line + "".join(rng.choices("ijklmnop ", k=150)) for _ in range(400)]
     docs = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string").repartition(4)
     sent = []
-    keep = substrings.bs.kept_answers
+    compare = substrings._repeated_spans
 
-    def kept_answers(blocks, questions, name, answer):
-        if name == "pieces":
-            packets = substrings.map_columns(blocks, questions, "bucket long, block long, packet binary")
-            sent.extend(bytes(r.packet) for r in packets.collect())
-        return keep(blocks, questions, name, answer)
+    def repeated_spans(pieces, window):
+        sent.extend(len(r.text) for r in pieces.collect())
+        return compare(pieces, window)
 
-    monkeypatch.setattr(substrings.bs, "kept_answers", kept_answers)
+    monkeypatch.setattr(substrings, "_repeated_spans", repeated_spans)
     found = by_id(substrings.remove_repeated_substrings(docs, common_bytes=20_000))
-    texts_sent = sum(int.from_bytes(p[8:16], "little") for p in sent if any(p[:8]))
-    assert sent and texts_sent <= 20_000
+    assert sent and sum(sent) <= 20_000
     assert {i for i, r in found.items() if r.n_removed} == {7, 400} and found[7].kept == b""
 
 
