@@ -1,8 +1,9 @@
-"""Token counts of whole texts without shuffling the words.
+"""Token counts of whole texts without moving or counting their words first.
 
-Lookups have two tiers.  Each task summarises its most frequent units; the most frequent of all
-become a small broadcast table of unit lengths.  Units outside it are encoded once per Python
-worker and kept in that worker's cache.  Counts are exact whatever the table holds.
+Lookups have two tiers.  A tokenizer's vocabulary lists the words that are frequent in text at
+large, so their lengths form a small broadcast table, bounded by the vocabulary.  Units outside it
+are encoded once per Python worker and kept in that worker's cache.  The corpus is read once and
+nothing is shuffled; counts are exact whatever the table holds.
 """
 
 from __future__ import annotations
@@ -12,45 +13,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns
-from ordermart.llm.tokens import encoder, units
+from ordermart.llm.tokens import UnitEncoder, encoder, units
 
-FREQUENT_UNITS = 65_536
-UNITS_PER_TASK = 16_384
 
+def frequent_lengths(library: UnitEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words in a tokenizer's vocabulary, and the number of ids of each."""
+    words = library.vocabulary_words()
+    raw = [word.encode() for word in words]
+    ends = np.cumsum([0, *map(len, raw)])
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    hashes = tb.word_hashes(data, tb.Words(ends[:-1], ends[1:], np.array([0, len(raw)])))
+    keys, first = np.unique(hashes, return_index=True)
+    return keys, np.array([len(ids) for ids in library.encode_units(words)], np.int64)[first]
 
-def frequent_units(docs: DataFrame, limit: int = FREQUENT_UNITS) -> DataFrame:
-    """The ``limit`` most frequent units (hash, unit, n), from summaries of every task's texts."""
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes, counts, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
-        for batch in batches:
-            for block in tb.blocks(batch.column("text"), 4 * tb.BLOCK_BYTES):
-                data, spans = units(block)
-                new, first, n = np.unique(tb.word_hashes(data, spans), return_index=True, return_counts=True)
-                top = np.argsort(-n, kind="stable")[:UNITS_PER_TASK]
-                raw = data.tobytes()
-                words = [raw[a:b] for a, b in zip(spans.starts[first[top]].tolist(), spans.ends[first[top]].tolist())]
-                hashes, place, group = np.unique(
-                    np.concatenate([hashes, new[top]]), return_index=True, return_inverse=True
-                )
-                texts = np.concatenate([texts, np.array(words, object)])[place]
-                counts = np.bincount(group, np.concatenate([counts, n[top]]), len(hashes)).astype(np.int64)
-                if len(hashes) > 4 * UNITS_PER_TASK:
-                    keep = np.argsort(-counts, kind="stable")[:UNITS_PER_TASK]
-                    hashes, counts, texts = hashes[keep], counts[keep], texts[keep]
-        keep = np.argsort(-counts, kind="stable")[:UNITS_PER_TASK]
-        yield {"hash": hashes[keep].view(np.int64), "unit": texts[keep].tolist(), "n": counts[keep]}
-
-    seen = map_columns(docs.select("text"), summarise, "hash long, unit binary, n long")
-    total = seen.groupBy("hash").agg(F.first("unit").alias("unit"), F.sum("n").alias("n"))
-    return total.orderBy(F.desc("n"), "hash").limit(limit)
-
-
-def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT_UNITS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Return ``doc_id, n_bytes, n_tokens`` for every row of ``docs (doc_id, text)``.
 
     ``tokenizer`` is the path of a tokenizers ``.json`` or sentencepiece ``.model`` file, readable
@@ -58,14 +38,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT_UNITS
     or other added tokens.  A null text counts as an empty one: no bytes, no tokens.  Repeated
     rows are counted each; other columns are ignored.
     """
-    table = None
     library = encoder(tokenizer)
-    if library.by_unit:
-        top = frequent_units(docs, frequent).collect()  # at most `frequent` short rows
-        keys = np.array([r["hash"] for r in top], np.int64).view(np.uint64)
-        lengths = np.array([len(i) for i in library.encode_units([r["unit"].decode("utf-8", "replace") for r in top])], np.int64)
-        order = np.argsort(keys)
-        table = docs.sparkSession.sparkContext.broadcast((keys[order], lengths[order]))
+    table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(library)) if library.by_unit else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         own = encoder(tokenizer)

@@ -121,6 +121,16 @@ class UnitEncoder:
             found[k] = ids
         return found
 
+    def vocabulary_words(self) -> list[str]:
+        """The texts of a byte-level vocabulary's entries that can be whole words."""
+        end = self._library.model.end_of_word_suffix or ""
+        found = []
+        for entry in self._library.get_vocab(with_added_tokens=False):
+            if entry.endswith(end) and len(entry) > len(end):
+                raw = bytes(BYTE_OF_CHARACTER.get(c, 0xFF) for c in entry.removesuffix(end))
+                found.append(raw.decode("utf-8", "ignore"))
+        return found
+
     def _places(self, data: np.ndarray, spans: tb.Words, hashes: np.ndarray) -> np.ndarray:
         """Index of each unit in the table, after encoding those that were missing."""
         at, known = self._table.find(hashes)

@@ -19,7 +19,7 @@ from ordermart.llm import (
     token_counts,
     token_files,
 )
-from ordermart.llm.tokens import tokenizer_path
+from ordermart.llm.tokens import encoder, tokenizer_path
 from ordermart.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -122,7 +122,7 @@ def test_contamination_matches_all_windows(spark, docs, corpus):
 
 def test_token_counts_and_files_match_the_library(spark, docs, corpus):
     ids = dict(zip([i for i, _ in corpus], library_ids([t for _, t in corpus])))
-    counts = by_id(token_counts.count_tokens(docs, tokenizer_path(TOKENIZER), frequent=20))
+    counts = by_id(token_counts.count_tokens(docs, tokenizer_path(TOKENIZER)))
     assert {i: r.n_tokens for i, r in counts.items()} == {i: len(x) for i, x in ids.items()}
     path = scratch_path(spark, "test-token-files")
     token_files.write_token_files(docs, path, tokenizer_path(TOKENIZER))
@@ -133,6 +133,12 @@ def test_token_counts_and_files_match_the_library(spark, docs, corpus):
         start += row.n_tokens
 
 
+def test_frequent_words_are_mostly_single_tokens():
+    keys, lengths = token_counts.frequent_lengths(encoder(tokenizer_path(TOKENIZER)))
+    assert len(keys) > 10_000 and (keys[1:] > keys[:-1]).all()
+    assert (lengths == 1).mean() > 0.9
+
+
 def test_sentencepiece_counts_match_the_library(docs, corpus):
     import sentencepiece
 
