@@ -8,7 +8,7 @@ in buckets by anchor, where their suffixes are ordered by the polynomial hash of
 
 A common line with a different text around it each time has more pieces than one task can hold.
 Around such anchors no text is sent: each block sends two independent 64-bit hashes of every
-window, once, as rows grouped by window, so even the most common line spreads over all tasks.
+window, once, to buckets by window, so even the most common line spreads over all of them.
 All rows sent grow with the repeated text alone, however many blocks and buckets there are.
 """
 
@@ -29,8 +29,10 @@ from ordermart.llm.tokens import ragged_take
 WINDOW = 200
 GRAM = 32
 PIECE_BUCKET_BYTES = 2 << 20
+WINDOW_BUCKET_BYTES = 8 << 20
 # Every byte takes a dozen 8-byte numbers while a block is searched.
 STORED_BYTES = 2 << 20
+_QUESTIONS = "bucket long, block long, start long, stop long, text binary"
 
 
 class _Pieces:
@@ -60,23 +62,10 @@ class _Pieces:
         return index, n[group] > 1
 
 
-def _shared(row: dict, block: tb.Block, window: int) -> tuple[_Pieces, np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces of a block whose anchor occurs again, and whether the block holds their text again.
-
-    Also returns which of them to compare by their text, and which by hashes of their windows: one of
-    each text, ordered by anchor.
-    """
-    pieces = _Pieces(block, window)
-    _, group, n = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
-    sent, common = np.zeros(len(n), bool), np.zeros(len(n), bool)
-    for marks, name in ((sent, "anchors"), (common, "common")):
-        if row[name].is_valid:
-            marks[row[name].values.to_numpy()] = True
-    chosen = (sent | (n > 1))[group]
-    sent, common = sent[group][chosen], common[group][chosen]
-    pieces.take(chosen)
-    index, twice = pieces.distinct(block.data)
-    return pieces, twice, index[sent[index] & ~common[index]], index[common[index]]
+def _binary_values(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes up to each end as one value each."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _windows(block: tb.Block, pieces: _Pieces, chosen: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -95,22 +84,73 @@ def _shared_anchors(rows: DataFrame, most: int) -> DataFrame:
     return stored(found.groupBy("block").agg(F.collect_list("place").alias("anchors"), common), "anchors")
 
 
-def _repeated_spans(pieces: DataFrame, window: int) -> DataFrame:
-    """``block, spans``: where each block holds text that another piece has too; pieces are ``bucket, block, at, text``."""
+def _questions(row: dict, block: tb.Block, window: int, buckets: int, window_buckets: int) -> Iterator[dict]:
+    """What a block asks about its repeated anchors, as rows of three kinds.
+
+    Pieces of text go to buckets by anchor.  Pairs of hashes, for windows around common anchors, go to
+    buckets below zero.  Spans without text are known to be repeated, as the block holds them twice.
+    """
+    pieces = _Pieces(block, window)
+    _, group, n = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
+    shared, common = np.zeros(len(n), bool), np.zeros(len(n), bool)
+    for marks, name in ((shared, "anchors"), (common, "common")):
+        if row[name].is_valid:
+            marks[row[name].values.to_numpy()] = True
+    chosen = (shared | (n > 1))[group]
+    shared, common = shared[group][chosen], common[group][chosen]
+    pieces.take(chosen)
+    index, twice = pieces.distinct(block.data)
+
+    def rows(bucket: np.ndarray, start: np.ndarray, stop: np.ndarray, text: pa.Array) -> dict:
+        number = np.full(len(start), row["block"].as_py())
+        return {"bucket": bucket.astype(np.int64), "block": number, "start": start, "stop": stop, "text": text}
+
+    sent = index[shared[index] & ~common[index]]
+    start, stop = pieces.first[sent], pieces.last[sent] + window
+    text = _binary_values(ragged_take(block.data, start, stop - start), np.cumsum(stop - start))
+    yield rows(pieces.anchors[sent] % np.uint64(buckets), start, stop, text)
+
+    starts, hashes = _windows(block, pieces, index[common[index]])
+    index, group, n = bs.distinct_keys(hashes)
+    pairs = np.stack([h[index] for h in hashes], 1)
+    bucket = -1 - (pairs[:, 0] % np.uint64(window_buckets)).astype(np.int64)
+    text = _binary_values(np.frombuffer(pairs.tobytes(), np.uint8), 16 * np.arange(1, len(pairs) + 1))
+    yield rows(bucket, starts[index], starts[index] + window, text)
+
+    again = starts[n[group] > 1]
+    begins, ends = np.append(pieces.first[twice], again), np.append(pieces.last[twice], again) + window
+    edges = np.diff(tb.covered(begins, ends, len(block.data)).astype(np.int8), prepend=0, append=0)
+    start, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    yield rows(np.full(len(start), row["block"].as_py() % buckets), start, stop, pa.nulls(len(start), pa.large_binary()))
+
+
+def _repeated_spans(questions: DataFrame, window: int) -> DataFrame:
+    """``block, spans``: all stretches of each block that are repeated anywhere."""
 
     def compare(table: pa.Table) -> pa.Table:
         (texts,) = tb.blocks(table.column("text"), 1 << 62)
-        starts = _repeated_windows(texts, window)
-        new = np.ones(len(starts), bool)
-        new[1:] = starts[1:] != starts[:-1] + 1
+        block, start, stop = (table.column(name).to_numpy() for name in ("block", "start", "stop"))
+        if table.column("bucket")[0].as_py() < 0:
+            _, group, n = bs.distinct_keys(list(np.frombuffer(texts.data.tobytes(), np.uint64).reshape(-1, 2).T))
+            row = np.flatnonzero(n[group] > 1)
+            return pa.table({"block": block[row], "start": start[row], "stop": stop[row]})
+        found = _repeated_windows(texts, window)
+        new = np.ones(len(found), bool)
+        new[1:] = found[1:] != found[:-1] + 1
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(starts))[: len(first)] - 1
-        piece = np.searchsorted(texts.starts, starts[first], side="right") - 1
-        shift = table.column("at").to_numpy()[piece] - texts.starts[piece]
-        spans = {"start": starts[first] + shift, "stop": starts[last] + window + shift}
-        return pa.table({"block": table.column("block").to_numpy()[piece]} | spans)
+        last = np.append(first[1:], len(found))[: len(first)] - 1
+        row = np.searchsorted(texts.starts, found[first], side="right") - 1
+        shift = start[row] - texts.starts[row]
+        known = np.flatnonzero(texts.starts == texts.ends)
+        return pa.table(
+            {
+                "block": np.append(block[row], block[known]),
+                "start": np.append(found[first] + shift, start[known]),
+                "stop": np.append(found[last] + window + shift, stop[known]),
+            }
+        )
 
-    spans = pieces.groupBy("bucket").applyInArrow(compare, "block long, start long, stop long")
+    spans = questions.groupBy("bucket").applyInArrow(compare, "block long, start long, stop long")
     return stored(spans.groupBy("block").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 
 
@@ -158,7 +198,8 @@ def remove_repeated_substrings(
     around them are compared by window hashes; the result is the same.
     """
     blocks = bs.store_blocks(docs, STORED_BYTES)
-    buckets = bs.total_size(blocks) // PIECE_BUCKET_BYTES + 1
+    size = bs.total_size(blocks)
+    buckets, window_buckets = size // PIECE_BUCKET_BYTES + 1, size // WINDOW_BUCKET_BYTES + 1
     most = common_bytes // (2 * window - GRAM)  # no piece is longer
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -169,35 +210,14 @@ def remove_repeated_substrings(
             places = {"block": np.full(len(n), row["block"].as_py()), "place": np.arange(len(n))}
             yield {"anchor": anchors.view(np.int64), "n": n} | places
 
-    def send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row, block in bs.open_blocks(batches):
-            pieces, _, sent, _ = _shared(row, block, window)
-            sizes = pieces.last[sent] + window - pieces.first[sent]
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-            text = ragged_take(block.data, pieces.first[sent], sizes)
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(text)]
-            yield {
-                "bucket": (pieces.anchors[sent] % np.uint64(buckets)).astype(np.int64),
-                "block": np.full(len(sent), row["block"].as_py()),
-                "at": pieces.first[sent],
-                "text": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sent), buffers),
-            }
-
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
-            pieces, _, _, hashed = _shared(row, block, window)
-            yield bs.key_rows(row["block"], _windows(block, pieces, hashed)[1])
+            yield from _questions(row, block, window, buckets, window_buckets)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row, block in bs.open_blocks(batches):
-            pieces, twice, _, hashed = _shared(row, block, window)
-            starts, hashes = _windows(block, pieces, hashed)
-            starts = starts[bs.repeated_anywhere(hashes, row["windows"])]
-            begins, ends = [pieces.first[twice], starts], [pieces.last[twice] + window, starts + window]
-            if row["spans"].is_valid:
-                for places, found in zip((begins, ends), row["spans"].values.flatten()):
-                    places.append(found.to_numpy())
-            gone = tb.covered(np.concatenate(begins), np.concatenate(ends), len(block.data))
+            spans = row["spans"].values.flatten() if row["spans"].is_valid else [pa.array([], pa.int64())] * 2
+            gone = tb.covered(*(places.to_numpy() for places in spans), len(block.data))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             heads = block.starts[block.starts < block.ends]
@@ -213,11 +233,9 @@ def remove_repeated_substrings(
             }
 
     anchors = map_columns(blocks, send_anchors, "anchor long, n long, block long, place int")
-    asking = bs.beside(blocks, _shared_anchors(anchors, most))
-    pieces = map_columns(asking.where("size(anchors) > size(common)"), send_pieces, "bucket long, block long, at long, text binary")
-    windows = bs.shared_keys(asking.where("size(common) > 0"), send_windows, "windows", width=2)
+    questions = map_columns(bs.beside(blocks, _shared_anchors(anchors, most)), ask, _QUESTIONS)
     return map_columns(
-        bs.beside(bs.beside(asking, _repeated_spans(pieces, window)), windows),
+        bs.beside(blocks, _repeated_spans(questions, window)),
         remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
     )

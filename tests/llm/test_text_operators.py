@@ -94,9 +94,9 @@ def test_no_bucket_gathers_the_texts_around_a_common_line(spark, monkeypatch):
     sent = []
     compare = substrings._repeated_spans
 
-    def repeated_spans(pieces, window):
-        sent.extend(len(r.text) for r in pieces.collect())
-        return compare(pieces, window)
+    def repeated_spans(questions, window):
+        sent.extend(len(r.text) for r in questions.where("bucket >= 0 and text is not null").collect())
+        return compare(questions, window)
 
     monkeypatch.setattr(substrings, "_repeated_spans", repeated_spans)
     found = by_id(substrings.remove_repeated_substrings(docs, common_bytes=20_000))
