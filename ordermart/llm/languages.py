@@ -1,9 +1,11 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language has a model over runs of four characters: letters lowered, everything else a
-space.  Spark counts the runs of all training texts; the models are sorted hash arrays with a
-log probability per language, so scoring a text is one search per character.  A text gets the
-language with the lowest cross-entropy per character.  It is flagged as unlike its language
+Each language has a model over runs of four symbols: letters lowered, everything else a space.
+A letter of an alphabet is one symbol; one of the scripts with thousands of letters is three, each
+of a few dozen kinds.  So the number of different runs levels off at what a language's spelling
+allows, however large the corpus, and the models keep every run they were trained on.  Spark counts the runs of all training texts; the models are sorted hash arrays with a
+log probability per language, so scoring a text is one search per symbol.  A text gets the
+language with the lowest cross-entropy per symbol.  It is flagged as unlike its language
 when that entropy is above almost all of that language's training texts.
 """
 
@@ -16,49 +18,63 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns
 
 ORDER = 4
-# Most runs kept for a language, the frequent ones first: bounds the broadcast model.
-MAX_RUNS = 1 << 20
+# From here on come kana, ideographs, Hangul and other scripts of many letters.
+_LARGE_SCRIPTS = 0x3000
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _FLAGGED_SHARE = 0.002
-# Characters of text whose likelihood weighs the languages in a score.
+# Symbols of text whose likelihood weighs the languages in a score.
 _STRETCH = 10
 
 
 @lru_cache(maxsize=1)
 def _letter_codes() -> np.ndarray:
-    """For each code point, 16 bits of its lower-case letter; 0 for anything but a letter."""
-    codes = np.zeros(0x110000, np.uint16)
+    """For each code point, that of its lower-case letter; 0 for anything but a letter."""
+    codes = np.zeros(0x110000, np.uint32)
     for point in range(0x110000):
         if chr(point).isalpha():
             low = chr(point).lower()
-            folded = ord(low) if len(low) == 1 else point
-            codes[point] = (folded ^ (folded >> 16) * 40503) & 0xFFFF or 1
+            codes[point] = ord(low) if len(low) == 1 else point
     return codes
 
 
+def _symbols(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit symbols of the letters, and where each letter's symbols start, with the end."""
+    large = letters >= _LARGE_SCRIPTS
+    if not large.any():
+        return letters.astype(np.uint16), np.arange(len(letters) + 1)
+    starts = np.concatenate([[0], np.cumsum(np.where(large, 3, 1))])
+    symbols = np.repeat(letters, np.diff(starts))
+    first, split = starts[:-1][large], letters[large]
+    for place, part in enumerate((split >> 12, split >> 6 & 63, split & 63)):
+        symbols[first + place] = _LARGE_SCRIPTS + 0x1000 * place + part
+    return symbols.astype(np.uint16), starts
+
+
 def character_runs(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter or single gap of the texts the run ending there, packed in 64 bits.
+    """For each symbol or single gap of the texts the run ending there, packed in 64 bits.
 
     Also returns the texts' bounds among the runs and the number of letters in each text.
     """
     points = np.frombuffer(block.data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
-    codes = _letter_codes()[points]
+    found = _letter_codes()[points]
     heads = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
     edges = heads[np.append(block.starts, len(block.data))]
+    letters = np.diff(np.concatenate([[0], np.cumsum(found > 0)])[edges])
+    codes, begins = _symbols(found)
+    edges = begins[edges]
     before = np.zeros(len(codes), np.uint16)
     before[1:] = codes[:-1]
     before[edges[:-1][edges[:-1] < len(codes)]] = 0
     keep = (codes > 0) | (before > 0)
     place = np.concatenate([[0], np.cumsum(keep)])
-    letters = np.concatenate([[0], np.cumsum(codes > 0)])
     codes, bounds = codes[keep].astype(np.uint64), place[edges]
     depth = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
     runs = codes.copy()
@@ -67,7 +83,7 @@ def character_runs(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         earlier[back:] = codes[:-back]
         earlier[depth < back] = 0
         runs |= earlier << np.uint64(16 * back)
-    return runs, bounds, np.diff(letters[edges])
+    return runs, bounds, letters
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
@@ -96,13 +112,13 @@ class _Model:
             total = np.bincount(group, counts)
             kinds = np.bincount(group, minlength=len(context))
             self.levels.append([runs, np.maximum(counts - _DISCOUNT, 0) / total[group], context, _DISCOUNT * kinds / total])
-            # A shorter run counts once for each character seen before it.
+            # A shorter run counts once for each symbol seen before it.
             runs, counts = np.unique(runs & np.uint64((1 << 16 * (length - 1)) - 1), return_counts=True)
             counts = counts.astype(np.float64)
         self.uniform = 1.0 / letters
 
     def probability(self, runs: np.ndarray) -> np.ndarray:
-        """P(last character | the ones before), mixing all shorter contexts."""
+        """P(last symbol | the ones before), mixing all shorter contexts."""
         result, weight = np.zeros(len(runs)), np.ones(len(runs))
         for depth, (keys, own, contexts, rest) in enumerate(self.levels):
             short = runs & np.uint64((1 << 16 * (ORDER - depth)) - 1)
@@ -132,7 +148,7 @@ class LanguageModels(NamedTuple):
         return found
 
     def entropies(self, block: tb.Block, table: tb.SortedHashes) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text under each language, and its letters."""
+        """Cross-entropy per symbol of each text under each language, and its letters."""
         runs, bounds, letters = character_runs(block)
         sums = np.zeros((len(runs) + 1, len(self.names)))
         np.cumsum(self.log_probabilities(runs, table), axis=0, out=sums[1:])
@@ -146,9 +162,7 @@ def train(texts: DataFrame) -> LanguageModels | None:
     Rows without a language or a text are left out.  All other rows count.
     """
     texts = texts.where("lang is not null and text is not null").select("lang", "text")
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
-    kept = count_runs(texts).withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= MAX_RUNS)
-    counts = kept.select("lang", "run", "n").toPandas()  # at most MAX_RUNS short rows a language
+    counts = count_runs(texts).toPandas()  # short rows, whose number levels off; see above
     found = {}
     for name, rows in counts.groupby("lang"):
         runs, n = rows["run"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)

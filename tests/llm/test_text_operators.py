@@ -200,6 +200,22 @@ def test_languages_learned_and_unknown(spark):
     assert languages.train(spark.createDataFrame([], "lang string, text string")) is None
 
 
+def test_language_models_keep_every_run(spark):
+    rng = random.Random(8)
+    # Made-up text whose runs of four letters hardly ever repeat.
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzàâäçèéêëîïñôöùûüÿßøåæœ", k=1_300_000))
+    models = languages.train(spark.createDataFrame([("xx", text)], "lang string, text string"))
+    assert len(models.runs) == len({text[max(0, k - 4) : k] for k in range(1, len(text) + 1)})
+
+
+def test_languages_of_large_scripts(spark):
+    # Invented texts; the runs of scripts with many letters are bounded by their parts.
+    texts = {"ja": "これはとてもよいほんです", "zh": "这是一本很好的书我喜欢", "ko": "이것은아주좋은책입니다"}
+    models = languages.train(spark.createDataFrame([(k, v * 3) for k, v in texts.items()], "lang string, text string"))
+    asked = spark.createDataFrame([(k, v[3:9]) for k, v in texts.items()], "doc_id string, text string")
+    assert all(r.doc_id == r.language for r in languages.identify(asked, models).collect())
+
+
 def test_held_out_languages_and_quality(spark, sf01):
     from ordermart.llm import jobs
 
