@@ -87,6 +87,16 @@ def test_reloaded_batch_drops_orders_it_no_longer_holds(spark, scratch):
     assert multiset(fact.apply("2", nothing)) == multiset(Models(first).fct_order_items)
 
 
+def test_merging_the_same_batch_again_writes_nothing(spark, scratch):
+    first, second = split(raw_tables(spark), "2018-02-01 00:00:00")
+    fact = incremental.IncrementalFact(spark, f"{scratch}/inc")
+    fact.apply("1", first)
+    merged = multiset(fact.apply("2", second))
+    parts = fact.fact.parts()
+    assert multiset(fact.apply("2", second)) == merged
+    assert fact.fact.parts() == parts
+
+
 def test_upsert_survives_a_stop_during_its_write(spark, scratch):
     orders = raw_tables(spark).orders
     table = VersionedTable(spark, f"{scratch}/orders")
