@@ -5,6 +5,7 @@ import io
 import re
 
 from ordermart import jobs
+from ordermart.operators import quarantine
 from ordermart.plans.models import Models
 from ordermart.sources.raw import RawTables, read_raw
 
@@ -96,3 +97,11 @@ def test_distinct_counts_never_expand_the_input(spark, sf001):
         quality.run_checks({n: m.get(n) for n in ALL_MODELS}),
     ):
         assert "Expand" not in plan(df)
+
+
+def test_quarantine_judges_customers_once(spark, odd, scratch):
+    raw = read_raw(spark, odd)
+    judged = f"{scratch}/judged"
+    quarantine.judged_customers(raw.customers).write.parquet(judged)
+    orders = quarantine.with_outcome(raw, spark.read.parquet(judged))["raw_orders"]
+    assert not [file for file in orders.inputFiles() if "raw_customers" in file]
