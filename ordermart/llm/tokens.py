@@ -205,6 +205,12 @@ def encoder(path: str) -> UnitEncoder:
 
 
 def encode_column(texts: pa.Array | pa.ChunkedArray, path: str):
-    """Yield ``(first row, Encoded)`` for the blocks of a text column."""
+    """Yield ``(first row, Encoded)`` for large blocks of a text column.
+
+    Each is encoded in smaller ones, since finding the units takes many times the memory of the ids.
+    """
     for block in tb.blocks(texts, 4 * tb.BLOCK_BYTES):
-        yield block.first, encoder(path).encode(block)
+        rows = texts.slice(block.first, len(block.starts))
+        parts = [encoder(path).encode(part) for part in tb.blocks(rows)]
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        yield block.first, Encoded(np.concatenate([part.ids for part in parts]), np.concatenate([[0], np.cumsum(lengths)]))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from ordermart.llm import (
     passages,
     quality,
     substrings,
+    textblocks,
     token_counts,
     token_files,
+    tokens,
 )
 from ordermart.llm.tokens import encoder, tokenizer_path
 from ordermart.session import scratch_path
@@ -200,6 +204,20 @@ def test_languages_learned_and_unknown(spark):
     assert languages.train(spark.createDataFrame([], "lang string, text string")) is None
 
 
+def test_large_columns_are_encoded_in_small_blocks(monkeypatch):
+    sizes = []
+
+    class Recorder:
+        def encode(self, block):
+            sizes.append(len(block.data))
+            return tokens.Encoded(np.arange(len(block.starts)), np.arange(len(block.starts) + 1))
+
+    monkeypatch.setattr(tokens, "encoder", lambda path: Recorder())
+    found = list(tokens.encode_column(pa.array(["word " * 20_000] * 50), "any"))
+    assert max(sizes) <= textblocks.BLOCK_BYTES + 100_000
+    assert sum(len(encoded.bounds) - 1 for _, encoded in found) == 50
+
+
 def test_language_models_keep_every_run(spark):
     rng = random.Random(8)
     # Made-up text whose runs of four letters hardly ever repeat.
