@@ -5,8 +5,9 @@ import io
 import re
 
 from ordermart import jobs
-from ordermart.operators import quarantine
+from ordermart.operators import quarantine, star
 from ordermart.plans.models import Models
+from ordermart.session import split_by_repeats
 from ordermart.sources.raw import RawTables, read_raw
 
 
@@ -105,3 +106,17 @@ def test_quarantine_judges_customers_once(spark, odd, scratch):
     quarantine.judged_customers(raw.customers).write.parquet(judged)
     orders = quarantine.with_outcome(raw, spark.read.parquet(judged))["raw_orders"]
     assert not [file for file in orders.inputFiles() if "raw_customers" in file]
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark):
+    # Made-up customer records: one person with two accounts, one record repeated, one person unknown.
+    columns = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string"
+    people = [("c1", "u1", "1", "x", "SP"), ("c2", "u2", "1", "x", "SP"), ("c3", "u2", "1", "y", None), ("c3", "u2", "1", "y", None), ("c4", None, "1", "z", "RJ"), ("c5", "u5", "1", "z", None)]
+    customers = spark.createDataFrame(people, columns)
+    once, others = split_by_repeats(customers, ["customer_id"])
+    assert "hashpartitioning" not in plan(once)
+    assert sorted(r.customer_id for r in once.collect()) == ["c1", "c2", "c4", "c5"] and others.count() == 2
+    judged = quarantine.judged_customers(customers).groupBy("customer_id", "outcome").count().collect()
+    assert {("c1", "accepted", 1), ("c3", "repeated", 1), ("c3", "state", 1), ("c5", "state", 1)} <= set(map(tuple, judged))
+    written, plain = star.dim_customers_to_write(customers), star.dim_customers(customers)
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, plain.collect()))
