@@ -29,7 +29,10 @@ def test_updates_match_a_full_build(spark, scratch):
     first = {r.object_name: r for r in warehouse.update(raw_tables(spark)).collect()}
     assert (first["fct_order_items"].n_added, first["fct_order_items"].n_removed) == (9, 0)
     old = warehouse.current()
-    report = {r.object_name: r for r in warehouse.update(raw_tables(spark, **BATCH, **NOTHING)).collect()}
+    changes = warehouse.update(raw_tables(spark, **BATCH, **NOTHING))
+    # Old and new rows are compared for changed orders and people only.
+    assert all(any(name in file for file in changes.inputFiles()) for name in ("touched-orders", "changed-people"))
+    report = {r.object_name: r for r in changes.collect()}
     new = StandingWarehouse(spark.newSession(), f"{scratch}/warehouse").current()
 
     complete = Models(
