@@ -108,7 +108,10 @@ def test_load_impact_lists_only_changed_figures(spark):
     raw = raw_tables(spark)
     assert incremental.load_impact(raw, raw.orders.where("order_id = 'o1'")).count() == 0
     update = raw.orders.where("order_id = 'o4'").withColumn("order_status", F.lit("delivered"))
-    found = {(r.table_name, r.key_value, r.measure): (r.old_value, r.new_value, r.change) for r in incremental.load_impact(raw, update).collect()}
+    impact = incremental.load_impact(raw, update)
+    # Lines outside the update are summed once for both states.
+    assert impact.inputFiles() and all("/sums-" in file for file in impact.inputFiles())
+    found = {(r.table_name, r.key_value, r.measure): (r.old_value, r.new_value, r.change) for r in impact.collect()}
     assert found[("mart_monthly_revenue", "2018-02-01", "n_orders")] == (4.0, 5.0, 1.0)
     assert found[("mart_category_performance", "beauty", "total_revenue")] == (240.0, 1239.0, 999.0)
     assert not [k for k in found if k[0] == "mart_delivery_performance" or k[1] == "jogos"]
