@@ -1,7 +1,7 @@
 """Documents as stored blocks of text that later passes can send questions about.
 
 Removing repeated passages takes several passes over all texts, each of which must learn what
-other documents hold.  Texts are packed once into compressed blocks of a few megabytes.  A pass
+other documents hold.  Texts are packed once into compressed blocks of about a megabyte.  A pass
 asks about hashes or pieces of text, and the next pass reads the blocks beside the answers.  A value
 is sent once per block however often the block holds it, so even the most repeated passage arrives
 no more than once per block.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ordermart.llm import textblocks as tb
 from ordermart.llm.frames import map_columns, stored
 
-STORED_BYTES = 4 << 20
+# Every byte takes some sixty while a block is searched.
+STORED_BYTES = 1 << 20
 
 
 def store_blocks(docs: DataFrame, size: int = STORED_BYTES) -> DataFrame:

@@ -27,6 +27,7 @@ def map_columns(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays([_column(columns[f.name], f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
     return rows.mapInArrow(run, schema)
 

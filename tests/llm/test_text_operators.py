@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
+    blockstore,
     contamination,
     fingerprints,
     languages,
@@ -77,6 +79,19 @@ def test_repeated_passages_match_all_windows(docs, corpus):
         assert (found[i].n_words, found[i].n_removed, found[i].kept) == (len(w), len(gone), kept)
 
 
+def test_searching_a_stored_block_takes_little_memory(monkeypatch):
+    # Made-up text: eight megabytes of short words.
+    texts = pa.array([" ".join(f"w{k * n % 997}" for k in range(2000)) for n in range(800)])
+    monkeypatch.setattr(textblocks, "_power_tables", [np.ones(1, np.uint64), np.ones(1, np.uint64)])
+    block = next(textblocks.blocks(texts, blockstore.STORED_BYTES))
+    tracemalloc.start()
+    spans = textblocks.words(block, passages._SEPARATORS)
+    passages._candidates({"anchors": pa.scalar(None, pa.list_(pa.int32()))}, block, spans, passages.WINDOW)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 @pytest.mark.parametrize("common_bytes", [substrings.PIECE_BUCKET_BYTES, 1000, 0])
 def test_repeated_substrings_match_all_windows(docs, corpus, common_bytes):
     data = {i: (t or "").encode() for i, t in corpus}
