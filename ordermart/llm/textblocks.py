@@ -192,6 +192,41 @@ class SortedHashes:
         return at, (self._stopped[at] == hashes) & (at < len(self.keys))
 
 
+class GrowingHashes:
+    """Distinct hashes numbered in the order of their arrival, found fast while more keep arriving.
+
+    New ones enter a small table, which joins the large one once it has a quarter of its size, so
+    a hash is moved a few times only, however often some are added.
+    """
+
+    def __init__(self):
+        self.size = 0
+        self._large = self._small = self._empty = SortedHashes(np.zeros(0, np.uint64)), np.zeros(1, np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        numbers = np.full(len(hashes), -1)
+        rest = slice(None)
+        for table, known_numbers in (self._large, self._small):
+            at, known = table.find(hashes[rest])
+            numbers[rest] = np.where(known, known_numbers[at], -1)
+            rest = np.flatnonzero(numbers < 0)
+        return numbers
+
+    def add(self, new: np.ndarray) -> None:
+        """Number hashes that are ascending and not yet known."""
+        self._small = self._joined(self._small, new, np.arange(self.size, self.size + len(new)))
+        self.size += len(new)
+        keys = self._small[0].keys
+        if 4 * len(keys) > len(self._large[0].keys):
+            self._large, self._small = self._joined(self._large, keys, self._small[1][:-1]), self._empty
+
+    @staticmethod
+    def _joined(part: tuple[SortedHashes, np.ndarray], keys: np.ndarray, numbers: np.ndarray) -> tuple[SortedHashes, np.ndarray]:
+        at = np.searchsorted(part[0].keys, keys)
+        return SortedHashes(np.insert(part[0].keys, at, keys)), np.insert(part[1], at, numbers)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """True at every position of ``0..size`` inside one of the spans."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -9,6 +9,7 @@ encodes the texts directly, with the same results.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -37,7 +38,8 @@ _KIND[128:] = 0
 # else the next free one from U+0100.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
-BYTE_OF_CHARACTER = {chr(_BYTE_CHARACTERS.get(b, b)): b for b in range(256)}
+_CHARACTERS = "".join(chr(_BYTE_CHARACTERS.get(b, b)) for b in range(256))
+BYTE_OF_CHARACTER = {c: b for b, c in enumerate(_CHARACTERS)}
 
 MAX_CACHED_UNITS = 2_000_000
 
@@ -94,7 +96,7 @@ class UnitEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._table = tb.SortedHashes(np.zeros(0, np.uint64))
+        self._table = tb.GrowingHashes()
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.int32)
@@ -114,7 +116,7 @@ class UnitEncoder:
             if text.isascii() and text.isalpha():
                 found[k] = [t.id for t in merge(text.lower())]
             elif text.isalpha() and max(text) < "\u0130":
-                found[k] = [t.id for t in merge(text.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+                found[k] = [t.id for t in merge(codecs.charmap_decode(text.lower().encode(), "strict", _CHARACTERS)[0])]
             else:
                 others.append(k)
         for k, ids in zip(others, self.encode_texts([texts[k] for k in others])):
@@ -133,11 +135,11 @@ class UnitEncoder:
 
     def _places(self, data: np.ndarray, spans: tb.Words, hashes: np.ndarray) -> np.ndarray:
         """Index of each unit in the table, after encoding those that were missing."""
-        at, known = self._table.find(hashes)
-        if known.all():
+        at = self._table.find(hashes)
+        missing = np.flatnonzero(at < 0)
+        if not len(missing):
             return at
-        missing = np.flatnonzero(~known)
-        new, first = np.unique(hashes[missing], return_index=True)
+        new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         if len(self._starts) + len(new) > MAX_CACHED_UNITS and len(self._starts):
             self._clear()
             return self._places(data, spans, hashes)
@@ -149,11 +151,11 @@ class UnitEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self._ids) + np.cumsum(lengths) - lengths
         self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.int32)])
-        insert = np.searchsorted(self._table.keys, new)
-        self._table = tb.SortedHashes(np.insert(self._table.keys, insert, new))
-        self._starts = np.insert(self._starts, insert, starts)
-        self._lengths = np.insert(self._lengths, insert, lengths)
-        return self._table.find(hashes)[0]
+        self._starts = np.concatenate([self._starts, starts])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        at[missing] = self._table.size + which
+        self._table.add(new)
+        return at
 
     def unit_lengths(self, data: np.ndarray, spans: tb.Words, hashes: np.ndarray) -> np.ndarray:
         """Number of ids of each unit."""

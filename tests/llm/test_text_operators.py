@@ -152,6 +152,22 @@ def test_token_counts_and_files_match_the_library(spark, docs, corpus):
         start += row.n_tokens
 
 
+def test_new_words_do_not_rebuild_the_table_of_known_ones(monkeypatch):
+    # Made-up words, new ones in every text.
+    texts = [" ".join(f"{a}{b}{c}" for b in "abcdefghij" for c in "klmnopqrst") for a in map("x".join, zip("abcdefghijklmnopqrstuvwxyz" * 4, "a" * 26 + "b" * 26 + "c" * 26 + "d" * 26))]
+    built, make = [], textblocks.SortedHashes.__init__
+
+    def counted(self, keys):
+        built.append(len(keys))
+        make(self, keys)
+
+    monkeypatch.setattr(textblocks.SortedHashes, "__init__", counted)
+    own = tokens.UnitEncoder(tokenizer_path(TOKENIZER))
+    found = [own.encode(block).ids.tolist() for text in texts for block in textblocks.blocks(pa.array([text]))]
+    assert found == library_ids(texts)
+    assert sum(built) < 20 * 100 * len(texts)
+
+
 def test_frequent_words_are_mostly_single_tokens():
     keys, lengths = token_counts.frequent_lengths(encoder(tokenizer_path(TOKENIZER)))
     assert len(keys) > 10_000 and (keys[1:] > keys[:-1]).all()
