@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.frames import stored
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Every link beside the smallest neighbour of its first end, or that end itself."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    return links.join(least, "a")
+def _hang(links: DataFrame) -> DataFrame:
+    """Links ``a, b`` beside ``least``, the smallest neighbour of ``a`` or ``a`` itself; moved once, by ``a``."""
+    least = F.min("b").over(Window.partitionBy("a"))
+    return links.repartition("a").distinct().withColumn("least", F.least("a", least))
+
+
+def _pairs(left: str, right: str, *pairs: tuple) -> F.Column:
+    """Several rows ``left, right`` made of one."""
+    return F.inline(F.array(*[F.struct(F.col(a).alias(left), F.expr(b).alias(right)) for a, b in pairs]))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger end ``a`` has a single ``b``, which has no smaller neighbour itself."""
+    ends = links.select(_pairs("id", "smaller", ("a", "b"), ("b", "cast(null as long)")))
+    known = F.count("smaller")
+    nodes = ends.groupBy("id").agg(
+        (F.min("smaller") < F.max("smaller")).alias("several"), ((known > 0) & (known < F.count("*"))).alias("between")
+    )
+    return nodes.where("several or between").agg(F.count("*")).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id of ``links (a, b)``, where ``component`` is its smallest reachable id.
 
-    Alternates two steps until nothing changes: hang each node's larger neighbours on its
+    Alternates two steps until only stars are left: hang each node's larger neighbours on its
     smallest one, then its smaller neighbours.  Nodes never gather their neighbours as a list, and
     each round is written to the shared folder.  Links from an id to itself are dropped.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        links = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        down = _with_least(links)
-        links = down.select("a", F.col("least").alias("b")).union(down.select("b", "least")).where("a != b").distinct()
-        links = stored(links, "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    roots = links.select(F.col("b").alias("id")).distinct()
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("id", "id"))
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while not _are_stars(links):
+        up = _hang(links.select(_pairs("a", "b", ("a", "b"), ("b", "a")))).where("b > a")
+        up = up.select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = stored(_hang(up).select(_pairs("a", "b", ("a", "least"), ("b", "least"))).where("a != b").distinct(), "components")
+    return links.select(_pairs("id", "component", ("a", "b"), ("b", "b"))).distinct()

@@ -215,11 +215,10 @@ def _meet_all_chunks(rows: DataFrame, chunk, chunk_sets: int) -> DataFrame:
     batches = F.ceil((F.col("all") - F.col("main.n")) / chunk_sets)
     parts = parts.select("part", F.col("main.component").alias("main"), batches.alias("batches")).where("batches > 0")
     rows = rows.join(parts, "part")
-    members = rows.select("*", chunk).withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
-    queries = (
-        rows.where("component != main")
-        .withColumn("batch", F.pmod(F.xxhash64("id", F.lit(3)), "batches"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    )
-    columns = ["part", "chunk", "batch", "component", "text"]
-    return _link_chunks(members.select(columns).union(queries.select(columns)), "part", "chunk", "batch")
+    # Each text is a member of its chunk in every batch; one outside also joins its own batch in every chunk.
+    batch = F.pmod(F.xxhash64("id", F.lit(3)), "batches").alias("batch")
+    member = F.transform(F.sequence(F.lit(0), F.col("batches") - 1), lambda b: F.struct(chunk, b.alias("batch")))
+    outside = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: F.struct(c.alias("chunk"), batch))
+    cells = F.when(F.col("component") == F.col("main"), member).otherwise(F.array_union(member, outside))
+    met = rows.select("part", "component", "text", F.explode(cells).alias("cell"))
+    return _link_chunks(met.select("part", "cell.*", "component", "text"), "part", "chunk", "batch")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import (
     blockstore,
+    components,
     contamination,
     fingerprints,
     languages,
@@ -92,6 +93,22 @@ def test_searching_a_stored_block_takes_little_memory(monkeypatch):
     assert peak < 100e6
 
 
+def test_components_match_a_union_of_links(spark, monkeypatch):
+    rng = random.Random(3)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(k, k + 1) for k in range(400, 430)]
+    root = {i: i for link in links for i in link if link[0] != link[1]}
+    for _ in root:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    found = components.components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(root.items())
+    # Links that are stars already need no round, so nothing is written.
+    monkeypatch.setattr(components, "stored", None)
+    stars = spark.createDataFrame([(1, 5), (7, 1), (7, 1), (2, 3), (4, 4)], "a long, b long")
+    assert sorted(map(tuple, components.components(stars).collect())) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+
+
 @pytest.mark.parametrize("common_bytes", [substrings.PIECE_BUCKET_BYTES, 1000, 0])
 def test_repeated_substrings_match_all_windows(docs, corpus, common_bytes):
     data = {i: (t or "").encode() for i, t in corpus}
